@@ -57,9 +57,10 @@ def parse_document(text: Column, shape: str) -> Column:
     )
 
 
-def read_as(value: Column, shape: str) -> Column:
-    """A variant as the struct type ``shape``; null unless it is an object."""
-    return F.try_variant_get(value, "$", shape)
+def with_own_text(elements: Column, text: Column, key: str) -> Column:
+    """Pair each parsed element of the list under ``key`` in ``text``, as ``record``, with its text."""
+    texts = F.coalesce(F.from_json(text, f"`{key}` array<string>")[key], F.array())
+    return F.arrays_zip(elements.alias("record"), texts.alias("text"))
 
 
 def as_json(value: Column) -> Column:
@@ -82,10 +83,13 @@ def as_boolean(text: Column) -> Column:
 
 def as_timestamp(text: Column) -> Column:
     """An existing ISO 8601 date and time that names its offset; otherwise null."""
-    with_seconds = F.when(text.rlike(_UP_TO_MINUTES + r":\d\d(?:\.\d+)?" + _OFFSET), text).when(
+    # Nearly all times are written one way, which the cast can judge without a pattern's help.
+    is_usual = text.endswith("+00:00") & (F.octet_length(text) == 25) & (F.instr(text, "T") == 11)
+    has_seconds = text.rlike(_UP_TO_MINUTES + r":\d\d(?:\.\d+)?" + _OFFSET)
+    complete = F.when(is_usual | has_seconds, text).when(
         text.rlike(_UP_TO_MINUTES + _OFFSET), F.regexp_replace(text, _UP_TO_MINUTES, "$0:00")
     )
-    return with_seconds.try_cast("timestamp")
+    return complete.try_cast("timestamp")
 
 
 def first_related(relationships: Column, kind: str) -> Column:

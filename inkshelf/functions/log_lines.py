@@ -24,32 +24,31 @@ def prefix_time(prefix: Column) -> Column:
     return F.concat(F.substring(prefix, 1, 19), F.lit("Z")).try_cast("timestamp")
 
 
-def prefix_fields(prefix: Column) -> dict[str, Column]:
-    """The session fields of a matched prefix.
+def prefix_fields(words: Column) -> dict[str, Column]:
+    """The session fields of a matched prefix that was split at its spaces.
 
-    They are cut out by counting words from either end, which spares one pass of the pattern for
-    each field.
+    Counting words from either end spares one pass of the pattern for each field.
     """
 
-    def after(label: str, word: Column) -> Column:
-        return F.substr(word, F.lit(len(label) + 1))
+    def after(label: str, text: Column) -> Column:
+        return F.substr(text, F.lit(len(label) + 1))
 
-    def word(number: int) -> Column:
-        outer = F.substring_index(prefix, " ", number)
-        return F.substring_index(outer, " ", -1 if number > 0 else 1)
-
-    app_start = F.length(F.substring_index(prefix, " ", 6)) + len(" app=")
-    app_end = F.length(prefix) - F.length(F.substring_index(prefix, " ", -4)) - 1
+    app_words = F.slice(words, 7, F.greatest(F.size(words) - 10, F.lit(0)))
     return {
-        "pid": F.btrim(word(4), F.lit("[]")).try_cast("bigint"),
-        "user_name": after("user=", word(5)),
-        "db_name": after("db=", word(6)),
-        "app": F.substr(prefix, app_start + 1, app_end - app_start),
-        "client": after("client=", word(-4)),
-        "level": F.substring_index(word(-3), ":", 1),
+        "pid": F.btrim(F.get(words, 3), F.lit("[]")).try_cast("bigint"),
+        "user_name": after("user=", F.get(words, 4)),
+        "db_name": after("db=", F.get(words, 5)),
+        "app": after("app=", F.array_join(app_words, " ")),
+        "client": after("client=", F.get(words, F.size(words) - 4)),
+        "level": F.btrim(F.get(words, F.size(words) - 3), F.lit(":")),
     }
 
 
+def joined(lines: Column) -> Column:
+    """An entry's lines as one text, a line feed in place of the tab that starts each further one."""
+    return F.array_join(F.transform(lines, lambda line, at: F.substr(line, F.least(at + 1, F.lit(2)))), "\n")
+
+
 def statement_opening(message: Column) -> Column:
     """All that precedes the SQL in a statement's message; empty for any other message."""
     return F.regexp_extract(message, rf"\A(?:{_DURATION}  )?statement: ", 0)

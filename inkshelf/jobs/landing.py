@@ -17,7 +17,7 @@ def set_rejects_aside(warehouse: Warehouse, resource: Resource, rows: DataFrame)
     return landing.usable(rows, resource)
 
 
-def land_pages(warehouse: Warehouse, resource: Resource, count_copies: bool = False) -> DataFrame:
-    """The last usable copy of each captured record. The pages are parsed once."""
-    sifted = landing.sift(warehouse.read(resource.pages), resource, count_copies)
-    return set_rejects_aside(warehouse, resource, sifted)
+def land_pages(warehouse: Warehouse, resource: Resource, pages: DataFrame | None = None) -> DataFrame:
+    """The last usable copy of each record in ``pages``, by default in all captured ones."""
+    pages = warehouse.read(resource.pages) if pages is None else pages
+    return set_rejects_aside(warehouse, resource, landing.sift(landing.unpack(pages, resource)))

@@ -1,9 +1,10 @@
 """Loading captured pages into the raw tables, and on into staging."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,22 +29,20 @@ class LoadOptions:
     """How a windowed load runs.
 
     ``start`` overrides the checkpoint and ``end`` the run time as the end of the range.
-    ``max_records`` takes only the earliest records. ``windows_per_write`` trades the number of
-    writes against the work that a stop can cost.
+    ``max_records`` takes only the earliest records. Consecutive windows share a write until it has
+    ``rows_per_write`` rows, which bounds the work that a stop can cost; 0 writes each by itself.
     """
 
     mode: str = "incremental"
     start: datetime | None = None
     end: datetime | None = None
     max_records: int | None = None
-    windows_per_write: int = 64
+    rows_per_write: int = 100_000_000
 
     def __post_init__(self):
         replaces_table(self.mode)
         if self.max_records is not None and self.max_records < 0:
             raise ValueError("max_records must not be negative")
-        if self.windows_per_write < 1:
-            raise ValueError("a write covers at least one window")
 
 
 def load_windows(
@@ -82,17 +81,28 @@ def load_windows(
             touched, complete = broken_window, broken_window - 1
 
     exported = 0
-    step = touched if backfill else options.windows_per_write
-    for done in range(0, touched, step):
-        written = raw.write(due.where(number.between(done + 1, done + step)), options.mode)
+    ends = [touched] if backfill else _ends_of_writes(due, touched, options.rows_per_write)
+    for done, last in pairwise([0, *ends]):
+        written = raw.write(due.where(number.between(done + 1, last)), options.mode)
         exported += written.count
         if after_write:
             after_write(written.rows)
-        checkpoints.save(resource.load_job, grid.boundary(min(done + step, complete)))
+        checkpoints.save(resource.load_job, grid.boundary(min(last, complete)))
     log.info("%s: exported %d records from %d windows", resource.load_job, exported, touched)
     return Written(due, exported)
 
 
+def _ends_of_writes(due: DataFrame, windows: int, rows_per_write: int) -> Iterator[int]:
+    """The last window of each write. Only one count per window is fetched to find them."""
+    sizes = dict(due.groupBy("window_number").count().collect()) if windows > 1 else {}
+    waiting = 0
+    for window in range(1, windows + 1):
+        waiting += sizes.get(window, 0)
+        if waiting >= rows_per_write or window == windows:
+            yield window
+            waiting = 0
+
+
 def _earliest(due: DataFrame, key: str, limit: int) -> tuple[DataFrame, int | None]:
     """The first ``limit`` records in time order, and the window of the first one left out."""
     timed = due.withColumn("_micros", F.unix_micros("created_at"))
@@ -114,7 +124,7 @@ def load_documents(
 
     Each write is staged before the checkpoint moves, so no comparison of times can skip a row.
     """
-    staging.take_over_history(warehouse, resource)
+    staging.build_if_missing(warehouse, resource)
     return load_windows(
         warehouse,
         resource,
@@ -126,7 +136,7 @@ def load_documents(
 
 def load_statistics(warehouse: Warehouse, run_time: datetime) -> Written:
     """Refresh the community figures of the stored manga; entries for any other are ignored."""
-    staging.take_over_history(warehouse, STATISTICS)
+    staging.build_if_missing(warehouse, STATISTICS)
     known = land_pages(warehouse, STATISTICS).join(warehouse.read(MANGA.raw), "manga_id", "left_semi")
     written = warehouse.table(STATISTICS.raw).upsert(known.withColumn("pulled_at", F.lit(run_time)))
     log.info("load_statistics: exported %d records", written.count)

@@ -35,11 +35,13 @@ def rebuild(warehouse: Warehouse, resource: Resource, ingested_at: datetime | No
     return merge_documents(warehouse, resource, raw, ingested_at, replace=True)
 
 
-def take_over_history(warehouse: Warehouse, resource: Resource) -> None:
-    """Build a staging table that does not exist yet, its rows ingested when they were pulled."""
+def build_if_missing(
+    warehouse: Warehouse, resource: Resource, ingested_at: datetime | None = None
+) -> None:
+    """Stage the raw history once. By default its rows count as ingested when they were pulled."""
     warehouse.table(resource.raw).create()
     if not warehouse.has(resource.staged):
-        rebuild(warehouse, resource, ingested_at=None)
+        rebuild(warehouse, resource, ingested_at)
 
 
 def stage_incrementally(

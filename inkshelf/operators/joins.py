@@ -2,23 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkshelf.operators.shaping import estimated_bytes
 from inkshelf.session import parallelism
-from inkshelf.sources.scratch import materialize
+from inkshelf.sources.scratch import materialize, rescannable
 
 BROADCAST_BYTES = 16 << 20
 _PROBES_PER_TASK = 100
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join ``rows`` to ``lookup``, which has one row per key, as an inner or a left join.
+    """Join distinct ``rows`` to ``lookup``, which has one row per key, as an inner or a left join.
 
     A lookup of checked, small size is broadcast. A larger one is shuffled, and every key that
-    would overfill a task is salted: its rows are dealt out over as many tasks as they need, and
-    its lookup row is repeated for each.
+    would overfill a task is salted: its rows are dealt out, by their hash, over as many tasks as
+    they need, and its lookup row is repeated for each.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is joined inner or left, not {how}")
@@ -26,31 +26,27 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     if estimated_bytes(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), key, how)
 
-    rows = materialize(rows)
-    hot = F.broadcast(_hot_keys(rows, key))
+    rows = rescannable(rows)
+    # Stored, because both sides of the join must agree on it.
+    hot = F.broadcast(materialize(hot_keys(rows, key)))
 
-    def with_ways(side: DataFrame) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         matched = side.withColumn("_key", F.struct(*key)).join(hot, "_key", "left")
-        return matched.fillna({"_ways": 1})
-
-    # The place of a row in its file is stable under retries and differs even between equal rows.
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    dealt = with_ways(rows.withColumn("_place", place)).select(
-        *rows.columns, F.pmod("_place", "_ways").alias("_salt")
-    )
-    repeated = with_ways(lookup).select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)).alias("_salt")
-    )
+        return matched.fillna({"_ways": 1}).select(*side.columns, salt.alias("_salt"))
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), "_ways"))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
     return dealt.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that hold over half a task's share, two a task at most, and the ways to split them.
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each ``_key`` with over half a task's share of the rows, and the ``_ways`` to split it.
 
-    The result is stored, because both sides of the join must agree on it.
+    There are at most two such keys per task. They are estimated from probes, which decides only
+    where rows go and never what comes out.
     """
     probes = _PROBES_PER_TASK * parallelism(rows.sparkSession)
     share = min(1.0, probes / max(1, rows.count()))
     seen = rows.select(F.struct(*key).alias("_key")).sample(share, seed=0).groupBy("_key").count()
     ways = F.ceil(F.col("count") / (_PROBES_PER_TASK / 2)).alias("_ways")
-    return materialize(seen.select("_key", ways).where("_ways > 1"))
+    return seen.select("_key", ways).where("_ways > 1")

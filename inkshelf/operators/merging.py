@@ -24,11 +24,19 @@ def keep_last(
     return rows.groupBy(*key).agg(last, *counts.values()).select(*key, "_last.*", *counts)
 
 
+def _filter_by_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    keys = others.selectExpr(*[f"{name} AS _other_{name}" for name in key])
+    return rows.join(keys, F.expr(" AND ".join(f"{name} <=> _other_{name}" for name in key)), how)
+
+
+def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``. Null equals null."""
+    return _filter_by_keys(rows, others, key, "left_semi")
+
+
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``. Null equals null."""
-    keys = others.selectExpr(*[f"{name} AS _other_{name}" for name in key])
-    same = " AND ".join(f"{name} <=> _other_{name}" for name in key)
-    return rows.join(keys, F.expr(same), "left_anti")
+    return _filter_by_keys(rows, others, key, "left_anti")
 
 
 def upsert(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkshelf.session import parallelism
-from inkshelf.sources.scratch import materialize
+from inkshelf.sources.scratch import materialize, rescannable
 
 SLICE = "_slice"
 
@@ -22,7 +22,7 @@ MIN_SLICE_ROWS = 5_000
 MAX_SLICE_ROWS = 2_000_000
 MAX_SLICES = 1 << 15
 _SLICES_PER_TASK = 4
-_PROBES_PER_SLICE = 16
+PROBES_PER_SLICE = 16
 
 Order = Sequence[Column | str]
 
@@ -63,11 +63,11 @@ def _cut(
     same ones. There are about ``slices`` of them in all, which bounds the broadcast.
     """
     keyed = rows.withColumns({"_group": F.struct(*group), "_key": sort_key(order)})
-    share = slices * _PROBES_PER_SLICE / row_count
+    share = slices * PROBES_PER_SLICE / row_count
     highest_hash = min(int(share * 2**64), 2**64 - 1) - 2**63
-    probes = keyed.where(may_start & (F.xxhash64("_group", "_key") <= highest_hash))
+    probes = keyed.where((F.xxhash64(*group, *order) <= highest_hash) & may_start)
     every_few = F.filter(
-        F.sort_array(F.collect_set("_key")), lambda _, index: (index + 1) % _PROBES_PER_SLICE == 0
+        F.sort_array(F.collect_set("_key")), lambda _, index: (index + 1) % PROBES_PER_SLICE == 0
     )
     cuts = probes.groupBy("_group").agg(every_few.alias("_cuts")).where(F.size("_cuts") > 0)
     placed = keyed.join(F.broadcast(cuts), "_group", "left").withColumn(SLICE, F.lit(0))
@@ -83,9 +83,9 @@ def slice_groups(
 ) -> DataFrame:
     """Add ``SLICE``, which never falls along ``order`` and cuts large groups into task-sized runs.
 
-    A slice starts only at a row for which ``may_start`` holds. ``rows`` is scanned more than once,
-    so it should come straight from storage.
+    A slice starts only at a row for which ``may_start`` holds.
     """
+    rows = rescannable(rows)
     row_count = rows.count()
     slices = _slices_for(rows, row_count)
     if slices == 1:
@@ -99,9 +99,11 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
     Without ``group`` columns all rows form one list.
     """
     columns = rows.columns
-    if not group:
-        rows, group = rows.withColumn("_list", F.lit(0)), ["_list"]
-    rows = materialize(rows)
+    if group:
+        rows = rescannable(rows)
+    else:
+        # Stored, the constant is a join key like any other; a literal would be optimized away.
+        rows, group = materialize(rows.withColumn("_list", F.lit(0))), ["_list"]
     row_count = rows.count()
     slices = _slices_for(rows, row_count)
     if slices == 1:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from inkshelf.operators.joins import join_lookup
 from inkshelf.operators.ordering import Order, number_rows, top_rows
-from inkshelf.sources.scratch import materialize
+from inkshelf.sources.scratch import materialize, rescannable
 
 # Page sizes of the read service.
 DEFAULT_LIMIT = 20
@@ -49,6 +49,7 @@ def one_page(rows: DataFrame, order: Order, page: Page) -> DataFrame:
     """The rows of one page, with ``list_pos`` from 1 and the ``total`` of the whole list."""
     end = page.offset + page.limit
     if end <= SHALLOW_ROWS:
+        rows = rescannable(rows)
         total = rows.select(F.count("*")).scalar()
         listed = top_rows(rows, order, end).withColumn("total", total)
     else:

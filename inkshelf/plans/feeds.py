@@ -21,34 +21,38 @@ EMBED_COLOR = 0xFF6740
 
 LINES_PER_PART = 10_000
 
-_READABLE = "is_unavailable IS NOT TRUE AND manga_id IS NOT NULL"
+# A chapter counts as readable unless it is known to be taken down.
+READABLE = "is_unavailable IS NOT TRUE AND manga_id IS NOT NULL"
+
+
+def _is_recent_and_readable(since: datetime | None) -> Column:
+    return (F.col("ingested_at") > instant(since)) & F.expr(READABLE)
 
 
 def of_followed_manga(chapters: DataFrame, follows: DataFrame) -> DataFrame:
-    """The chapters of followed manga, with ``manga_title``, less those known to be unavailable."""
+    """The chapters of followed manga, with the ``manga_title`` under which they are followed."""
     titles = follows.select("manga_id", F.col("title").alias("manga_title"))
-    return join_lookup(chapters.where(_READABLE), titles, ["manga_id"], "inner")
+    return join_lookup(chapters, titles, ["manga_id"], "inner")
 
 
 def new_chapters(chapters: DataFrame, follows: DataFrame, since: datetime | None) -> DataFrame:
     """The chapters to announce. Without ``since`` there are none: history never floods a feed."""
-    recent = chapters.where(F.col("ingested_at") > instant(since)).selectExpr(
+    recent = chapters.where(_is_recent_and_readable(since)).selectExpr(
         "chapter_id",
         "manga_id",
         "chapter_number",
         "title AS chapter_title",
-        "is_unavailable",
         "published_at",
         "ingested_at",
     )
-    return of_followed_manga(recent, follows).drop("is_unavailable")
+    return of_followed_manga(recent, follows)
 
 
 def mark_new_chapters(
     chapters: DataFrame, follows: DataFrame, since: datetime | None, flag: str
 ) -> DataFrame:
     """All chapters, with ``flag`` true for those to announce. Only the recent ones are joined."""
-    may_be_new = (F.col("ingested_at") > instant(since)) & F.expr(_READABLE)
+    may_be_new = _is_recent_and_readable(since)
     followed = follows.select("manga_id", F.lit(True).alias(flag))
     recent = join_lookup(chapters.where(may_be_new), followed, ["manga_id"], "left")
     others = chapters.where(~F.coalesce(may_be_new, F.lit(False)))

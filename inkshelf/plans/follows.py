@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkshelf.functions.documents import as_int, as_timestamp, parse_exactly
+from inkshelf.functions.documents import as_int, as_timestamp, parse_exactly, with_own_text
 from inkshelf.functions.text import blank_as_null
 from inkshelf.operators.joins import join_lookup
 from inkshelf.operators.merging import keep_last
@@ -38,10 +38,7 @@ def _picked_title(titles: Column, record_text: Column) -> Column:
 def records(pages: DataFrame) -> DataFrame:
     """Every listed manga that has an id, with its title. Repeated pages give repeated rows."""
     shape = "struct<data:array<struct<id:string, attributes:struct<title:map<string,string>>>>>"
-    listed = F.arrays_zip(
-        F.col("page.data").alias("record"),
-        F.from_json("body", "data array<string>")["data"].alias("text"),
-    )
+    listed = with_own_text(F.col("page.data"), F.col("body"), "data")
     elements = _opened(pages, "follows", shape).select(
         "sync_id", "page_id", F.posexplode(listed).alias("record_pos", "listed")
     )
@@ -111,7 +108,7 @@ def summary(pages: DataFrame) -> DataFrame:
     listed = materialize(records(pages).distinct())
     rated = ratings(pages).select("sync_id", "manga_id", "rating")
     counts = (
-        join_lookup(listed.select("sync_id", "manga_id"), rated, ["sync_id", "manga_id"], "left")
+        join_lookup(listed, rated, ["sync_id", "manga_id"], "left")
         .groupBy("sync_id")
         .agg(F.count("*").alias("followed"), F.count("rating").alias("rated"))
     )

@@ -1,11 +1,15 @@
 """From captured API pages to one row per record."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkshelf.functions.documents import as_timestamp, first_related, parse_exactly, read_as
+from inkshelf.functions.documents import (
+    as_timestamp,
+    first_related,
+    parse_document,
+    parse_exactly,
+    with_own_text,
+)
 from inkshelf.operators.merging import keep_last
 from inkshelf.operators.shaping import evaluate_once, spread
 from inkshelf.plans.resources import CHAPTERS, STATISTICS, Resource
@@ -13,83 +17,89 @@ from inkshelf.plans.resources import CHAPTERS, STATISTICS, Resource
 # The ``record_pos`` of the one row that stands for a failed or empty page.
 WHOLE_PAGE = -1
 
-_RECORD = """struct<id:string, attributes:struct<createdAt:string>,
-    relationships:array<struct<id:string, type:string>>>"""
+_LISTED = """struct<data:array<struct<id:string, attributes:struct<createdAt:string>,
+    relationships:array<struct<id:string, type:string>>>>>"""
+_KEYED = "struct<statistics:map<string,variant>>"
 
 
-@cache
-def _page_columns(resource: Resource) -> tuple[Column, list[Column]]:
-    """How to parse a page, and its failure and records. Statistics are keyed, the others listed."""
-    if resource is STATISTICS:
-        shape, records = "struct<statistics:map<string,variant>>", F.col("page.statistics")
-    else:
-        shape, records = "struct<data:array<variant>>", F.col("page.data")
-    failure = (
+def _opened(pages: DataFrame, page: Column, member: str, records: Column) -> DataFrame:
+    """Each page with its ``records``, or with its ``failure`` if the parsed page lacks ``member``."""
+    return evaluate_once(spread(pages), "page", page).select(
+        "page_id",
+        F.col("fetched_at").alias("pulled_at"),
         F.when(F.isnull("body"), "no_body")
         .when(F.isnull("page"), "bad_json")
-        .when(records.isNull(), "no_data")
+        .when(F.isnull(member), "no_data")
+        .alias("failure"),
+        F.when(F.isnull(member), F.col("body")).alias("failed_body"),
+        records,
     )
-    return parse_exactly(F.col("body"), shape), [
-        F.col("page_id"),
-        F.col("fetched_at").alias("pulled_at"),
-        failure.alias("failure"),
-        F.when(records.isNull(), F.col("body")).alias("failed_body"),
-        records.alias("records"),
-    ]
 
 
-@cache
-def _record_columns(resource: Resource) -> list[Column]:
-    record_id = F.col("key" if resource is STATISTICS else "record.id")
-    parent_id = first_related(F.col("record.relationships"), "manga")["id"]
-    reason = (
-        F.when(F.isnull("pos"), F.col("failure"))
-        .when(F.isnull("record"), "not_object")
-        .when(record_id.isNull(), "no_id")
+def _listed_records(pages: DataFrame, with_text: bool) -> DataFrame:
+    body, data = F.col("body"), F.col("page.data")
+    listed = with_own_text(data, body if with_text else F.lit("{}"), "data")
+    records = F.posexplode_outer(listed).alias("pos", "element")
+    record = F.col("element.record")
+    return _opened(pages, parse_document(body, _LISTED), "page.data", records).withColumns(
+        {
+            "is_object": record.isNotNull(),
+            "record_id": record["id"],
+            "parent_id": first_related(record["relationships"], "manga")["id"],
+            "created_at": as_timestamp(record["attributes"]["createdAt"]),
+            "text": F.col("element.text"),
+        }
     )
-    if resource is CHAPTERS:
-        reason = reason.when(parent_id.isNull(), "no_parent")
-    return [
-        record_id.alias("record_id"),
-        *([parent_id.alias("manga_id")] if resource is CHAPTERS else []),
-        F.col("page_id"),
-        F.coalesce("pos", F.lit(WHOLE_PAGE)).alias("record_pos"),
-        F.col("pulled_at"),
-        as_timestamp(F.col("record.attributes.createdAt")).alias("created_at"),
-        F.when(F.isnull("pos"), F.col("failed_body")).otherwise(F.to_json("value")).alias("text"),
-        reason.alias("reason"),
-    ]
-
-
-def unpack(pages: DataFrame, resource: Resource) -> DataFrame:
+
+
+def _keyed_records(pages: DataFrame) -> DataFrame:
+    records = F.posexplode_outer("page.statistics").alias("pos", "record_id", "value")
+    opened = _opened(pages, parse_exactly(F.col("body"), _KEYED), "page.statistics", records)
+    return evaluate_once(opened, "text", F.to_json("value")).selectExpr(
+        "*", "startswith(text, '{') AS is_object", "CAST(NULL AS timestamp) AS created_at"
+    )
+
+
+def unpack(pages: DataFrame, resource: Resource, with_text: bool = True) -> DataFrame:
     """One row per record, and one for each page that has none, without a shuffle.
 
     ``reason`` says why a record or page is unusable. It is null for usable records and for pages
-    that are merely empty. A page that was captured twice gives its rows twice.
+    that are merely empty. A page that was captured twice gives its rows twice. Cutting out each
+    record's ``text`` is half the work, which callers that only count records can save.
     """
-    parsed, page_columns = _page_columns(resource)
-    opened = evaluate_once(spread(pages), "page", parsed).select(*page_columns)
-    names = ("pos", "key", "value") if resource is STATISTICS else ("pos", "value")
-    elements = opened.select("*", F.posexplode_outer("records").alias(*names)).drop("records")
-    records = evaluate_once(elements, "record", read_as(F.col("value"), _RECORD))
-    return records.select(*_record_columns(resource))
+    records = _keyed_records(pages) if resource is STATISTICS else _listed_records(pages, with_text)
+    reason = (
+        F.when(F.isnull("pos"), F.col("failure"))
+        .when(~F.col("is_object"), "not_object")
+        .when(F.isnull("record_id"), "no_id")
+    )
+    if resource is CHAPTERS:
+        reason = reason.when(F.isnull("parent_id"), "no_parent")
+    return records.withColumn("reason", reason).selectExpr(
+        "record_id",
+        *(["parent_id AS manga_id"] if resource is CHAPTERS else []),
+        "page_id",
+        f"coalesce(pos, {WHOLE_PAGE}) AS record_pos",
+        "pulled_at",
+        "created_at",
+        "coalesce(text, failed_body) AS text",
+        "reason",
+    )
 
 
-def sift(pages: DataFrame, resource: Resource, count_copies: bool = False) -> DataFrame:
-    """The last usable copy of each record together with every reject, from a single pass.
+def sift(unpacked: DataFrame) -> DataFrame:
+    """The last usable copy of each record together with every reject, in one aggregation.
 
-    Arrival alone decides which copy is last: the page, then the place in it. Repeated pages do
-    not affect that, so the shuffle that removes them is paid only to count ``copies``.
+    Arrival alone decides which copy is last: the page, then the place in it. Repeated pages change
+    nothing but the number of ``copies``, so only a caller that reports it has to remove them first.
     """
-    if count_copies:
-        pages = pages.dropDuplicates(["page_id"])
-    rows = unpack(pages, resource).where(f"reason IS NOT NULL OR record_pos != {WHOLE_PAGE}")
+    rows = unpacked.where(f"reason IS NOT NULL OR record_pos != {WHOLE_PAGE}")
     apart = F.when(F.isnotnull("reason"), F.struct("page_id", "record_pos"))
     return keep_last(
         rows.withColumn("_apart", apart),
         ["record_id", "_apart"],
         ["page_id", "record_pos"],
-        count_as="copies" if count_copies else None,
+        count_as="copies",
     ).drop("_apart")
 
 
@@ -106,15 +116,16 @@ def rejected(rows: DataFrame, resource: Resource) -> DataFrame:
     )
 
 
-def land(pages: DataFrame, resource: Resource) -> DataFrame:
+def land(pages: DataFrame, resource: Resource, with_text: bool = True) -> DataFrame:
     """One row per record id, from its last usable copy."""
-    return usable(sift(pages, resource), resource)
+    return usable(sift(unpack(pages, resource, with_text)), resource)
 
 
 def run_summary(pages: DataFrame, resource: Resource) -> DataFrame:
     """Per fetching run: its pages, its usable records with every copy, and their distinct ids."""
     usable_id = F.when(F.isnull("reason"), F.col("record_id")).alias("usable_id")
-    rows = unpack(pages, resource).select("pulled_at", "page_id", "record_pos", usable_id).distinct()
+    unpacked = unpack(pages, resource, with_text=False)
+    rows = unpacked.select("pulled_at", "page_id", "record_pos", usable_id).distinct()
     return rows.groupBy(F.lit(resource.name).alias("resource"), "pulled_at").agg(
         F.count_if(F.col("record_pos").isin(WHOLE_PAGE, 0)).alias("pages"),
         F.count("usable_id").alias("total_exported"),

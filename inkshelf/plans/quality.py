@@ -81,7 +81,7 @@ def orphans(
     counts = mentions.dropna().groupBy("manga_id").agg(
         *[F.count_if(F.col("found_in") == name).alias(name) for name in tables]
     )
-    return counts.where("staged = 0").selectExpr(
+    return counts.where("staged = 0 AND chapters + statistics + follows > 0").selectExpr(
         "manga_id",
         "chapters",
         "statistics > 0 AS has_statistics",

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from inkshelf.functions import log_lines
 from inkshelf.functions.numbers import percent, sum_or_zero
-from inkshelf.functions.text import join_in_order
 from inkshelf.functions.times import utc_hour
+from inkshelf.operators.joins import hot_keys
 from inkshelf.operators.ordering import SLICE, slice_groups, top_rows, with_next
 from inkshelf.operators.shaping import evaluate_once
 from inkshelf.plans.traffic import FIRST_SERVER_ERROR_STATUS, errors
@@ -25,40 +25,45 @@ _ORIGIN = ("line_id", "log_file", "logged_at", "pid", "user_name", "db_name", "a
 _TOTAL_MS = "decimal(28,3)"
 
 
-def _with_prefix_length(lines: DataFrame) -> DataFrame:
-    """Add ``logged_at`` and ``prefix_length``; the former is null unless a line starts an entry."""
+def _read_prefix(rows: DataFrame, first_line: Column, text: Column) -> DataFrame:
+    """Add the fields of an entry; ``logged_at`` is null unless ``first_line`` starts one."""
     prefix = F.col("prefix")
-    matched = evaluate_once(lines, "prefix", log_lines.entry_prefix(F.col("line")))
-    return matched.withColumns(
-        {"logged_at": log_lines.prefix_time(prefix), "prefix_length": F.length(prefix)}
-    ).drop("prefix")
+    rows = evaluate_once(rows, "prefix", log_lines.entry_prefix(first_line))
+    rows = evaluate_once(rows, "logged_at", log_lines.prefix_time(prefix))
+    rows = evaluate_once(rows, "message", F.substr(text, F.length(prefix) + 1))
+    rows = evaluate_once(rows, "words", F.split(prefix, " "))
+    return rows.withColumns(log_lines.prefix_fields(F.col("words"))).drop("prefix", "words")
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    cut = lines.selectExpr(
-        "*", "left(line, prefix_length) AS prefix", "substr(line, prefix_length + 1) AS message"
-    )
-    return cut.withColumns(log_lines.prefix_fields(F.col("prefix"))).drop("prefix", "prefix_length")
-
+def _runs(log: DataFrame) -> DataFrame:
+    """Each line together with the ``lines`` that continue it, read as an entry if it is one.
 
-def sift(log: DataFrame) -> DataFrame:
-    """One row per entry, its lines joined, and one per stray ``line``, whose ``logged_at`` is null."""
+    The text is shuffled once, and repeated rows are dropped where they meet. Only if one line is
+    repeated often enough to overfill a task do they get a shuffle of their own.
+    """
     continues = F.col("line").startswith("\t")
     sliced = slice_groups(log, ["log_file"], ["line_id"], may_start=~continues)
-    lines = _with_prefix_length(sliced.distinct())
+    if not hot_keys(log, ["line_id"]).isEmpty():
+        sliced = sliced.distinct()
 
     so_far = Window.partitionBy("log_file", SLICE).orderBy("line_id")
-    opening = F.when(~continues, F.struct("line_id", "logged_at"))
-    lines = lines.withColumn("opening", F.last(opening, ignorenulls=True).over(so_far))
-    joins_entry = continues & F.isnotnull("opening.logged_at")
-    first_line = F.when(joins_entry, F.col("opening.line_id")).otherwise(F.col("line_id"))
-    text = F.when(joins_entry, F.expr("substr(line, 2)")).otherwise(F.col("line"))
-    joined = lines.groupBy("log_file", SLICE, first_line.alias("first_line")).agg(
-        F.max("logged_at").alias("logged_at"),
-        F.max("prefix_length").alias("prefix_length"),
-        join_in_order("\n", "line_id", text).alias("line"),
+    opening = F.max(F.when(~continues, F.col("line_id"))).over(
+        so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    placed = sliced.withColumns(
+        {"first_id": F.coalesce(opening, "line_id"), "previous_id": F.lag("line_id").over(so_far)}
     )
-    return _with_fields(joined.withColumnRenamed("first_line", "line_id"))
+    runs = (
+        placed.where("previous_id IS DISTINCT FROM line_id")
+        .groupBy("log_file", SLICE, "first_id")
+        .agg(F.sort_array(F.collect_list(F.struct("line_id", "line"))).alias("lines"))
+    )
+    return _read_prefix(runs, F.col("lines")[0]["line"], log_lines.joined(F.col("lines.line")))
+
+
+def sift(log: DataFrame) -> DataFrame:
+    """One row per entry, its lines joined, and one per stray ``line``, whose ``logged_at`` is null."""
+    return _runs(log).selectExpr("*", "inline(if(logged_at IS NULL, lines, slice(lines, 1, 1)))")
 
 
 def executions(log: DataFrame, app: str | None = None) -> DataFrame:
@@ -68,7 +73,7 @@ def executions(log: DataFrame, app: str | None = None) -> DataFrame:
     of the same process.
     """
     message, is_log = F.col("message"), F.col("level") == "LOG"
-    entries = sift(log).where("logged_at IS NOT NULL")
+    entries = _runs(log).where("logged_at IS NOT NULL").withColumnRenamed("first_id", "line_id")
     entries = evaluate_once(entries, "opening", F.length(log_lines.statement_opening(message)))
     is_statement = is_log & (F.col("opening") > 0)
     if app is not None:
@@ -110,9 +115,9 @@ def fingerprints(executed: DataFrame) -> DataFrame:
 
 def timed_lines(log: DataFrame) -> DataFrame:
     """The lines that state a duration. Each is read by itself, so any part of a log will do."""
-    candidates = log.where(F.col("line").contains(" LOG:  duration: "))
-    entries = _with_fields(_with_prefix_length(candidates).where("logged_at IS NOT NULL"))
-    message = F.col("message")
+    line, message = F.col("line"), F.col("message")
+    candidates = log.where(line.contains(" LOG:  duration: "))
+    entries = _read_prefix(candidates, line, line).where("logged_at IS NOT NULL")
     stated = F.coalesce(log_lines.bare_duration(message), log_lines.inline_duration(message))
     timed = evaluate_once(entries, "duration_ms", F.when(F.col("level") == "LOG", stated))
     return timed.dropna(subset="duration_ms").select("line_id", "logged_at", "app", "duration_ms")

@@ -51,7 +51,7 @@ def pending_load_windows(spark: SparkSession, data_dir: str, end: datetime = AS_
 
     def backlog(resource: DatedResource) -> DataFrame:
         grid = resource.grid(warehouse.checkpoints.position(resource.load_job), end)
-        landed = landing.land(warehouse.read(resource.pages), resource)
+        landed = landing.land(warehouse.read(resource.pages), resource, with_text=False)
         windows = extraction.backlog(landed, warehouse.read(resource.raw), resource.key, grid)
         return windows.select(F.lit(resource.load_job).alias("job_name"), "*")
 

@@ -20,7 +20,8 @@ def land_chapter_pages(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def land_manga_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The last captured copy of each manga, and how many copies came; the rest is quarantined."""
-    landed = land_pages(Warehouse(spark, data_dir).branch(out_dir), MANGA, count_copies=True)
+    warehouse = Warehouse(spark, data_dir).branch(out_dir)
+    landed = land_pages(warehouse, MANGA, warehouse.read(MANGA.pages).distinct())
     return landed.select(
         "manga_id", "page_id", "record_pos", "copies", "pulled_at", "created_at", "payload"
     )

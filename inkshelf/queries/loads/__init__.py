@@ -172,7 +172,7 @@ def resume_chapter_load(
 
     first_attempt = clock.now()
     with suppress(_PlannedStop):
-        window_by_window = LoadOptions(end=end, windows_per_write=1)
+        window_by_window = LoadOptions(end=end, rows_per_write=0)
         load_windows(warehouse, CHAPTERS, first_attempt, window_by_window, stop_when_due)
 
     restarted, second_attempt = Warehouse(spark, warehouse.root), clock.now()

@@ -9,7 +9,7 @@ from inkshelf.catalogue import Catalogue
 from inkshelf.clock import AS_OF
 from inkshelf.jobs import reporting
 from inkshelf.jobs.landing import land_pages
-from inkshelf.jobs.staging import rebuild, repair_chapters, stage_incrementally
+from inkshelf.jobs.staging import build_if_missing, rebuild, repair_chapters, stage_incrementally
 from inkshelf.operators.merging import describe_upsert, union_all
 from inkshelf.plans import landing, staging
 from inkshelf.plans.resources import CHAPTERS, MANGA, RESOURCES, STATISTICS, Resource
@@ -58,8 +58,7 @@ def _next_incremental_run(
     warehouse: Warehouse, resource: Resource, built_at: datetime, run_time: datetime, bound: str
 ) -> DataFrame:
     """Land all captures in raw, merge incrementally, and say what became of each staged row."""
-    if not warehouse.has(resource.staged):
-        rebuild(warehouse, resource, built_at)
+    build_if_missing(warehouse, resource, built_at)
     before = warehouse.read(resource.staged)
     warehouse.table(resource.raw).upsert(land_pages(warehouse, resource))
     written = stage_incrementally(warehouse, resource, run_time, bound)
@@ -105,8 +104,7 @@ def repair_late_chapters(
 ) -> DataFrame:
     """Merge the late chapters that incremental runs skip into staging, and return those rows."""
     warehouse = Warehouse(spark, data_dir).branch(out_dir)
-    if not warehouse.has(CHAPTERS.staged):
-        rebuild(warehouse, CHAPTERS, built_at)
+    build_if_missing(warehouse, CHAPTERS, built_at)
     late = land_pages(warehouse, CHAPTERS).where(F.col("pulled_at") <= built_at)
     stored = warehouse.table(CHAPTERS.raw).upsert(late)
     return repair_chapters(warehouse, stored.rows, run_time).rows

@@ -4,10 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkshelf.catalogue import Catalogue
 from inkshelf.clock import AS_OF
-from inkshelf.jobs.reporting import compile_core
-from inkshelf.jobs.staging import rebuild
 from inkshelf.plans.resources import CHAPTERS, MANGA
 from inkshelf.sources import schemas
 from inkshelf.sources.warehouse import Warehouse
@@ -16,7 +13,7 @@ from inkshelf.streaming.runner import Stream
 
 
 def _catch_up(stream: Stream, warehouse: Warehouse, data_dir: str) -> None:
-    stream.catch_up(warehouse, Warehouse(warehouse.spark, data_dir).export_path(stream.reads))
+    stream.catch_up(warehouse, Warehouse(warehouse.spark, data_dir).export_of(stream.reads))
 
 
 def stream_land_chapters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -32,8 +29,6 @@ def stream_stage_manga(
 ) -> DataFrame:
     """The typed manga after streaming the pages in, late ones too, with the page of each."""
     warehouse = Warehouse(spark, data_dir).branch(out_dir)
-    if not warehouse.has(MANGA.staged):
-        rebuild(warehouse, MANGA, run_time)
     _catch_up(pages.stage_manga(run_time), warehouse, data_dir)
     return warehouse.table(MANGA.staged).read(lineage=True).drop("record_pos")
 
@@ -41,8 +36,6 @@ def stream_stage_manga(
 def stream_refresh_core(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The reporting table's community figures after streaming the statistics batches in."""
     warehouse = Warehouse(spark, data_dir).branch(out_dir)
-    if not warehouse.has(schemas.CORE_MANGA):
-        compile_core(Catalogue(warehouse))
     _catch_up(pages.refresh_core(), warehouse, data_dir)
     return warehouse.read(schemas.CORE_MANGA).select(
         "manga_id",

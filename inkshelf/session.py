@@ -12,6 +12,9 @@ _TUNING = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Accepted and rejected rows are written side by side, without sorting them apart first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A job repeats the same steps for every stretch of windows; their compiled code should stay.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

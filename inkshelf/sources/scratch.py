@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from inkshelf.errors import InkshelfError
 from inkshelf.sources.files import Files
 
+_SCANNING_STEPS = {"LogicalRelation", "Project", "Filter", "Union"}
+
 _folder_of_application: dict[str, str] = {}
 
 
@@ -40,3 +42,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def rescannable(rows: DataFrame) -> DataFrame:
+    """``rows`` in a form that is cheap to pass over again: as they are if they only scan files."""
+
+    def only_scans(step) -> bool:
+        inputs = step.children()
+        return step.nodeName() in _SCANNING_STEPS and all(
+            only_scans(inputs.apply(number)) for number in range(inputs.size())
+        )
+
+    return rows if only_scans(rows._jdf.queryExecution().analyzed()) else materialize(rows)

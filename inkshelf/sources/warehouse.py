@@ -58,8 +58,13 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def export_path(self, spec: TableSpec) -> str:
-        return self.path(f"{spec.name}.parquet")
+    def export_of(self, spec: TableSpec) -> str:
+        """Where a table's plain Parquet files lie, here or in the warehouse's origin."""
+        if self._files.exists(self._export_path(spec)):
+            return self._export_path(spec)
+        if self._origin is None:
+            raise TableNotFound(f"no table {spec.name} in {self.root}")
+        return self._origin.export_of(spec)
 
     @property
     def checkpoints(self) -> Checkpoints:
@@ -75,9 +80,12 @@ class Warehouse:
             return None
         return Warehouse(self.spark, self._files.read_text(self._origin_file))
 
+    def _export_path(self, spec: TableSpec) -> str:
+        return self.path(f"{spec.name}.parquet")
+
     def _inherited(self, spec: TableSpec) -> list[str] | None:
-        if self._files.exists(self.export_path(spec)):
-            return [self.export_path(spec)]
+        if self._files.exists(self._export_path(spec)):
+            return [self._export_path(spec)]
         if self._origin is None:
             return None
         table = self._origin.table(spec)

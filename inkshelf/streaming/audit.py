@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkshelf.jobs.audit import as_audit_rows, not_yet_in
+from inkshelf.operators.merging import with_keys
 from inkshelf.plans import statements, traffic
 from inkshelf.sources import schemas
 from inkshelf.sources.scratch import materialize
@@ -13,13 +14,15 @@ from inkshelf.sources.table import StoredTable
 from inkshelf.sources.warehouse import Warehouse
 from inkshelf.streaming.runner import Batch, Stream
 
+Combiners = Mapping[str, Callable[[str], Column]]
+
 
 def _accumulate(
     batch: Batch,
     ledger: StoredTable,
     totals: StoredTable,
     summarize: Callable[[DataFrame], DataFrame],
-    combine: Mapping[str, Callable[[str], Column]],
+    combine: Combiners,
 ) -> None:
     """Add the rows that ``ledger`` lacks to ``totals``, and then to the ledger.
 
@@ -28,17 +31,23 @@ def _accumulate(
     """
     fresh = materialize(not_yet_in(ledger, batch.rows))
     if totals.version().notes.get("batch") != batch.token:
-        earliest = fresh.transform(summarize).select(F.min("hour_start")).scalar()
-        touchable = totals.read().where(F.col("hour_start") >= earliest)
-        both = summarize(fresh).withColumn("is_new", F.lit(True))
-        both = both.unionByName(touchable, allowMissingColumns=True)
-        types = totals.spec.schema
-        figures = [merge(name).cast(types[name].dataType).alias(name) for name, merge in combine.items()]
-        merged = both.groupBy(*totals.spec.key).agg(F.max("is_new").alias("is_new"), *figures)
-        totals.upsert(merged.where("is_new"), notes={"batch": batch.token})
+        totals.upsert(_added_to(totals, summarize(fresh), combine), notes={"batch": batch.token})
     ledger.append(fresh)
 
 
+def _added_to(totals: StoredTable, increments: DataFrame, combine: Combiners) -> DataFrame:
+    """The new totals of just the keys in ``increments``; earlier hours are not even read."""
+    if not totals.folders():
+        return increments
+    increments = materialize(increments)
+    recent = totals.read().where(F.col("hour_start") >= increments.select(F.min("hour_start")).scalar())
+    both = increments.unionByName(with_keys(recent, increments, totals.spec.key))
+    declared = totals.spec.schema
+    return both.groupBy(*totals.spec.key).agg(
+        *[merge(name).cast(declared[name].dataType).alias(name) for name, merge in combine.items()]
+    )
+
+
 def count_requests() -> Stream:
     """Append request events to the audit table and keep the counts per hour and path."""
 

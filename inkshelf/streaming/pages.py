@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkshelf import clock
+from inkshelf.catalogue import Catalogue
 from inkshelf.functions.text import chapter_url
-from inkshelf.jobs.landing import set_rejects_aside
+from inkshelf.jobs.landing import land_pages, set_rejects_aside
+from inkshelf.jobs.reporting import compile_core
+from inkshelf.jobs.staging import build_if_missing
 from inkshelf.operators.merging import keep_last, newer_than
 from inkshelf.plans import feeds, landing, staging
 from inkshelf.plans.resources import CHAPTERS, MANGA, STATISTICS, Resource
@@ -45,8 +48,7 @@ def land_chapters() -> Stream:
     """Keep the raw chapter table at the last usable copy of each chapter."""
 
     def apply(warehouse: Warehouse, batch: Batch) -> None:
-        landed = set_rejects_aside(warehouse, CHAPTERS, landing.sift(batch.rows, CHAPTERS))
-        _upsert_later(warehouse.table(CHAPTERS.raw), landed)
+        _upsert_later(warehouse.table(CHAPTERS.raw), land_pages(warehouse, CHAPTERS, batch.rows))
 
     return Stream("land_chapters", CHAPTERS.pages, apply)
 
@@ -58,7 +60,10 @@ def stage_manga(ingested_at: datetime | None = None) -> Stream:
         copies = _valid_copies(warehouse, MANGA, batch.rows, ingested_at or clock.now())
         _upsert_later(warehouse.table(MANGA.staged), keep_last(copies, MANGA.staged.key, _ARRIVAL))
 
-    return Stream("stage_manga", MANGA.pages, apply)
+    def prepare(warehouse: Warehouse) -> None:
+        build_if_missing(warehouse, MANGA, ingested_at)
+
+    return Stream("stage_manga", MANGA.pages, apply, prepare)
 
 
 def refresh_core() -> Stream:
@@ -73,7 +78,11 @@ def refresh_core() -> Stream:
         refreshed = held.drop(*latest.columns[1:]).join(latest, "manga_id")
         table.upsert(refreshed.where(F.struct(*recency) > F.col("held")))
 
-    return Stream("refresh_core", STATISTICS.pages, apply)
+    def prepare(warehouse: Warehouse) -> None:
+        if not warehouse.has(schemas.CORE_MANGA):
+            compile_core(Catalogue(warehouse))
+
+    return Stream("refresh_core", STATISTICS.pages, apply, prepare)
 
 
 def alert_chapters() -> Stream:
@@ -82,17 +91,15 @@ def alert_chapters() -> Stream:
     def apply(warehouse: Warehouse, batch: Batch) -> None:
         outbox = warehouse.table(schemas.CHAPTER_ALERTS)
         records = landing.usable(landing.unpack(batch.rows, CHAPTERS), CHAPTERS)
-        arrived = staging.stage(records, CHAPTERS).select("manga_id", "chapter_id", "is_unavailable")
-        alerts = feeds.of_followed_manga(arrived, warehouse.read(schemas.FOLLOWS)).select(
-            "manga_id",
-            "chapter_id",
-            feeds.chapter_heading(is_single=F.lit(True)).alias("message_title"),
-            chapter_url("chapter_id").alias("url"),
-        )
-        outbox.append(
-            alerts.distinct()
+        arrived = staging.stage(records, CHAPTERS).where(feeds.READABLE)
+        unseen = (
+            arrived.select("manga_id", "chapter_id")
+            .distinct()
             .join(outbox.read(), ["manga_id", "chapter_id"], "left_anti")
-            .join(warehouse.table(CHAPTERS.raw).read(), "chapter_id", "left_anti")
         )
+        followed = feeds.of_followed_manga(unseen, warehouse.read(schemas.FOLLOWS))
+        new = followed.join(warehouse.table(CHAPTERS.raw).read(), "chapter_id", "left_anti")
+        heading = feeds.chapter_heading(is_single=F.lit(True))
+        outbox.append(new.withColumns({"message_title": heading, "url": chapter_url("chapter_id")}))
 
     return Stream("alert_chapters", CHAPTERS.pages, apply)

@@ -21,11 +21,15 @@ class Batch:
 
 @dataclass(frozen=True)
 class Stream:
-    """A stream by ``name``: the rows that it reads, and what it does with a batch of them."""
+    """A stream by ``name``: the rows that it reads, and what it does with a batch of them.
+
+    ``prepare`` builds whatever table has to be there before the first batch.
+    """
 
     name: str
     reads: TableSpec
     apply: Callable[[Warehouse, Batch], None]
+    prepare: Callable[[Warehouse], None] | None = None
 
     def start(
         self,
@@ -40,6 +44,8 @@ class Stream:
         it has caught up.
         """
         spark = warehouse.spark
+        if self.prepare:
+            self.prepare(warehouse)
         if Files(spark, inbox).is_file(inbox):
             # A file source takes a folder or a pattern, so one file has to be written as a pattern.
             folder, _, file_name = inbox.rpartition("/")
