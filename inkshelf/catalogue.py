@@ -28,7 +28,7 @@ class Catalogue:
         self._ingested_at = ingested_at
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> "Catalogue":
+    def open(cls, spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF) -> "Catalogue":
         return cls(Warehouse(spark, data_dir), as_of)
 
     def read(self, spec: TableSpec) -> DataFrame:

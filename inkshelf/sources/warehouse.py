@@ -35,8 +35,11 @@ class Warehouse:
     def branch(self, root: str | None = None) -> "Warehouse":
         """A warehouse that starts with this one's tables and keeps its writes to itself."""
         branch = Warehouse.at(self.spark, root)
-        if branch.root == self.root:
-            raise InkshelfError(f"{self.root} cannot branch off itself")
+        ancestor = self
+        while ancestor is not None:
+            if ancestor.root == branch.root:
+                raise InkshelfError(f"{branch.root} cannot branch off itself")
+            ancestor = ancestor._origin
         if not branch._files.exists(branch._origin_file):
             branch._files.create_text(branch._origin_file, self.root)
         if branch._origin.root != self.root:

@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from inkshelf.operators import joins, ordering
 from inkshelf.session import build_session
 from inkshelf.sources.warehouse import Warehouse
 from tests.builders import write_tables
+from tests.conditions import large_data_paths
 from tests.odd_catalogue import odd_tables
 
 
@@ -57,8 +57,6 @@ def warehouse_with(spark, tmp_path):
 
 
 @pytest.fixture
-def as_if_large(monkeypatch):
-    """Sends small inputs down the paths that large ones take: sliced groups and salted joins."""
-    monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 1)
-    monkeypatch.setattr(ordering, "PROBES_PER_SLICE", 3)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+def as_if_large():
+    with large_data_paths():
+        yield
