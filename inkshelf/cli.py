@@ -82,6 +82,11 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     audit.append_requests(Warehouse(spark, args.warehouse), events)
 
 
+def _logs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the database servers' finished log files to the statement log."""
+    audit.append_log_files(Warehouse(spark, args.warehouse), args.files)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a stream over the Parquet files that arrive in a folder."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -184,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     notify.add_argument("feed", choices=("chapters", "manga"))
     notify.add_argument("--rewind-hours", type=float)
     command(_audit).add_argument("delivery", help="Parquet file or folder")
+    command(_logs).add_argument("files", help="text file, folder or pattern")
     stream = command(_stream)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("inbox")

@@ -15,6 +15,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "mismatch",
 }
+_NUMBER = r"\A[+-]?\d*\.?\d+(?:[eE][+-]?\d{1,3})?\z"
 _UP_TO_MINUTES = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
@@ -74,7 +75,7 @@ def as_int(text: Column) -> Column:
 
 def as_rating(text: Column) -> Column:
     """Two decimals, halves away from zero; null from 1000 on."""
-    return text.try_cast("decimal(5,2)")
+    return F.when(text.rlike(_NUMBER), text).try_cast("decimal(5,2)")
 
 
 def as_boolean(text: Column) -> Column:

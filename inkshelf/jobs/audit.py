@@ -7,6 +7,8 @@ from inkshelf.functions.text import blank_as_null
 from inkshelf.operators.constraints import conform
 from inkshelf.plans import statements
 from inkshelf.sources import schemas
+from inkshelf.sources.log_files import list_log_files, read_log_files
+from inkshelf.sources.scratch import materialize
 from inkshelf.sources.table import StoredTable, Written
 from inkshelf.sources.warehouse import Warehouse
 
@@ -35,6 +37,18 @@ def append_requests(warehouse: Warehouse, events: DataFrame) -> Written:
     return table.append(not_yet_in(table, as_audit_rows(events)))
 
 
+def append_log_files(warehouse: Warehouse, pattern: str) -> list[str]:
+    """Append the lines of finished log files whose names are not stored yet. Returns their paths."""
+    spark, table = warehouse.spark, warehouse.table(schemas.STATEMENT_LOG)
+    stored = materialize(table.read().groupBy("log_file").agg(F.max("line_id").alias("last_id")))
+    new_files = list_log_files(spark, pattern).join(stored, "log_file", "left_anti")
+    paths = [file.path for file in new_files.collect()]
+    if paths:
+        (last_id,) = stored.agg(F.max("last_id")).first()
+        table.append(read_log_files(spark, paths, after_id=last_id or 0))
+    return paths
+
+
 def parse_log(warehouse: Warehouse) -> Written:
     """Store the database log as typed entries, and quarantine the lines that belong to none."""
     return warehouse.table(schemas.LOG_ENTRIES).write_diverting(

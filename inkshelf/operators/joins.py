@@ -1,4 +1,4 @@
-"""Joining many rows to the one row of their key, when one key may hold most of them."""
+"""Two joins that Spark would do badly by itself: on a hot key, and of few rows to very many."""
 
 from collections.abc import Sequence
 
@@ -50,3 +50,18 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     seen = rows.select(F.struct(*key).alias("_key")).sample(share, seed=0).groupBy("_key").count()
     ways = F.ceil(F.col("count") / (_PROBES_PER_TASK / 2)).alias("_ways")
     return seen.select("_key", ways).where("_ways > 1")
+
+
+def join_batch(batch: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Left or anti join a batch to a table that may dwarf it.
+
+    Spark cannot broadcast the side that such a join preserves, and would shuffle the whole table.
+    A batch of checked, small size therefore first picks its keys' rows out of the table's scan.
+    """
+    key = list(key)
+    if estimated_bytes(table) > BROADCAST_BYTES:
+        batch = rescannable(batch)
+        keys = batch.select(*key)
+        if estimated_bytes(keys) <= BROADCAST_BYTES:
+            table = table.join(F.broadcast(keys), key, "left_semi")
+    return batch.join(table, key, how)

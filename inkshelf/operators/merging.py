@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inkshelf.operators.joins import join_batch
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -62,7 +64,7 @@ def newer_than(
     """
     held = stored.dropna(subset=order[0]).select(*key, F.struct(*order).alias("_held"))
     wins = F.isnull("_held") | (F.struct(*order) > F.col("_held"))
-    return incoming.join(held, list(key), "left").where(wins).drop("_held")
+    return join_batch(incoming, held, key, "left").where(wins).drop("_held")
 
 
 def carry_over(
@@ -77,13 +79,13 @@ def carry_over(
         name: F.when(F.col("_known"), F.col(name)).otherwise(default)
         for name, default in defaults.items()
     }
-    return incoming.join(kept, list(key), "left").withColumns(completed).drop("_known")
+    return join_batch(incoming, kept, key, "left").withColumns(completed).drop("_known")
 
 
 def describe_upsert(before: DataFrame, written: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table that an upsert left, with ``action``: inserted, updated or kept."""
     known = before.select(*key, F.lit("updated").alias("action"))
-    changed = written.select(*before.columns).join(known, list(key), "left")
+    changed = join_batch(written.select(*before.columns), known, key, "left")
     return upsert(
         before.withColumn("action", F.lit("kept")),
         changed.fillna({"action": "inserted"}),

@@ -65,11 +65,20 @@ def _cut(
     keyed = rows.withColumns({"_group": F.struct(*group), "_key": sort_key(order)})
     share = slices * PROBES_PER_SLICE / row_count
     highest_hash = min(int(share * 2**64), 2**64 - 1) - 2**63
-    probes = keyed.where((F.xxhash64(*group, *order) <= highest_hash) & may_start)
-    every_few = F.filter(
-        F.sort_array(F.collect_set("_key")), lambda _, index: (index + 1) % PROBES_PER_SLICE == 0
+    probes = (
+        keyed.where(F.xxhash64(*group, *order) <= highest_hash)
+        .groupBy("_group")
+        .agg(F.sort_array(F.collect_set(F.struct("_key", may_start.alias("fits")))).alias("probes"))
+        .where(F.size("probes") >= PROBES_PER_SLICE)
+    )
+    run = f"slice(probes, number * {PROBES_PER_SLICE}, {PROBES_PER_SLICE})"
+    cuts = probes.selectExpr(
+        "_group",
+        f"""array_compact(transform(
+            sequence(1, size(probes) div {PROBES_PER_SLICE}),
+            number -> get(filter({run}, probe -> probe.fits), 0)._key
+        )) AS _cuts""",
     )
-    cuts = probes.groupBy("_group").agg(every_few.alias("_cuts")).where(F.size("_cuts") > 0)
     placed = keyed.join(F.broadcast(cuts), "_group", "left").withColumn(SLICE, F.lit(0))
     # A binary search, unrolled so that it stays in generated code and never copies the cuts.
     for bit in reversed(range(slices.bit_length() + 1)):

@@ -67,9 +67,16 @@ def all_pages(
     rows: DataFrame, group: Sequence[str], order: Order, item: Column | str, size: int
 ) -> DataFrame:
     """One row per page of each group's list: ``page_offset``, the list's ``total``, ``items``."""
-    numbered = number_rows(rows, group, order)
-    start = page_offset(F.col("position"), size).alias("page_offset")
-    return numbered.groupBy(*group, start).agg(
+    return _gathered(_paged(rows, group, order, size), group, item)
+
+
+def _paged(rows: DataFrame, group: Sequence[str], order: Order, size: int) -> DataFrame:
+    start = page_offset(F.col("position"), size)
+    return number_rows(rows, group, order).withColumn("page_offset", start)
+
+
+def _gathered(paged: DataFrame, group: Sequence[str], item: Column | str) -> DataFrame:
+    return paged.groupBy(*group, "page_offset").agg(
         F.max("total").alias("total"), in_position_order(item).alias("items")
     )
 
@@ -82,17 +89,15 @@ def serve_pages(requests: DataFrame, entries: DataFrame, order: Order, item: str
     once and cut into blocks of the largest page size, so a request joins just the one or two
     blocks that it touches, and the first for the total, however long the list or deep the page.
     """
-    blocks = all_pages(entries, ["list"], order, item, MAX_LIMIT)
     offset = F.col("offset").cast("bigint")
     first = page_offset(offset, MAX_LIMIT)
     last = page_offset(offset + F.col("limit") - 1, MAX_LIMIT)
     touched = F.explode(F.array_distinct(F.array(F.lit(0), first, last)))
-    fetched = join_lookup(
-        requests.withColumn("page_offset", touched),
-        materialize(blocks),
-        ["list", "page_offset"],
-        "left",
+    wanted, block_key = requests.withColumn("page_offset", touched), ["list", "page_offset"]
+    in_demand = _paged(entries, ["list"], order, MAX_LIMIT).join(
+        wanted.select(*block_key).distinct(), block_key, "left_semi"
     )
+    fetched = join_lookup(wanted, materialize(_gathered(in_demand, ["list"], item)), block_key, "left")
     on_page = F.when(F.col("page_offset") >= first, F.col("items"))
     joined = fetched.groupBy(*requests.columns).agg(
         F.max("total").alias("total"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from inkshelf.functions.documents import as_timestamp, parse_document
 from inkshelf.functions.numbers import whole_quotient
+from inkshelf.operators.joins import join_batch
 from inkshelf.operators.ordering import number_rows
 from inkshelf.operators.paging import all_pages
 from inkshelf.operators.shaping import evaluate_once, spread
@@ -44,6 +45,22 @@ def adaptive_plan(raw: DataFrame, grid: WindowGrid, caps: Sequence[int]) -> Data
     return Halving(grid, MIN_WINDOW).plan(creation_times(raw), "created_at", caps)
 
 
+def page_requests(plan: DataFrame) -> DataFrame:
+    """The requests that fetch a plan. A window is done only with a page that is not full.
+
+    The source takes whole seconds as a lower bound and refuses offsets from the cap on.
+    """
+    offsets = F.explode(F.sequence(F.lit(0), "records", F.lit(PAGE_SIZE)))
+    return plan.withColumn("page_offset", offsets).selectExpr(
+        "window_start",
+        "window_end",
+        "date_trunc('second', window_start) AS created_since",
+        "page_offset",
+        f"least(records - page_offset, {PAGE_SIZE}) AS records",
+        "page_offset < cap AS is_reachable",
+    )
+
+
 def window_pages(raw: DataFrame, key: str, grid: WindowGrid, cap: int = RESULT_CAP) -> DataFrame:
     """The window, offset and page at which a fetch by the adaptive plan meets each document."""
     placed = Halving(grid, MIN_WINDOW).assign(creation_times(raw, key), "created_at", cap)
@@ -62,7 +79,7 @@ def backlog(landed: DataFrame, raw: DataFrame, key: str, grid: WindowGrid) -> Da
     stored = raw.select(key, F.lit(True).alias("is_stored"))
     waiting = landed.where(grid.number_of(F.col("created_at")).isNotNull())
     return grid.tally(
-        waiting.select(key, "created_at").join(stored, key, "left"),
+        join_batch(waiting.select(key, "created_at"), stored, [key], "left"),
         "created_at",
         new_records=F.count_if(F.isnull("is_stored")),
         stored_records=F.count("is_stored"),

@@ -101,8 +101,7 @@ def chapter_messages(
         )
         .agg(join_in_order("\n", "line_number", line).alias("description"))
     )
-    covers = manga.select("manga_id", F.col("cover_url").alias("thumbnail_url"))
-    return parts.join(covers, "manga_id", "left")
+    return with_covers(parts, manga).withColumnRenamed("cover_url", "thumbnail_url")
 
 
 def whole_messages(parts: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from inkshelf.functions import urls
 from inkshelf.functions.documents import as_int
 from inkshelf.functions.text import blank_as_null
 from inkshelf.operators import paging
-from inkshelf.operators.joins import join_lookup
+from inkshelf.operators.joins import join_batch, join_lookup
 from inkshelf.operators.ordering import Order, newest_first, nulls_last, number_rows
 from inkshelf.operators.paging import Page
 from inkshelf.operators.shaping import evaluate_once
@@ -122,13 +122,18 @@ def undeliverable_pages(chapters: DataFrame, size: int = paging.DEFAULT_LIMIT) -
     )
 
 
-def requested_details(requests: DataFrame, manga: DataFrame) -> DataFrame:
-    """The full record of every manga id that was asked for, or ``found`` false."""
+def requested_ids(requests: DataFrame) -> DataFrame:
+    """The distinct manga ids whose record was asked for."""
     asked_id = urls.id_in_path(F.col("path"), urls.MANGA_DETAIL).alias("manga_id")
-    asked = requests.where("method = 'GET'").select(asked_id).dropna().distinct()
-    details = manga.drop("pulled_at")
-    found = F.isnotnull("source").alias("found")
-    return asked.join(details, "manga_id", "left").select("manga_id", found, *details.columns[1:])
+    return requests.where("method = 'GET'").select(asked_id).dropna().distinct()
+
+
+def details(ids: DataFrame, manga: DataFrame) -> DataFrame:
+    """The full record for each ``manga_id``, or ``found`` false."""
+    records = manga.drop("pulled_at")
+    return join_batch(ids, records, ["manga_id"], "left").select(
+        "manga_id", F.isnotnull("source").alias("found"), *records.drop("manga_id").columns
+    )
 
 
 def _page_requests(requests: DataFrame, list_of: Column) -> DataFrame:

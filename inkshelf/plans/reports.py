@@ -12,7 +12,7 @@ from inkshelf.functions.documents import as_int, parse_document
 from inkshelf.functions.numbers import sum_or_zero
 from inkshelf.functions.times import utc_date
 from inkshelf.operators.components import FINISH_EDGES, connected_components
-from inkshelf.operators.joins import join_lookup
+from inkshelf.operators.joins import join_batch, join_lookup
 from inkshelf.operators.ordering import top_rows, top_rows_per_group
 from inkshelf.operators.shaping import evaluate_once
 from inkshelf.plans.follows import HIGHEST_RATING, LOWEST_RATING
@@ -219,7 +219,7 @@ def movers(old: DataFrame, new: DataFrame, manga: DataFrame, limit: int) -> Data
         .dropna(subset="follows_gain")
     )
     best = top_rows(gains, [F.desc("follows_gain"), "manga_id"], limit)
-    titled = best.join(manga.select("manga_id", "title"), "manga_id", "left")
+    titled = join_batch(best, manga.select("manga_id", "title"), ["manga_id"], "left")
     return titled.select("list_pos", "manga_id", "title", *gains.columns[1:])
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property, reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from inkshelf.functions.documents import (
     values_under,
 )
 from inkshelf.functions.text import blank_as_null, cover_url
+from inkshelf.operators.joins import join_batch
 from inkshelf.operators.shaping import evaluate_once, spread
 from inkshelf.plans.resources import CHAPTERS, MANGA, STATISTICS, Resource
 
@@ -211,20 +212,15 @@ def rejects(raw: DataFrame, resource: Resource) -> DataFrame:
     return invalid.select("table_name", "row_key", "reason", "bad_fields", "pulled_at", "payload")
 
 
-def _differs(name: str) -> Column:
-    return ~F.equal_null(f"old.{name}", f"new.{name}")
-
-
 def unreflected_chapters(staged: DataFrame, late_raw: DataFrame) -> DataFrame:
     """The valid documents in ``late_raw`` that staging lacks (missing) or contradicts (stale)."""
-    content = set(CHAPTERS.staged.columns) - {"chapter_id", "pulled_at", "ingested_at"}
-    same = reduce(and_, [~_differs(name) for name in sorted(content)])
-    problem = F.when(F.isnull("old.chapter_id"), "missing").when(~same, "stale")
-    late = stage(late_raw, CHAPTERS).alias("new")
-    compared = late.join(staged.alias("old"), F.expr("old.chapter_id = new.chapter_id"), "left")
-    return compared.select(
-        "new.chapter_id", "new.manga_id", "new.pulled_at", problem.alias("problem")
-    ).where("problem IS NOT NULL")
+    content = F.struct(*[c for c in CHAPTERS.staged.columns if c not in ("pulled_at", "ingested_at")])
+    held = staged.select("chapter_id", content.alias("held"))
+    compared = join_batch(stage(late_raw, CHAPTERS), held, ["chapter_id"], "left")
+    problem = F.when(F.isnull("held"), "missing").when(F.col("held") != content, "stale")
+    return compared.select("chapter_id", "manga_id", "pulled_at", problem.alias("problem")).dropna(
+        subset="problem"
+    )
 
 
 _MANGA_CONTENT = (
@@ -242,6 +238,10 @@ _MANGA_CONTENT = (
 )
 
 
+def _differs(name: str) -> Column:
+    return ~F.equal_null(f"old.{name}", f"new.{name}")
+
+
 def manga_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The manga whose content differs between two staged forms, with the differing columns."""
     differing = F.array(*[F.when(_differs(name), name) for name in sorted(_MANGA_CONTENT)])

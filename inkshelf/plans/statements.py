@@ -113,6 +113,25 @@ def fingerprints(executed: DataFrame) -> DataFrame:
     )
 
 
+def unfiltered_reads(executed: DataFrame) -> DataFrame:
+    """Per user, application and first table, the SELECTs that have neither WHERE nor LIMIT.
+
+    This goes by the words of a statement's shape, so those inside its strings do not count.
+    """
+    words = F.col("words")
+    table = F.regexp_extract(words, r"\bfrom ([a-z_][a-z0-9_.]*)", 1)
+    return (
+        evaluate_once(executed, "words", F.lower(log_lines.fingerprint(F.col("statement"))))
+        .where(words.rlike(r"\bselect\b") & ~words.rlike(r"\b(where|limit)\b") & (table != ""))
+        .groupBy("user_name", "app", table.alias("table_name"))
+        .agg(
+            F.count("*").alias("statements"),
+            F.sum("duration_ms").alias("total_ms"),
+            F.max("logged_at").alias("last_run_at"),
+        )
+    )
+
+
 def timed_lines(log: DataFrame) -> DataFrame:
     """The lines that state a duration. Each is read by itself, so any part of a log will do."""
     line, message = F.col("line"), F.col("message")

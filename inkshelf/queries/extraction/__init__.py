@@ -45,6 +45,14 @@ def assign_window_pages(
     return extraction.window_pages(raw, CHAPTERS.key, CHAPTERS.grid(None, end), cap)
 
 
+def chapter_fetch_requests(
+    spark: SparkSession, data_dir: str, cap: int = extraction.RESULT_CAP, end: datetime = AS_OF
+) -> DataFrame:
+    """The page requests that a full reload of the chapters takes, and what each should return."""
+    raw = Warehouse(spark, data_dir).read(CHAPTERS.raw)
+    return extraction.page_requests(extraction.adaptive_plan(raw, CHAPTERS.grid(None, end), [cap]))
+
+
 def pending_load_windows(spark: SparkSession, data_dir: str, end: datetime = AS_OF) -> DataFrame:
     """Each load's windows since its checkpoint, with the new and the known records that wait."""
     warehouse = Warehouse(spark, data_dir)

@@ -7,7 +7,7 @@ from inkshelf.catalogue import Catalogue
 from inkshelf.jobs.reporting import export_manga_list
 from inkshelf.operators.paging import DEFAULT_LIMIT, MAX_LIMIT, Page
 from inkshelf.plans import reads, traffic
-from inkshelf.sources.scratch import scratch_path
+from inkshelf.sources.scratch import materialize, scratch_path
 
 
 def manga_list_page(
@@ -24,10 +24,13 @@ def manga_list_page(
     return reads.manga_page(Catalogue.open(spark, data_dir).manga, page, status, tag, content_rating)
 
 
-def manga_detail_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full record of every manga id that callers asked for, telling found from not found."""
+def manga_detail_lookup(spark: SparkSession, data_dir: str, manga_id: str | None = None) -> DataFrame:
+    """The full record of one manga id, or of all that callers asked for, found or not."""
     catalogue = Catalogue.open(spark, data_dir)
-    return reads.requested_details(catalogue.requests, catalogue.manga)
+    if manga_id is None:
+        return reads.details(reads.requested_ids(catalogue.requests), catalogue.manga)
+    wanted = spark.range(1).select(F.lit(manga_id).alias("manga_id"))
+    return reads.details(materialize(wanted), catalogue.manga.where(F.col("manga_id") == manga_id))
 
 
 def manga_chapter_pages(spark: SparkSession, data_dir: str) -> DataFrame:

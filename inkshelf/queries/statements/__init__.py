@@ -39,6 +39,11 @@ def statement_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.fingerprints(statement_executions(spark, data_dir))
 
 
+def full_table_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who reads whole tables: unfiltered SELECTs and their time per user, application and table."""
+    return statements.unfiltered_reads(statement_executions(spark, data_dir))
+
+
 def hourly_service_and_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service requests and errors against database statements and their time, per hour."""
     requests = Warehouse(spark, data_dir).read(REQUESTS)

@@ -3,6 +3,8 @@
 They go through Hadoop's file system API, so any location that Spark can read will do.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -37,22 +39,36 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> bool:
-        """Make a file appear whole or not at all. False if the name is already taken."""
-        draft = self._path(f"{path}.{uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        """Make a file appear, whole and in a new folder of its own. False if another got there first.
+
+        Renaming a file can overwrite its rival, but renaming a folder cannot.
+        """
+        folder, _, name = path.rpartition("/")
+        draft = f"{folder.rpartition('/')[0]}/_draft-{uuid4().hex}"
+        stream = self._system.create(self._path(f"{draft}/{name}"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self.exists(path) and self._system.rename(draft, self._path(path)):
-            return True
-        if not self.exists(path):
-            raise OSError(f"cannot create {path}")
-        return False
+        self._system.rename(self._path(draft), self._path(folder))
+        return self.read_text(path) == text
 
-    def temporary_folder(self, parent: str) -> str:
+    def folder_until_exit(self, parent: str) -> str:
         """Make a new folder inside ``parent`` that goes away when the application ends."""
+        folder = self._new_folder(parent)
+        self._system.deleteOnExit(self._path(folder))
+        return folder
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder inside ``parent`` that goes away when the block ends."""
+        folder = self._new_folder(parent)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
+    def _new_folder(self, parent: str) -> str:
         folder = f"{parent.rstrip('/')}/inkshelf-{uuid4().hex}"
         self._system.mkdirs(self._path(folder))
-        self._system.deleteOnExit(self._path(folder))
         return folder

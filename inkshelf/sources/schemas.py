@@ -63,6 +63,7 @@ STATEMENT_LOG = TableSpec(
     "statement_log",
     "The database servers' text logs, one row per line.",
     "line_id bigint NOT NULL, log_file string NOT NULL, line string NOT NULL",
+    append_only=True,
 )
 STATEMENT_STATS = TableSpec(
     "captures",

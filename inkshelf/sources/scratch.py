@@ -1,6 +1,9 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,7 @@ from inkshelf.sources.files import Files
 _SCANNING_STEPS = {"LogicalRelation", "Project", "Filter", "Union"}
 
 _folder_of_application: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -24,13 +28,29 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's own folder under ``spark.checkpoint.dir``."""
+def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _folder_of_application:
         shared = _shared_folder(spark)
-        _folder_of_application[application] = Files(spark, shared).temporary_folder(shared)
-    return f"{_folder_of_application[application]}/{label}-{uuid4().hex}"
+        _folder_of_application[application] = Files(spark, shared).folder_until_exit(shared)
+    return _folder_of_application[application]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in this application's own folder under ``spark.checkpoint.dir``."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block takes when it ends, so that a stream does not pile it up."""
+    parent = _application_folder(spark)
+    with Files(spark, parent).temporary_folder(parent) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

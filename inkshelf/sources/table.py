@@ -169,7 +169,7 @@ class StoredTable:
             self._commit(version, [*version.folders[:start], folded])
 
     def _newest_version_file(self) -> str | None:
-        return self._files.last_match(f"{self._location}/versions/*.json")
+        return self._files.last_match(f"{self._location}/versions/[0-9]*/version.json")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -231,7 +231,7 @@ class StoredTable:
     def _commit(self, previous: Version, folders: list[str], notes: Notes | None = None) -> bool:
         number, notes = previous.number + 1, {**previous.notes, **(notes or {})}
         version = Version(number, folders, self._columns, self.spec.description, notes)
-        path = f"{self._location}/versions/{number:012d}.json"
+        path = f"{self._location}/versions/{number:012d}/version.json"
         return self._files.create_text(path, json.dumps(asdict(version), indent=2))
 
     def _first_to_fold(self, folders: Sequence[str]) -> int:

@@ -75,7 +75,7 @@ class Warehouse:
 
     @property
     def _origin_file(self) -> str:
-        return self.path("origin.txt")
+        return self.path("origin", "root.txt")
 
     @cached_property
     def _origin(self) -> "Warehouse | None":

@@ -15,6 +15,7 @@ from inkshelf.functions.text import chapter_url
 from inkshelf.jobs.landing import land_pages, set_rejects_aside
 from inkshelf.jobs.reporting import compile_core
 from inkshelf.jobs.staging import build_if_missing
+from inkshelf.operators.joins import join_batch
 from inkshelf.operators.merging import keep_last, newer_than
 from inkshelf.plans import feeds, landing, staging
 from inkshelf.plans.resources import CHAPTERS, MANGA, STATISTICS, Resource
@@ -90,15 +91,15 @@ def alert_chapters() -> Stream:
 
     def apply(warehouse: Warehouse, batch: Batch) -> None:
         outbox = warehouse.table(schemas.CHAPTER_ALERTS)
+        alerted = outbox.read().select("manga_id", "chapter_id")
+        stored = warehouse.table(CHAPTERS.raw).read().select("chapter_id")
         records = landing.usable(landing.unpack(batch.rows, CHAPTERS), CHAPTERS)
         arrived = staging.stage(records, CHAPTERS).where(feeds.READABLE)
-        unseen = (
-            arrived.select("manga_id", "chapter_id")
-            .distinct()
-            .join(outbox.read(), ["manga_id", "chapter_id"], "left_anti")
+        followed = feeds.of_followed_manga(
+            arrived.select(*alerted.columns).distinct(), warehouse.read(schemas.FOLLOWS)
         )
-        followed = feeds.of_followed_manga(unseen, warehouse.read(schemas.FOLLOWS))
-        new = followed.join(warehouse.table(CHAPTERS.raw).read(), "chapter_id", "left_anti")
+        unstored = join_batch(followed, stored, stored.columns, "left_anti")
+        new = join_batch(unstored, alerted, alerted.columns, "left_anti")
         heading = feeds.chapter_heading(is_single=F.lit(True))
         outbox.append(new.withColumns({"message_title": heading, "url": chapter_url("chapter_id")}))
 

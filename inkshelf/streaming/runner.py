@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from inkshelf.sources.files import Files
 from inkshelf.sources.schemas import TableSpec
+from inkshelf.sources.scratch import scratch_scope
 from inkshelf.sources.warehouse import Warehouse
 
 
@@ -53,7 +54,8 @@ class Stream:
 
         def on_batch(rows: DataFrame, number: int) -> None:
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.apply(warehouse, Batch(rows, f"{query_id}/{number}"))
+            with scratch_scope(spark):
+                self.apply(warehouse, Batch(rows, f"{query_id}/{number}"))
 
         arriving = spark.readStream.schema(self.reads.schema)
         return (

@@ -19,6 +19,8 @@ _MANGA_IDS = [f"m{number}" for number in range(60)]
 _FAILED_BODIES = [None, "", "<html>", "[]", "null", '{"data":null}', '{"data":{}}', '{"data":[{"id"']
 _SQL = [
     "SELECT 1",
+    "select 'where' From Raw.Manga",
+    "SELECT a FROM b LIMIT 5",
     "SELECT  2.50 ,t1.a, x_2, $3, -4, 1.2.3, é5",
     "SELECT 'it''s', '', 'open 12",
     "SELECT 'a''b",

@@ -67,6 +67,13 @@ def test_any_request_can_be_traced(warehouse_with, capsys):
         assert ("/traced" in shown) == found and "/other" not in shown
 
 
+def test_any_manga_can_be_looked_up(warehouse_with, capsys):
+    warehouse = warehouse_with(manga_responses=[stored_manga(manga("m1"))])
+    for manga_id, expected in [("m1", "Title m1"), ("M1", "false")]:
+        main(["query", warehouse.root, "manga_detail_lookup", "--param", f"manga_id={manga_id}"])
+        assert expected in capsys.readouterr().out
+
+
 def test_a_feed_can_be_rewound_and_read_with_sql(warehouse_with, tmp_path, capsys):
     warehouse = warehouse_with(
         manga_responses=[stored_manga(manga("m1", tags=["Cooking"]), day(6, 1, 1))],

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from inkshelf.operators import checks, merging, ordering, paging
 from inkshelf.operators.components import connected_components
-from inkshelf.operators.joins import hot_keys, join_lookup
+from inkshelf.operators.joins import hot_keys, join_batch, join_lookup
 from inkshelf.operators.percentiles import aggregate_with_percentiles
 from tests.builders import column_of, frame, rows_of
 from tests.comparison import assert_same_rows
@@ -95,6 +95,15 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, as_if_large, how):
     assert_same_rows(join_lookup(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_batch_join_equals_a_plain_one_and_narrows_the_table_first(spark, how):
+    batch = frame(spark, "id long", [(5,), (5,), (-1,), (None,)])
+    table = spark.range(3_000_000).selectExpr("id", "id * 2 AS doubled")
+    joined = join_batch(batch, table, ["id"], how)
+    assert "LeftSemi" in joined._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(joined, batch.join(table.limit(10), "id", how))
+
+
 def test_keys_are_split_by_their_share(skewed):
     ways = {row["_key"].key: row["_ways"] for row in hot_keys(skewed, ["key"]).collect()}
     assert set(ways) == {"hot", None, "", "warm"}

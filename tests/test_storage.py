@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -18,6 +19,7 @@ from inkshelf.errors import (
     TableNotFound,
 )
 from inkshelf.sources import schemas, scratch, table
+from inkshelf.sources.files import Files
 from inkshelf.sources.schemas import TableSpec
 from inkshelf.sources.warehouse import Warehouse
 from tests.builders import column_of, day, follow, frame, rows_of
@@ -104,6 +106,12 @@ def test_small_changes_are_folded_without_rewriting_a_large_base(spark, warehous
     assert len(stored.folders()) == 1 and rows_of(stored.read()) == expected
 
 
+def test_of_two_writers_of_one_version_only_the_first_wins(spark, tmp_path):
+    files, path = Files(spark, str(tmp_path)), str(tmp_path / "1" / "version.json")
+    assert [files.create_text(path, text) for text in ("first", "second")] == [True, False]
+    assert files.read_text(path) == "first"
+
+
 def test_a_branch_keeps_its_writes_to_itself(spark, warehouse_with, tmp_path):
     first = warehouse_with(user_follows=[follow("a")])
     exports = {path: path.read_bytes() for path in (tmp_path / "exports").iterdir()}
@@ -156,6 +164,14 @@ def test_scratch_lies_in_the_sessions_checkpoint_folder(spark):
     assert Path(path).parent.parent == Path(shared)
 
 
+def test_a_scope_frees_its_own_scratch_and_no_other(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        inside = Path(urlparse(scratch.materialize(spark.range(3)).inputFiles()[0]).path)
+        assert inside.exists()
+    assert not inside.exists() and outside.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(applicationId="other", master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InkshelfError, match="spark.checkpoint.dir"):
