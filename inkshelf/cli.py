@@ -45,12 +45,14 @@ _RESOURCES = {resource.name: resource for resource in RESOURCES}
 
 def _init(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a warehouse from a folder of exports, or from another warehouse, without copying."""
-    Warehouse(spark, args.origin).branch(args.warehouse)
+    origin = Warehouse(spark, args.origin)
+    origin.check_exports()
+    origin.branch(args.warehouse)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run all scheduled jobs, or the named ones. A failed check of severity error fails the run."""
-    options = LoadOptions(mode=args.mode, start=args.start, max_records=args.max_records)
+    options = LoadOptions(args.mode, args.start, max_records=args.max_records, fetched_since=args.fetched)
     refresh = Refresh(Warehouse(spark, args.warehouse), args.run_time, options, args.tags)
     results = refresh.run(args.jobs or JOBS)
     if "check" in results:
@@ -182,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("jobs", nargs="*", help=", ".join(JOBS))
     run.add_argument("--start", type=clock.parse_start, help="load from here, not the checkpoint")
     run.add_argument("--max-records", type=int, help="load only this many, oldest first")
+    run.add_argument("--fetched-since", dest="fetched", type=clock.parse_instant, help="skip older captures")
     stage = command(_stage, timed)
     stage.add_argument("resource", choices=_RESOURCES)
     stage.add_argument("--full", action="store_true")

@@ -17,6 +17,7 @@ from inkshelf.operators.ordering import sort_key
 from inkshelf.plans import follows
 from inkshelf.plans.resources import MANGA, STATISTICS, DatedResource
 from inkshelf.sources import schemas
+from inkshelf.sources.schemas import TableSpec
 from inkshelf.sources.scratch import materialize
 from inkshelf.sources.table import Written, replaces_table
 from inkshelf.sources.warehouse import Warehouse
@@ -26,9 +27,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """How a windowed load runs.
+    """How a load runs.
 
-    ``start`` overrides the checkpoint and ``end`` the run time as the end of the range.
+    ``fetched_since`` leaves older captures unread, for those who keep them all. The rest concerns
+    loads by windows: ``start`` overrides the checkpoint, and ``end`` the run time, as their range.
     ``max_records`` takes only the earliest records. Consecutive windows share a write until it has
     ``rows_per_write`` rows, which bounds the work that a stop can cost; 0 writes each by itself.
     """
@@ -37,6 +39,7 @@ class LoadOptions:
     start: datetime | None = None
     end: datetime | None = None
     max_records: int | None = None
+    fetched_since: datetime | None = None
     rows_per_write: int = 100_000_000
 
     def __post_init__(self):
@@ -44,6 +47,10 @@ class LoadOptions:
         if self.max_records is not None and self.max_records < 0:
             raise ValueError("max_records must not be negative")
 
+    def pages(self, warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+        captured = warehouse.read(spec)
+        return captured.where(F.col("fetched_at") >= self.fetched_since) if self.fetched_since else captured
+
 
 def load_windows(
     warehouse: Warehouse,
@@ -67,9 +74,9 @@ def load_windows(
     if backfill and not grid.count:
         raise EmptyBackfill(f"refusing to replace {resource.raw.name}: the range is empty")
 
-    number = F.col("window_number")
+    pages, number = options.pages(warehouse, resource.pages), F.col("window_number")
     due = (
-        land_pages(warehouse, resource)
+        land_pages(warehouse, resource, pages if grid.count else pages.limit(0))
         .withColumn("window_number", grid.number_of(F.col("created_at")))
         .dropna(subset="window_number")
         .withColumns({"pulled_at": F.lit(run_time), "window_start": grid.start_of(number)})
@@ -134,24 +141,26 @@ def load_documents(
     )
 
 
-def load_statistics(warehouse: Warehouse, run_time: datetime) -> Written:
+def load_statistics(
+    warehouse: Warehouse, run_time: datetime, options: LoadOptions = LoadOptions()
+) -> Written:
     """Refresh the community figures of the stored manga; entries for any other are ignored."""
     staging.build_if_missing(warehouse, STATISTICS)
-    known = land_pages(warehouse, STATISTICS).join(warehouse.read(MANGA.raw), "manga_id", "left_semi")
+    landed = land_pages(warehouse, STATISTICS, options.pages(warehouse, STATISTICS.pages))
+    known = landed.join(warehouse.read(MANGA.raw), "manga_id", "left_semi")
     written = warehouse.table(STATISTICS.raw).upsert(known.withColumn("pulled_at", F.lit(run_time)))
     log.info("load_statistics: exported %d records", written.count)
     staging.stage_incrementally(warehouse, STATISTICS, run_time)
     return written
 
 
-def sync_follows(warehouse: Warehouse, run_time: datetime, mode: str = "incremental") -> Written:
+def sync_follows(warehouse: Warehouse, run_time: datetime, options: LoadOptions = LoadOptions()) -> Written:
     """Write the captured follows and ratings. A manga that is already followed keeps its date.
 
     An upsert never removes a follow; a backfill drops those that are no longer listed.
     """
-    replaces_table(mode)
     table = warehouse.table(schemas.FOLLOWS)
-    incoming = materialize(follows.incoming(warehouse.read(schemas.FOLLOW_PAGES)))
+    incoming = materialize(follows.incoming(options.pages(warehouse, schemas.FOLLOW_PAGES)))
     warehouse.table(schemas.REJECTED_FOLLOWS).upsert(incoming.where("problem IS NOT NULL"))
     dated = carry_over(
         incoming.where("problem IS NULL"),
@@ -159,6 +168,6 @@ def sync_follows(warehouse: Warehouse, run_time: datetime, mode: str = "incremen
         schemas.FOLLOWS.key,
         defaults={"followed_at": F.lit(run_time)},
     )
-    written = table.write(dated, mode)
+    written = table.write(dated, options.mode)
     log.info("sync_follows: exported %d follows", written.count)
     return written

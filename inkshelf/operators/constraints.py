@@ -1,38 +1,36 @@
 """What rows must satisfy before they become part of a table."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from inkshelf.errors import ConstraintViolation, SchemaMismatch
 
 
-def conform(
-    rows: DataFrame, fields: Iterable[StructField], optional: Collection[str] = (), *keep: str
-) -> DataFrame:
-    """Select the declared ``fields`` with their comments, and the columns to ``keep``.
+def conform(rows: DataFrame, fields: Collection[StructField], optional: Collection[str] = ()) -> DataFrame:
+    """Select the declared ``fields``, with their comments.
 
     Types are never coerced, and only ``optional`` columns may be absent; they become null.
     """
     given = dict(rows.dtypes)
-    columns, faults = [], []
-    for field in fields:
-        wanted, found = field.dataType.simpleString(), given.get(field.name)
-        if found is None and field.name in optional:
-            value = F.lit(None).cast(wanted)
-        elif found == wanted:
-            value = F.col(field.name) if field.metadata else None
-        else:
-            faults.append(f"{field.name} must be {wanted} but is {found or 'missing'}")
-            continue
-        columns.append(
-            field.name if value is None else value.alias(field.name, metadata=field.metadata)
-        )
+    wanted = {field.name: field.dataType.simpleString() for field in fields}
+    absent = set(optional) - given.keys()
+    faults = [
+        f"{name} must be {kind} but is {given.get(name, 'missing')}"
+        for name, kind in wanted.items()
+        if name not in absent and given.get(name) != kind
+    ]
     if faults:
         raise SchemaMismatch("; ".join(faults))
-    return rows.select(*columns, *keep)
+
+    def declared(field: StructField) -> Column | str:
+        if field.name in absent:
+            return F.lit(None).cast(wanted[field.name]).alias(field.name, metadata=field.metadata)
+        return F.col(field.name).alias(field.name, metadata=field.metadata) if field.metadata else field.name
+
+    return rows.select(*map(declared, fields))
 
 
 def enforce(rows: DataFrame, key: Sequence[str], required: Sequence[str], subject: str) -> int:

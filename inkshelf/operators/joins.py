@@ -16,13 +16,13 @@ _PROBES_PER_TASK = 100
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join distinct ``rows`` to ``lookup``, which has one row per key, as an inner or a left join.
 
-    A lookup of checked, small size is broadcast. A larger one is shuffled, and every key that
-    would overfill a task is salted: its rows are dealt out, by their hash, over as many tasks as
-    they need, and its lookup row is repeated for each.
+    The lookup is sized by its files, after storing it if it is derived, and broadcast if it is
+    small. A larger one is shuffled, and every key that would overfill a task is salted: its rows
+    are dealt out, by their hash, over as many tasks as they need, each with the key's lookup row.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is joined inner or left, not {how}")
-    key = list(key)
+    key, lookup = list(key), rescannable(lookup)
     if estimated_bytes(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), key, how)
 

@@ -21,7 +21,7 @@ SLICE = "_slice"
 MIN_SLICE_ROWS = 5_000
 MAX_SLICE_ROWS = 2_000_000
 MAX_SLICES = 1 << 15
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 16
 PROBES_PER_SLICE = 16
 
 Order = Sequence[Column | str]

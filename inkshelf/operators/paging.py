@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from inkshelf.operators.joins import join_lookup
 from inkshelf.operators.ordering import Order, number_rows, top_rows
-from inkshelf.sources.scratch import materialize, rescannable
+from inkshelf.sources.scratch import rescannable
 
 # Page sizes of the read service.
 DEFAULT_LIMIT = 20
@@ -97,7 +97,7 @@ def serve_pages(requests: DataFrame, entries: DataFrame, order: Order, item: str
     in_demand = _paged(entries, ["list"], order, MAX_LIMIT).join(
         wanted.select(*block_key).distinct(), block_key, "left_semi"
     )
-    fetched = join_lookup(wanted, materialize(_gathered(in_demand, ["list"], item)), block_key, "left")
+    fetched = join_lookup(wanted, _gathered(in_demand, ["list"], item), block_key, "left")
     on_page = F.when(F.col("page_offset") >= first, F.col("items"))
     joined = fetched.groupBy(*requests.columns).agg(
         F.max("total").alias("total"),

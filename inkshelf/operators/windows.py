@@ -112,7 +112,6 @@ class Halving:
     def assign(self, rows: DataFrame, time: str, cap: int) -> DataFrame:
         """The rows inside the grid, with the bounds of their window in the plan for ``cap``."""
         rows = materialize(rows)
-        plan = materialize(self.plan(rows, time, [cap]))
         candidates = ", ".join(
             f"struct({depth} AS depth, timestamp_micros(_start{depth}) AS window_start)"
             for depth in range(self._depth + 1)
@@ -120,7 +119,7 @@ class Halving:
         enclosing = self._descend(self._timed(rows, time)).select(
             *rows.columns, F.inline(F.expr(f"array({candidates})"))
         )
-        final = plan.select("depth", "window_start", "window_end")
+        final = self.plan(rows, time, [cap]).select("depth", "window_start", "window_end")
         return join_lookup(enclosing, final, ["depth", "window_start"], "inner").drop("depth")
 
     @property

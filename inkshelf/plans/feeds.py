@@ -12,6 +12,7 @@ from inkshelf.functions.times import instant
 from inkshelf.operators.joins import join_lookup
 from inkshelf.operators.ordering import number_rows
 from inkshelf.plans.reads import oldest_first
+from inkshelf.sources.scratch import rescannable
 
 # The tags that the manga feed watches unless told otherwise.
 WATCHED_TAGS = ("Horror", "Girls' Love", "Boys' Love")
@@ -60,14 +61,14 @@ def mark_new_chapters(
     return marked.withColumn(flag, F.isnotnull(flag))
 
 
-def chapter_lines(new: DataFrame) -> DataFrame:
-    """New chapters with their ``line_number`` in, and the ``chapter_count`` of, their message."""
-    numbered = number_rows(new, ["manga_id"], oldest_first())
-    return numbered.selectExpr(*new.columns, "position + 1 AS line_number", "total AS chapter_count")
-
-
-def with_covers(rows: DataFrame, manga: DataFrame) -> DataFrame:
-    return join_lookup(rows, manga.select("manga_id", "cover_url"), ["manga_id"], "left")
+def chapter_lines(new: DataFrame, manga: DataFrame) -> DataFrame:
+    """New chapters with their ``line_number``, their message's ``chapter_count``, and a cover."""
+    new = rescannable(new)
+    numbered = number_rows(new, ["manga_id"], oldest_first()).selectExpr(
+        *new.columns, "position + 1 AS line_number", "total AS chapter_count"
+    )
+    announced = manga.join(new.select("manga_id").distinct(), "manga_id", "left_semi")
+    return join_lookup(numbered, announced.select("manga_id", "cover_url"), ["manga_id"], "left")
 
 
 def chapter_heading(is_single: Column) -> Column:
@@ -90,18 +91,19 @@ def chapter_messages(
         F.lit(")"),
     )
     is_single = F.col("chapter_count") == 1
-    parts = (
-        chapter_lines(new)
+    url = F.when(is_single, chapter_url("chapter_id")).otherwise(manga_url("manga_id"))
+    return (
+        chapter_lines(new, manga)
         .groupBy(
             "manga_id",
             (whole_quotient(F.col("line_number") - 1, lines_per_part) + 1).alias("part"),
             "chapter_count",
             chapter_heading(is_single).alias("message_title"),
-            F.when(is_single, chapter_url("chapter_id")).otherwise(manga_url("manga_id")).alias("url"),
+            url.alias("url"),
+            F.col("cover_url").alias("thumbnail_url"),
         )
         .agg(join_in_order("\n", "line_number", line).alias("description"))
     )
-    return with_covers(parts, manga).withColumnRenamed("cover_url", "thumbnail_url")
 
 
 def whole_messages(parts: DataFrame) -> DataFrame:

@@ -8,11 +8,9 @@ history is split at ``cutoff``: what came before is learned from, what came afte
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,9 +111,10 @@ def score_candidates(core: DataFrame, cutoff: datetime) -> DataFrame:
     total, known = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     score = F.lit(0.0)
     if 0 < known < total:
-        logistic = LogisticRegression(regParam=_PRIOR_ROWS / total, standardization=False, tol=1e-9)
+        # Newton steps need a handful of passes over the rows, where a gradient method needs dozens.
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=_PRIOR_ROWS / known)
         rows = logistic.fit(rows).transform(rows)
-        score = vector_to_array(F.col("probability"))[1]
+        score = F.col("prediction")
     return rows.where("label = 0").select(
         "manga_id", score.alias("score"), F.col("is_followed").alias("followed_later")
     )

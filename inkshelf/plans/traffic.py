@@ -10,6 +10,7 @@ from inkshelf.functions.numbers import finite, percent, sum_or_zero
 from inkshelf.functions.times import utc_date, utc_hour
 from inkshelf.operators.ordering import top_rows
 from inkshelf.operators.percentiles import aggregate_with_percentiles
+from inkshelf.operators.shaping import evaluate_once
 from inkshelf.operators.windows import WindowGrid
 
 FIRST_ERROR_STATUS = 400
@@ -96,12 +97,8 @@ def hourly_by_path(requests: DataFrame) -> DataFrame:
 
 def route_health(requests: DataFrame) -> DataFrame:
     """Daily volume, errors and latency per route, with the manga ids in paths folded away."""
-    routed = requests.select(
-        "id",
-        "status_code",
-        utc_date("ts").alias("request_date"),
-        urls.route_of(F.col("path")).alias("route"),
-        _duration(),
+    routed = evaluate_once(requests, "route", urls.route_of(F.col("path"))).select(
+        "id", "status_code", utc_date("ts").alias("request_date"), "route", _duration()
     )
     return aggregate_with_percentiles(
         routed,

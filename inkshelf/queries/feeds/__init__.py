@@ -66,7 +66,7 @@ def replay_chapter_feed(
     catalogue, checkpoints = Catalogue(warehouse), warehouse.checkpoints
     original = checkpoints.rewind(CHAPTER_FEED, timedelta(hours=hours))
     new = feeds.new_chapters(catalogue.chapters, catalogue.follows, checkpoints.position(CHAPTER_FEED))
-    return feeds.with_covers(feeds.chapter_lines(new), catalogue.manga).select(
+    return feeds.chapter_lines(new, catalogue.manga).select(
         "chapter_id",
         "manga_id",
         "line_number",

@@ -77,7 +77,8 @@ def sync_follows_job(
     """The follows after a sync, each as inserted, updated or kept."""
     warehouse = Warehouse(spark, data_dir).branch(out_dir)
     before = warehouse.read(FOLLOWS)
-    after = describe_upsert(before, sync_follows(warehouse, run_time, mode).rows, FOLLOWS.key)
+    written = sync_follows(warehouse, run_time, LoadOptions(mode))
+    after = describe_upsert(before, written.rows, FOLLOWS.key)
     return after.where("action != 'kept'") if mode == "backfill" else after
 
 

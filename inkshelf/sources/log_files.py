@@ -31,6 +31,6 @@ def read_log_files(spark: SparkSession, paths: list[str], after_id: int = 0) ->
     sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("read_as").alias("last"))
     last_id = F.sum("lines").over(Window.orderBy(*split)) + after_id
     shifts = sizes.select(*split, (last_id - F.col("last")).alias("shift"))
-    return join_lookup(lines, materialize(shifts), split, "inner").selectExpr(
+    return join_lookup(lines, shifts, split, "inner").selectExpr(
         "read_as + shift AS line_id", "log_file", "line"
     )

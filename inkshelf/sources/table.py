@@ -8,11 +8,12 @@ whatever the size of the table, and a read lets later folders win. Nothing is ev
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField
 
 from inkshelf.errors import EmptyBackfill, SchemaMismatch
 from inkshelf.operators.constraints import conform, enforce
@@ -28,6 +29,8 @@ WRITE_MODES = ("incremental", "manual_run", "backfill")
 
 Notes = Mapping[str, object]
 
+_REJECTED = StructField("rejected", BooleanType())
+
 
 def replaces_table(mode: str) -> bool:
     if mode not in WRITE_MODES:
@@ -46,7 +49,7 @@ class Version:
     folders: list[str]
     columns: dict[str, str]
     description: str
-    notes: dict[str, object] = field(default_factory=dict)
+    notes: dict[str, object]
 
 
 @dataclass(frozen=True)
@@ -85,19 +88,12 @@ class StoredTable:
     def version(self) -> Version:
         newest = self._newest_version_file()
         if newest is None:
-            return Version(0, list(self._inherited or []), self._columns, self.spec.description)
+            return Version(0, list(self._inherited or []), self._columns, self.spec.description, notes={})
         return Version(**json.loads(self._files.read_text(newest)))
 
     def folders(self) -> list[str]:
         """The folders that make up the table now, oldest first."""
-        version = self.version()
-        changed = {name for name, _ in version.columns.items() ^ self._columns.items()}
-        if changed:
-            raise SchemaMismatch(
-                f"the stored table {self.spec.name} differs from its declaration in "
-                f"{', '.join(sorted(changed))}; rebuild it"
-            )
-        return version.folders
+        return self._require_declared_columns().folders
 
     def read(self, lineage: bool = False) -> DataFrame:
         """The table as it is now; later writes do not change the result."""
@@ -146,30 +142,39 @@ class StoredTable:
         ``rows`` has the columns of both tables.
         """
         if not replace:
-            self.folders()
-        own, other = self.spec.stored_schema, quarantine.spec.stored_schema
-        fields = {f.name: f for f in (*other, *own)}
-        flagged = rows.withColumn("rejected", rejected)
-        flagged = conform(flagged, fields.values(), self._lineage, "rejected")
-        flag = F.col("rejected")
-        blanked = {name: F.when(flag, F.col(name)) for name in other.names if name not in own.names}
+            self._require_declared_columns()
+        own = self.spec.stored_schema
+        extra = [field for field in quarantine.spec.stored_schema if field.name not in own.names]
+        flagged = conform(rows.withColumn(_REJECTED.name, rejected), [*own, *extra, _REJECTED], self._lineage)
+        for_rejects = {field.name: F.when(F.col(_REJECTED.name), F.col(field.name)) for field in extra}
         folder = self._new_folder()
-        flagged.withColumns(blanked).write.partitionBy("rejected").parquet(folder)
-        quarantine._publish(f"{folder}/rejected=true")
-        return self._publish(f"{folder}/rejected=false", replace=replace)
+        flagged.withColumns(for_rejects).write.partitionBy(_REJECTED.name).parquet(folder)
+        quarantine._publish(f"{folder}/{_REJECTED.name}=true")
+        return self._publish(f"{folder}/{_REJECTED.name}=false", replace=replace)
 
     def compact(self, start: int = 0) -> None:
         """Fold the folders from number ``start`` on into one, which makes reads cheaper.
 
         If another writer gets in between, its write stands and the folding is dropped.
         """
-        version = self.version()
-        if len(self.folders()) - start > 1:
-            folded = self._stash(self._resolve(version.folders[start:]))
-            self._commit(version, [*version.folders[:start], folded])
+        version = self._require_declared_columns()
+        kept, to_fold = version.folders[:start], version.folders[start:]
+        if len(to_fold) > 1:
+            self._commit(version, [*kept, self._stash(self._resolve(to_fold))])
 
     def _newest_version_file(self) -> str | None:
-        return self._files.last_match(f"{self._location}/versions/[0-9]*/version.json")
+        folder = self._files.last_match(f"{self._location}/versions/[0-9]*")
+        return folder and f"{folder}/version.json"
+
+    def _require_declared_columns(self) -> Version:
+        version = self.version()
+        changed = {name for name, _ in version.columns.items() ^ self._columns.items()}
+        if changed:
+            raise SchemaMismatch(
+                f"the stored table {self.spec.name} differs from its declaration in "
+                f"{', '.join(sorted(changed))}; rebuild it"
+            )
+        return version
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -201,7 +206,7 @@ class StoredTable:
         return folder
 
     def _add(self, rows: DataFrame, notes: Notes | None) -> Written:
-        self.folders()
+        self._require_declared_columns()
         return self._publish(self._stash(rows), notes=notes)
 
     def _publish(

@@ -4,11 +4,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkshelf.errors import InkshelfError, TableNotFound
+from inkshelf.errors import InkshelfError, SchemaMismatch, TableNotFound
+from inkshelf.operators.constraints import conform
 from inkshelf.session import accept_repeated_json_keys
 from inkshelf.sources.checkpoints import Checkpoints
 from inkshelf.sources.files import Files
-from inkshelf.sources.schemas import CHECKPOINTS, TableSpec
+from inkshelf.sources.schemas import CHECKPOINTS, TABLES, TableSpec
 from inkshelf.sources.scratch import scratch_path
 from inkshelf.sources.table import StoredTable
 
@@ -34,6 +35,8 @@ class Warehouse:
 
     def branch(self, root: str | None = None) -> "Warehouse":
         """A warehouse that starts with this one's tables and keeps its writes to itself."""
+        if not self._files.exists(self.root):
+            raise TableNotFound(f"no tables at {self.root}")
         branch = Warehouse.at(self.spark, root)
         ancestor = self
         while ancestor is not None:
@@ -69,6 +72,15 @@ class Warehouse:
             raise TableNotFound(f"no table {spec.name} in {self.root}")
         return self._origin.export_of(spec)
 
+    def check_exports(self) -> None:
+        """Fail on an export that lacks a declared column, which reading would fill with nulls."""
+        for spec in TABLES.values():
+            if self._files.exists(self._export_path(spec)):
+                try:
+                    conform(self.spark.read.parquet(self._export_path(spec)), spec.schema)
+                except SchemaMismatch as mismatch:
+                    raise SchemaMismatch(f"{spec.name}: {mismatch}") from None
+
     @property
     def checkpoints(self) -> Checkpoints:
         return Checkpoints(self.spark, self.table(CHECKPOINTS))

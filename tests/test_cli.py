@@ -43,6 +43,15 @@ def test_a_warehouse_grows_from_nothing_but_captures(spark, tmp_path):
     assert rows_of(warehouse.read(schemas.CORE_MANGA)) == core
 
 
+def test_init_refuses_a_missing_folder_and_an_incomplete_export(spark, tmp_path, capsys):
+    arguments = ["init", str(tmp_path / "warehouse"), "--from", str(tmp_path / "exports")]
+    assert main(arguments) == 1
+    write_table(tmp_path / "exports" / "chapter_responses.parquet", schemas.RAW_MANGA, [])
+    assert main(arguments) == 1
+    assert "chapter_responses: chapter_id must be string" in capsys.readouterr().err
+    assert not (tmp_path / "warehouse").exists()
+
+
 def test_a_failed_error_check_fails_the_run_and_is_stored(warehouse_with, capsys):
     warehouse = warehouse_with(chapter_responses=[stored_chapter(chapter("c", translatedLanguage=None))])
     assert main(["run", warehouse.root, "check"]) == 1

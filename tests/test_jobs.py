@@ -107,6 +107,13 @@ def test_a_given_start_overrides_the_checkpoint_and_is_read_as_utc(june):
     assert "too old" in column_of(written.rows, "chapter_id")
 
 
+def test_older_captures_can_be_left_unread(warehouse_with):
+    pages = [page(n, manga(f"m{n}"), fetched_at=day(6, n)) for n in (1, 2, 3)]
+    warehouse = warehouse_with(manga_pages=pages)
+    loading.load_windows(warehouse, MANGA, NOW, LoadOptions(fetched_since=day(6, 2)))
+    assert column_of(warehouse.read(MANGA.raw), "manga_id") == ["m2", "m3"]
+
+
 @pytest.mark.parametrize("start", [day(6, 1), NOW])
 def test_an_empty_backfill_is_refused(warehouse_with, start):
     old = manga("old", createdAt="2020-01-01T00:00:00Z")
@@ -138,7 +145,7 @@ def test_a_follows_sync_never_resets_the_follow_date(warehouse_with, mode, unlis
         ],
     )
     for run_time in (NOW, day(8, 1)):
-        loading.sync_follows(warehouse, run_time, mode)
+        loading.sync_follows(warehouse, run_time, LoadOptions(mode))
     expected = [("known", day(1, 1), None), ("new", NOW, 9), ("unlisted", day(1, 1), None)]
     stored = rows_of(warehouse.read(schemas.FOLLOWS), "manga_id", "followed_at", "rating")
     assert stored == expected[: 2 + unlisted]
