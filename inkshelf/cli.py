@@ -78,6 +78,11 @@ def _notify(spark: SparkSession, args: argparse.Namespace) -> None:
         _emit(feeds.announce_manga(warehouse, args.run_time, args.tags).rows, args)
 
 
+def _render(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn both feeds' new messages into the JSON bodies that a chat webhook takes."""
+    _emit(feeds.render_documents(Warehouse(spark, args.warehouse)), args)
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append a delivery of request events to the audit table."""
     events = spark.read.schema(REQUESTS.schema).parquet(args.delivery)
@@ -191,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     notify = command(_notify, timed, tagged, shown)
     notify.add_argument("feed", choices=("chapters", "manga"))
     notify.add_argument("--rewind-hours", type=float)
+    command(_render, shown)
     command(_audit).add_argument("delivery", help="Parquet file or folder")
     command(_logs).add_argument("files", help="text file, folder or pattern")
     stream = command(_stream)

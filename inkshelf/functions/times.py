@@ -20,3 +20,12 @@ def utc_hour(time: Column | str) -> Column:
 
 def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / _DAY_SECONDS).cast("int"))
+
+
+def utc_month(time: Column | str) -> Column:
+    """The first day of the month."""
+    return F.trunc(utc_date(time), "month")
+
+
+def hours_between(start: Column | str, end: Column | str) -> Column:
+    return (F.unix_micros(end) - F.unix_micros(start)) / (_HOUR_SECONDS * 1_000_000)

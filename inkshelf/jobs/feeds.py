@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from inkshelf.catalogue import Catalogue
 from inkshelf.clock import parse_instant
+from inkshelf.functions.times import instant
 from inkshelf.plans import feeds
 from inkshelf.sources import schemas
 from inkshelf.sources.checkpoints import Checkpoint
 from inkshelf.sources.schemas import TableSpec
+from inkshelf.sources.table import StoredTable
 from inkshelf.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,8 +24,6 @@ CHAPTER_FEED = "notify_new_chapters"
 MANGA_FEED = "notify_new_manga"
 CHAPTER_ROW_FEED = "list_new_chapters"
 
-_DOCUMENT_OUTBOXES = {"chapters": schemas.CHAPTER_DOCUMENTS, "manga": schemas.MANGA_DOCUMENTS}
-
 
 @dataclass(frozen=True)
 class Delivery:
@@ -106,7 +106,24 @@ def list_new_chapters(warehouse: Warehouse, run_time: datetime) -> Delivery:
     return run_feed(warehouse, CHAPTER_ROW_FEED, schemas.ANNOUNCED_CHAPTERS, run_time, rows)
 
 
-def render_documents(warehouse: Warehouse, feed: str, messages: DataFrame) -> DataFrame:
-    """Put the webhook bodies of the ``chapters`` or the ``manga`` feed into its own outbox."""
-    outbox = warehouse.table(_DOCUMENT_OUTBOXES[feed])
-    return outbox.append(feeds.webhook_documents(messages, feed)).rows
+def render_documents(warehouse: Warehouse) -> DataFrame:
+    """Render the messages delivered since the last rendering, into one document outbox per feed."""
+
+    def render(label: str, name: str, source: TableSpec, target: TableSpec) -> DataFrame:
+        outbox, documents = warehouse.table(source), warehouse.table(target)
+        delivered, rendered = _delivered_until(outbox, name), _delivered_until(documents, name)
+        messages = outbox.read().where(F.col("run_at") <= instant(delivered))
+        if rendered:
+            messages = messages.where(F.col("run_at") > rendered)
+        if source is schemas.CHAPTER_MESSAGES:
+            messages = feeds.whole_messages(messages)
+        notes = {name: {"until": delivered.isoformat()}} if delivered else None
+        return documents.append(feeds.webhook_documents(messages, label), notes).rows
+
+    chapters = render("chapters", CHAPTER_FEED, schemas.CHAPTER_MESSAGES, schemas.CHAPTER_DOCUMENTS)
+    return chapters.unionByName(render("manga", MANGA_FEED, schemas.MANGA_MESSAGES, schemas.MANGA_DOCUMENTS))
+
+
+def _delivered_until(outbox: StoredTable, name: str) -> datetime | None:
+    note = outbox.version().notes.get(name)
+    return parse_instant(note["until"]) if note else None

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkshelf.clock import from_micros
+from inkshelf.operators.constraints import enforce
+from inkshelf.operators.merging import with_keys
 from inkshelf.plans import staging
 from inkshelf.plans.resources import CHAPTERS, Resource
 from inkshelf.sources.schemas import REJECTED_DOCUMENTS
@@ -51,12 +53,16 @@ def stage_incrementally(
 
     The bound reaches the scan as a literal, so files with only older rows are skipped. A row that
     arrives with a pull time at or before it is never picked up; ``repair_chapters`` is for those.
+    Afterwards the keys that the merge touched are checked to be unique in the table.
     """
-    raw = warehouse.read(resource.raw)
-    (newest,) = warehouse.table(resource.staged).read().select(F.unix_micros(F.max(bound))).first()
+    raw, staged = warehouse.read(resource.raw), warehouse.table(resource.staged)
+    (newest,) = staged.read().select(F.unix_micros(F.max(bound))).first()
     if newest is not None:
         raw = raw.where(F.col("pulled_at") > from_micros(newest))
-    return merge_documents(warehouse, resource, raw, run_time)
+    written = merge_documents(warehouse, resource, raw, run_time)
+    key = resource.staged.key
+    enforce(with_keys(staged.read(), written.rows, key), key, required=(), subject=resource.staged.name)
+    return written
 
 
 def repair_chapters(warehouse: Warehouse, suspects: DataFrame, run_time: datetime) -> Written:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkshelf.operators.shaping import estimated_bytes
+from inkshelf.operators.shaping import estimated_bytes, input_bytes
 from inkshelf.session import parallelism
 from inkshelf.sources.scratch import materialize, rescannable
 
@@ -59,7 +59,7 @@ def join_batch(batch: DataFrame, table: DataFrame, key: Sequence[str], how: str)
     A batch of checked, small size therefore first picks its keys' rows out of the table's scan.
     """
     key = list(key)
-    if estimated_bytes(table) > BROADCAST_BYTES:
+    if input_bytes(table) > BROADCAST_BYTES:
         batch = rescannable(batch)
         keys = batch.select(*key)
         if estimated_bytes(keys) <= BROADCAST_BYTES:

@@ -1,7 +1,7 @@
 """Planning what to fetch: time windows that fit the source's limits, and batches of ids."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,3 +95,8 @@ def id_batches(manga: DataFrame, size: int = IDS_PER_REQUEST) -> DataFrame:
         F.size("items").alias("id_count"),
         F.col("items").alias("manga_ids"),
     )
+
+
+def without_fresh_figures(manga: DataFrame, statistics: DataFrame, since: datetime) -> DataFrame:
+    """The manga that have no staged statistics pulled at or after ``since``."""
+    return manga.join(statistics.where(F.col("pulled_at") >= since), "manga_id", "left_anti")

@@ -107,12 +107,11 @@ def chapter_messages(
 
 
 def whole_messages(parts: DataFrame) -> DataFrame:
-    """The chapter messages of one run with their parts put back together."""
-    shared = ["manga_id", "chapter_count", "message_title", "url"]
-    joined = parts.groupBy(*shared, "thumbnail_url").agg(
-        join_in_order("\n", "part", "description").alias("description")
-    )
-    return joined.select(*shared, "description", "thumbnail_url")
+    """Chapter messages with their parts put back together; all other columns tell messages apart."""
+    columns = parts.drop("part").columns
+    shared = [name for name in columns if name != "description"]
+    joined = parts.groupBy(*shared).agg(join_in_order("\n", "part", "description").alias("description"))
+    return joined.select(*columns)
 
 
 def _watched(tags: Sequence[str]) -> Column:

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkshelf.functions.documents import parse_exactly
+from inkshelf.functions.times import hours_between, utc_month
 from inkshelf.operators.checks import WARN, accepted_values, in_range, not_null, unique
 from inkshelf.operators.merging import union_all
+from inkshelf.operators.percentiles import aggregate_with_percentiles
 from inkshelf.operators.shaping import spread
 from inkshelf.plans.follows import HIGHEST_RATING, LOWEST_RATING
+from inkshelf.plans.resources import Resource
 from inkshelf.plans.staging import SOURCE
 
 # The publication statuses and content ratings that the catalogue knows.
@@ -111,3 +114,42 @@ def key_profile(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
         F.min("pulled_at").alias("first_pulled_at"),
         F.max("pulled_at").alias("last_pulled_at"),
     )
+
+
+def reconcile(raw: DataFrame, staged: DataFrame, resource: Resource) -> DataFrame:
+    """How many keys are in each ``state`` between a raw table and its staging table.
+
+    A key is ``behind`` or ``unstaged`` if its last document was rejected or has yet to be merged,
+    and ``ahead`` or ``staged_only`` after a stream that bypasses raw or a backfill that drops rows.
+    """
+    in_raw = raw.select(resource.key, F.struct("pulled_at").alias("in_raw"))
+    in_staging = staged.select(resource.key, F.struct("pulled_at").alias("in_staging"))
+    state = (
+        F.when(F.isnull("in_staging"), "unstaged")
+        .when(F.isnull("in_raw"), "staged_only")
+        .when(F.col("in_staging") < F.col("in_raw"), "behind")
+        .when(F.col("in_staging") > F.col("in_raw"), "ahead")
+        .otherwise("current")
+    )
+    paired = in_raw.join(in_staging, resource.key, "full")
+    return paired.groupBy(F.lit(resource.raw.name).alias("table_name"), state.alias("state")).agg(
+        F.count("*").alias("keys")
+    )
+
+
+def pull_lag(chapters: DataFrame) -> DataFrame:
+    """The median, 95th percentile and longest time from creation to pull, per month of creation."""
+    lags = chapters.dropna(subset="created_at_source").select(
+        "chapter_id",
+        utc_month("created_at_source").alias("month_start"),
+        hours_between("created_at_source", "pulled_at").alias("hours"),
+    )
+    return aggregate_with_percentiles(
+        lags,
+        ["month_start"],
+        "hours",
+        "chapter_id",
+        {"median_hours": 0.5, "p95_hours": 0.95},
+        F.max("hours").alias("max_hours"),
+        F.count("*").alias("chapters"),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from inkshelf.functions.documents import as_int, parse_document
 from inkshelf.functions.numbers import sum_or_zero
-from inkshelf.functions.times import utc_date
+from inkshelf.functions.times import utc_date, utc_month
 from inkshelf.operators.components import FINISH_EDGES, connected_components
 from inkshelf.operators.joins import join_batch, join_lookup
 from inkshelf.operators.ordering import top_rows, top_rows_per_group
@@ -57,6 +57,14 @@ def best_per_tag(core: DataFrame, limit: int) -> DataFrame:
     return top_rows_per_group(rated, ["tag"], best_first, limit).select("tag", "list_pos", *shown)
 
 
+def titles_by_language(manga: DataFrame) -> DataFrame:
+    """Each manga's distinct, non-empty alternative titles as rows."""
+    elements = F.try_variant_get(F.try_parse_json("alt_titles"), "$", "array<map<string,string>>")
+    listed = manga.select("manga_id", F.explode(elements).alias("element"))
+    titles = listed.select("manga_id", F.explode("element").alias("language", "title"))
+    return titles.where("title != ''").distinct()
+
+
 def creators(manga: DataFrame, chapters: DataFrame, statistics: DataFrame) -> DataFrame:
     """Works, chapters, followers and active years per author or artist."""
     chapter_counts = chapters.groupBy("manga_id").agg(F.count("*").alias("chapters"))
@@ -102,7 +110,7 @@ def circles(manga: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
 
 def group_months(chapters: DataFrame) -> DataFrame:
     """What each translating group published per month."""
-    month = F.trunc(utc_date("published_at"), "month").alias("month_start")
+    month = utc_month("published_at").alias("month_start")
     return (
         chapters.dropna(subset="published_at")
         .groupBy("scanlation_group", month)

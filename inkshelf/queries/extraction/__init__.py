@@ -1,11 +1,12 @@
 """Plans for fetching from the catalogue: windows, pages, batches and backlogs."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkshelf.catalogue import Catalogue
 from inkshelf.clock import AS_OF
 from inkshelf.jobs.reporting import plan_windows
 from inkshelf.operators.merging import union_all
@@ -21,6 +22,15 @@ def statistics_request_batches(
     return extraction.id_batches(Warehouse(spark, data_dir).read(MANGA.raw), size)
 
 
+def stale_statistics_batches(
+    spark: SparkSession, data_dir: str, max_age_days: int = 30, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Batches for a partial refresh: only the manga whose figures are missing, invalid or too old."""
+    catalogue, since = Catalogue.open(spark, data_dir), as_of - timedelta(days=max_age_days)
+    stale = extraction.without_fresh_figures(catalogue.read(MANGA.raw), catalogue.statistics, since)
+    return extraction.id_batches(stale)
+
+
 def manga_window_counts(spark: SparkSession, data_dir: str, end: datetime = AS_OF) -> DataFrame:
     """The manga created in each load window of the catalogue's history, empty windows included."""
     return extraction.window_counts(Warehouse(spark, data_dir).read(MANGA.raw), MANGA.grid(None, end))

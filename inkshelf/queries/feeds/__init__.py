@@ -16,11 +16,11 @@ from inkshelf.jobs.feeds import (
     list_new_chapters,
     render_documents,
 )
-from inkshelf.operators.merging import union_all
 from inkshelf.plans import feeds
 from inkshelf.sources.schemas import ANNOUNCED_CHAPTERS
 from inkshelf.sources.warehouse import Warehouse
 
+_RUN_COLUMNS = ("run_at", "previous_run_at")
 _SPRING_RUNS = (datetime(2025, 4, 1, tzinfo=UTC), datetime(2025, 5, 10, tzinfo=UTC), AS_OF)
 
 
@@ -29,7 +29,7 @@ def notify_new_chapters(
 ) -> DataFrame:
     """One message per followed manga, listing its chapters ingested since the feed's checkpoint."""
     warehouse = Warehouse(spark, data_dir).branch(out_dir)
-    return feeds.whole_messages(announce_chapters(warehouse, run_time).rows)
+    return feeds.whole_messages(announce_chapters(warehouse, run_time).rows.drop(*_RUN_COLUMNS))
 
 
 def notify_new_manga(
@@ -42,7 +42,7 @@ def notify_new_manga(
     """One message per manga with a watched tag ingested since the feed's checkpoint, oldest first."""
     warehouse = Warehouse(spark, data_dir).branch(out_dir)
     messages = announce_manga(warehouse, run_time, watched_tags).rows
-    sent = messages.drop("run_at", "previous_run_at").withColumnRenamed("ingested_at", "pulled_at")
+    sent = messages.drop(*_RUN_COLUMNS).withColumnRenamed("ingested_at", "pulled_at")
     return sent.orderBy("pulled_at")
 
 
@@ -51,11 +51,9 @@ def render_message_documents(
 ) -> DataFrame:
     """The messages of both feeds as the plain and the rich JSON bodies that a webhook takes."""
     warehouse = Warehouse(spark, data_dir).branch(out_dir)
-    messages = {
-        "chapters": feeds.whole_messages(announce_chapters(warehouse, run_time).rows),
-        "manga": announce_manga(warehouse, run_time).rows,
-    }
-    return union_all(render_documents(warehouse, feed, rows) for feed, rows in messages.items())
+    announce_chapters(warehouse, run_time)
+    announce_manga(warehouse, run_time)
+    return render_documents(warehouse)
 
 
 def replay_chapter_feed(

@@ -6,7 +6,9 @@ from inkshelf.catalogue import Catalogue
 from inkshelf.clock import AS_OF
 from inkshelf.jobs import reporting
 from inkshelf.operators import checks
+from inkshelf.operators.merging import union_all
 from inkshelf.plans import quality
+from inkshelf.plans.resources import RESOURCES
 from inkshelf.sources.schemas import RAW_CHAPTERS, RAW_MANGA
 from inkshelf.sources.warehouse import Warehouse
 
@@ -39,3 +41,17 @@ def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attribute keys and JSON types in the raw documents, to spot drift ahead of staging."""
     warehouse = Warehouse(spark, data_dir)
     return quality.key_profile({raw.name: warehouse.read(raw) for raw in (RAW_MANGA, RAW_CHAPTERS)})
+
+
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw table, how many keys staging holds as they are, holds outdated, lacks, or has alone."""
+    catalogue = Catalogue.open(spark, data_dir)
+    return union_all(
+        quality.reconcile(catalogue.read(resource.raw), catalogue.read(resource.staged), resource)
+        for resource in RESOURCES
+    )
+
+
+def ingestion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours after their creation chapters were last pulled, per month of creation."""
+    return quality.pull_lag(Catalogue.open(spark, data_dir).chapters)

@@ -26,6 +26,11 @@ def top_rated_per_tag(spark: SparkSession, data_dir: str, limit: int = 10) -> Da
     return reports.best_per_tag(Catalogue.open(spark, data_dir).core, limit)
 
 
+def alternative_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per manga, language and alternative title, so that manga can be found under any."""
+    return reports.titles_by_language(Catalogue.open(spark, data_dir).manga)
+
+
 def creator_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Works, chapters, followers and active years per author or artist."""
     catalogue = Catalogue.open(spark, data_dir)

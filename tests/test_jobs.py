@@ -179,6 +179,16 @@ def test_a_feed_killed_after_its_delivery_does_not_repeat_it_but_a_rewind_does(h
         assert column_of(feeds.announce_manga(horror, day(6, 5)).rows, "manga_id") == ["m3"]
 
 
+def test_each_message_is_rendered_once_however_many_runs_have_passed(horror):
+    assert feeds.render_documents(horror).isEmpty()
+    for run_time in (day(6, 2), day(6, 4), day(6, 5)):
+        feeds.announce_manga(horror, run_time)
+    (plain,) = column_of(feeds.render_documents(horror), "plain_json")
+    assert json.loads(plain) == {"content": "**New manga: Title m3**\nHorror | 2025"}
+    assert feeds.render_documents(horror).isEmpty()
+    assert horror.read(schemas.MANGA_DOCUMENTS).count() == 1
+
+
 def test_an_unreadable_checkpoint_store_is_not_a_first_run(horror, tmp_path):
     (tmp_path / "exports" / "job_checkpoints.parquet").write_text("corrupted for the test")
     with pytest.raises(Py4JJavaError):

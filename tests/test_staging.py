@@ -6,6 +6,7 @@ from decimal import Decimal
 from inkshelf.jobs import staging
 from inkshelf.jobs.landing import land_pages
 from inkshelf.plans import follows
+from inkshelf.plans.quality import reconcile
 from inkshelf.plans.resources import CHAPTERS, MANGA, STATISTICS
 from inkshelf.plans.staging import stage
 from inkshelf.sources import schemas
@@ -71,7 +72,7 @@ def test_the_first_group_with_a_name_key_counts_even_if_it_holds_null(spark):
     assert rows_of(staged, "chapter_id", "scanlation_group") == [("a", "Ink"), ("b", None)]
 
 
-def test_invalid_documents_are_quarantined_untouched(warehouse_with):
+def test_invalid_documents_are_quarantined_untouched(spark, warehouse_with):
     bad_values = stored_chapter(chapter("values", pages="", publishAt="soon"))
     other_id = ("id", "m1", None, json.dumps(chapter("another", pages="x")))
     cut_off = ("json", "m1", None, '{"id": "json", ')
@@ -82,7 +83,8 @@ def test_invalid_documents_are_quarantined_untouched(warehouse_with):
         staging.rebuild(warehouse, CHAPTERS, day(7, 1))
     staged = warehouse.read(CHAPTERS.staged)
     assert column_of(staged, "chapter_id") == ["fine"]
-    assert all(field.metadata["comment"] for field in staged.schema)
+    in_files = spark.read.parquet(*staged.inputFiles()).schema
+    assert all(in_files[name].metadata["comment"] for name in staged.columns)
     quarantine = warehouse.read(schemas.REJECTED_DOCUMENTS)
     assert rows_of(quarantine, "row_key", "reason", "bad_fields", "payload") == [
         ("id", "bad_id", [], other_id[3]),
@@ -145,3 +147,12 @@ def test_incremental_staging_builds_an_empty_table_in_full_then_takes_only_newer
     assert staging.stage_incrementally(warehouse, STATISTICS, day(7, 1)).count == 0
     staged = rows_of(warehouse.read(STATISTICS.staged), "manga_id", "rating_average")
     assert staged == [("a", None), ("b", Decimal(1)), ("c", Decimal(1))]
+
+
+def test_reconciliation_names_every_way_in_which_the_layers_can_differ(spark):
+    columns = "manga_id string, pulled_at timestamp"
+    raw = [("same", day(1, 1)), ("undated", None), ("newer", day(2, 1)), ("older", None), ("raw", None)]
+    staged = [*raw[:2], ("newer", day(1, 1)), ("older", day(1, 1)), ("dropped", None)]
+    states = reconcile(frame(spark, columns, raw), frame(spark, columns, staged), MANGA)
+    expected = {"current": 2, "behind": 1, "ahead": 1, "unstaged": 1, "staged_only": 1}
+    assert dict(rows_of(states, "state", "keys")) == expected
