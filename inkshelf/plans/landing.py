@@ -23,25 +23,29 @@ _KEYED = "struct<statistics:map<string,variant>>"
 
 
 def _opened(pages: DataFrame, page: Column, member: str, records: Column) -> DataFrame:
-    """Each page with its ``records``, or with its ``failure`` if the parsed page lacks ``member``."""
-    return evaluate_once(spread(pages), "page", page).select(
-        "page_id",
-        F.col("fetched_at").alias("pulled_at"),
+    """Each page with its ``records``, or with its ``failure`` if the parsed page lacks ``member``.
+
+    The body stays behind here, or it would be copied once for each of its records.
+    """
+    failure = (
         F.when(F.isnull("body"), "no_body")
         .when(F.isnull("page"), "bad_json")
         .when(F.isnull(member), "no_data")
-        .alias("failure"),
+    )
+    return evaluate_once(spread(pages), "page", page).select(
+        "page_id",
+        F.col("fetched_at").alias("pulled_at"),
+        failure.alias("failure"),
         F.when(F.isnull(member), F.col("body")).alias("failed_body"),
-        records,
+        records.alias("records"),
     )
 
 
 def _listed_records(pages: DataFrame, with_text: bool) -> DataFrame:
-    body, data = F.col("body"), F.col("page.data")
-    listed = with_own_text(data, body if with_text else F.lit("{}"), "data")
-    records = F.posexplode_outer(listed).alias("pos", "element")
-    record = F.col("element.record")
-    return _opened(pages, parse_document(body, _LISTED), "page.data", records).withColumns(
+    body, record = F.col("body"), F.col("element.record")
+    listed = with_own_text(F.col("page.data"), body if with_text else F.lit("{}"), "data")
+    opened = _opened(pages, parse_document(body, _LISTED), "page.data", listed)
+    return opened.selectExpr("*", "posexplode_outer(records) AS (pos, element)").withColumns(
         {
             "is_object": record.isNotNull(),
             "record_id": record["id"],
@@ -53,9 +57,10 @@ def _listed_records(pages: DataFrame, with_text: bool) -> DataFrame:
 
 
 def _keyed_records(pages: DataFrame) -> DataFrame:
-    records = F.posexplode_outer("page.statistics").alias("pos", "record_id", "value")
-    opened = _opened(pages, parse_exactly(F.col("body"), _KEYED), "page.statistics", records)
-    return evaluate_once(opened, "text", F.to_json("value")).selectExpr(
+    member = "page.statistics"
+    opened = _opened(pages, parse_exactly(F.col("body"), _KEYED), member, F.col(member))
+    entries = opened.selectExpr("*", "posexplode_outer(records) AS (pos, record_id, value)")
+    return evaluate_once(entries, "text", F.to_json("value")).selectExpr(
         "*", "startswith(text, '{') AS is_object", "CAST(NULL AS timestamp) AS created_at"
     )
 

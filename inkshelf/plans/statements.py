@@ -30,7 +30,8 @@ def _read_prefix(rows: DataFrame, first_line: Column, text: Column) -> DataFrame
     prefix = F.col("prefix")
     rows = evaluate_once(rows, "prefix", log_lines.entry_prefix(first_line))
     rows = evaluate_once(rows, "logged_at", log_lines.prefix_time(prefix))
-    rows = evaluate_once(rows, "message", F.substr(text, F.length(prefix) + 1))
+    message = F.when(F.isnotnull("logged_at"), F.substr(text, F.length(prefix) + 1))
+    rows = evaluate_once(rows, "message", message)
     rows = evaluate_once(rows, "words", F.split(prefix, " "))
     return rows.withColumns(log_lines.prefix_fields(F.col("words"))).drop("prefix", "words")
 

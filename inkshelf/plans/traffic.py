@@ -1,4 +1,7 @@
-"""Analytics over the read service's request log."""
+"""Analytics over the read service's request log.
+
+Sorted reports end their order in the path. Most paths tie on the measure, and a sort cannot split ties.
+"""
 
 from datetime import datetime, timedelta
 
@@ -33,7 +36,7 @@ def _duration() -> Column:
 def volume(requests: DataFrame, since: datetime) -> DataFrame:
     """Requests per path after ``since``, busiest first."""
     counts = requests.where(F.col("ts") > since).groupBy("path").agg(F.count("*").alias("requests"))
-    return counts.orderBy(F.desc("requests"))
+    return counts.orderBy(F.desc("requests"), "path")
 
 
 def latency(requests: DataFrame) -> DataFrame:
@@ -47,7 +50,7 @@ def latency(requests: DataFrame) -> DataFrame:
         F.count("*").alias("calls"),
     )
     rounded = exact.withColumns({name: F.round(name, 1) for name in LATENCY_PERCENTILES})
-    return rounded.orderBy(F.desc_nulls_first("p95_ms"))
+    return rounded.orderBy(F.desc_nulls_first("p95_ms"), "path")
 
 
 def approximate_latency(requests: DataFrame, rank_error: float = 0.0001) -> DataFrame:
@@ -64,7 +67,7 @@ def error_rates(requests: DataFrame) -> DataFrame:
     """Errors, requests and the error percentage per path, worst first."""
     counts = requests.groupBy("path").agg(errors().alias("errors"), F.count("*").alias("total"))
     share = percent(F.col("errors"), F.col("total")).cast("decimal(4,1)")
-    return counts.withColumn("error_pct", share).orderBy(F.desc("error_pct"))
+    return counts.withColumn("error_pct", share).orderBy(F.desc("error_pct"), "path")
 
 
 def trace(requests: DataFrame, request_id: str | None = None) -> DataFrame:

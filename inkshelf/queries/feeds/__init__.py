@@ -43,7 +43,7 @@ def notify_new_manga(
     warehouse = Warehouse(spark, data_dir).branch(out_dir)
     messages = announce_manga(warehouse, run_time, watched_tags).rows
     sent = messages.drop(*_RUN_COLUMNS).withColumnRenamed("ingested_at", "pulled_at")
-    return sent.orderBy("pulled_at")
+    return sent.orderBy("pulled_at", "manga_id")
 
 
 def render_message_documents(
