@@ -84,7 +84,7 @@ def as_boolean(text: Column) -> Column:
 
 def as_timestamp(text: Column) -> Column:
     """An existing ISO 8601 date and time that names its offset; otherwise null."""
-    # Nearly all times are written one way, which the cast can judge without a pattern's help.
+    # Nearly all times are written one way, which the cast can check without a pattern's help.
     is_usual = text.endswith("+00:00") & (F.octet_length(text) == 25) & (F.instr(text, "T") == 11)
     has_seconds = text.rlike(_UP_TO_MINUTES + r":\d\d(?:\.\d+)?" + _OFFSET)
     complete = F.when(is_usual | has_seconds, text).when(

@@ -14,16 +14,20 @@ from inkshelf.jobs import staging
 from inkshelf.jobs.landing import land_pages
 from inkshelf.operators.merging import carry_over
 from inkshelf.operators.ordering import sort_key
+from inkshelf.operators.paging import Page, one_page
+from inkshelf.operators.windows import WindowGrid
 from inkshelf.plans import follows
 from inkshelf.plans.resources import MANGA, STATISTICS, DatedResource
 from inkshelf.sources import schemas
 from inkshelf.sources.schemas import TableSpec
 from inkshelf.sources.scratch import materialize
-from inkshelf.sources.table import Written, replaces_table
+from inkshelf.sources.table import StoredTable, Written, replaces_table
 from inkshelf.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_UNDATED_UP_TO = "undated_records_up_to_page"
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -65,40 +69,57 @@ def load_windows(
     ``after_write`` has dealt with them. A stop in between repeats that stretch, which is harmless
     for an upsert. A backfill ignores the checkpoint and replaces the table in a single write.
 
+    Records without a creation time belong to every run's first window. A run that gets to its end
+    therefore notes the last page with one, so that later runs do not ingest them yet again.
+
     Returns the records taken, each with its ``window_start``.
     """
     backfill = replaces_table(options.mode)
+    resumes = not backfill and options.start is None
     checkpoints, raw = warehouse.checkpoints, warehouse.table(resource.raw)
-    start = options.start or (None if backfill else checkpoints.position(resource.load_job))
+    start = checkpoints.position(resource.load_job) if resumes else options.start
     grid = resource.grid(start, options.end or run_time)
     if backfill and not grid.count:
         raise EmptyBackfill(f"refusing to replace {resource.raw.name}: the range is empty")
 
-    pages, number = options.pages(warehouse, resource.pages), F.col("window_number")
-    due = (
-        land_pages(warehouse, resource, pages if grid.count else pages.limit(0))
-        .withColumn("window_number", grid.number_of(F.col("created_at")))
-        .dropna(subset="window_number")
-        .withColumns({"pulled_at": F.lit(run_time), "window_start": grid.start_of(number)})
-    )
-    touched = complete = grid.count
-    if options.max_records is not None:
-        due, broken_window = _earliest(due, resource.key, options.max_records)
-        if broken_window:
-            touched, complete = broken_window, broken_window - 1
+    due = _in_windows(warehouse, resource, grid, options).withColumn("pulled_at", F.lit(run_time))
+    if resumes and (seen := raw.version().notes.get(_UNDATED_UP_TO)) is not None:
+        due = due.where(F.isnotnull("created_at") | (F.col("page_id") > seen))
+    due, broken_window = _earliest(due, resource.key, options.max_records)
+    touched, complete = (broken_window, broken_window - 1) if broken_window else (grid.count, grid.count)
 
     exported = 0
     ends = [touched] if backfill else _ends_of_writes(due, touched, options.rows_per_write)
     for done, last in pairwise([0, *ends]):
-        written = raw.write(due.where(number.between(done + 1, last)), options.mode)
+        written = raw.write(due.where(F.col("window_number").between(done + 1, last)), options.mode)
         exported += written.count
         if after_write:
             after_write(written.rows)
+        if last == touched and complete:
+            _note_undated(raw, due)
         checkpoints.save(resource.load_job, grid.boundary(min(last, complete)))
     log.info("%s: exported %d records from %d windows", resource.load_job, exported, touched)
     return Written(due, exported)
 
 
+def _in_windows(
+    warehouse: Warehouse, resource: DatedResource, grid: WindowGrid, options: LoadOptions
+) -> DataFrame:
+    pages = options.pages(warehouse, resource.pages)
+    return (
+        land_pages(warehouse, resource, pages if grid.count else pages.limit(0))
+        .withColumn("window_number", grid.number_of(F.col("created_at")))
+        .dropna(subset="window_number")
+        .withColumn("window_start", grid.start_of(F.col("window_number")))
+    )
+
+
+def _note_undated(raw: StoredTable, taken: DataFrame) -> None:
+    (last_page,) = taken.where("created_at IS NULL").agg(F.max("page_id")).first()
+    if last_page is not None:
+        raw.note({_UNDATED_UP_TO: last_page})
+
+
 def _ends_of_writes(due: DataFrame, windows: int, rows_per_write: int) -> Iterator[int]:
     """The last window of each write. Only one count per window is fetched to find them."""
     sizes = dict(due.groupBy("window_number").count().collect()) if windows > 1 else {}
@@ -110,15 +131,18 @@ def _ends_of_writes(due: DataFrame, windows: int, rows_per_write: int) -> Iterat
             waiting = 0
 
 
-def _earliest(due: DataFrame, key: str, limit: int) -> tuple[DataFrame, int | None]:
-    """The first ``limit`` records in time order, and the window of the first one left out."""
-    timed = due.withColumn("_micros", F.unix_micros("created_at"))
-    in_order = timed.select("_micros", key, "window_number").orderBy("_micros", key)
-    left_out = in_order.offset(limit).first()
+def _earliest(due: DataFrame, key: str, limit: int | None) -> tuple[DataFrame, int | None]:
+    """The first ``limit`` records in time order, and the window of the first one left out, if any."""
+    if limit is None:
+        return due, None
+    order = [F.unix_micros("created_at"), key]
+    candidates = due.select("created_at", key, "window_number")
+    next_in_line = one_page(candidates, order, Page(limit=1, offset=limit))
+    left_out = next_in_line.select(*order, "window_number").first()
     if left_out is None:
         return due, None
-    cut = sort_key([F.lit(left_out["_micros"]).cast("bigint"), F.lit(left_out[key])])
-    return timed.where(sort_key(["_micros", key]) < cut).drop("_micros"), left_out.window_number
+    micros, record_id, window = left_out
+    return due.where(sort_key(order) < sort_key([F.lit(micros).cast("bigint"), F.lit(record_id)])), window
 
 
 def load_documents(

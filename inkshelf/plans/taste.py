@@ -113,7 +113,11 @@ def score_candidates(core: DataFrame, cutoff: datetime) -> DataFrame:
     if 0 < known < total:
         # Newton steps need a handful of passes over the rows, where a gradient method needs dozens.
         logistic = GeneralizedLinearRegression(family="binomial", regParam=_PRIOR_ROWS / known)
-        rows = logistic.fit(rows).transform(rows)
+        examples = rows.select("label", "features").persist()
+        try:
+            rows = logistic.fit(examples).transform(rows)
+        finally:
+            examples.unpersist()
         score = F.col("prediction")
     return rows.where("label = 0").select(
         "manga_id", score.alias("score"), F.col("is_followed").alias("followed_later")

@@ -1,6 +1,6 @@
 WITH pages AS (
     SELECT 'manga' AS resource, * FROM manga_pages UNION SELECT 'chapter', * FROM chapter_pages
-), judged AS (
+), classified AS (
     SELECT resource, page_id, -1 AS record_pos, NULL AS record_id,
         CASE
             WHEN body IS NULL THEN 'no_body'
@@ -18,4 +18,4 @@ WITH pages AS (
         END
     FROM {{page_records}}
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM classified WHERE reason IS NOT NULL

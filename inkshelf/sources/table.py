@@ -152,6 +152,10 @@ class StoredTable:
         quarantine._publish(f"{folder}/{_REJECTED.name}=true")
         return self._publish(f"{folder}/{_REJECTED.name}=false", replace=replace)
 
+    def note(self, notes: Notes) -> None:
+        """Record ``notes`` without changing any row."""
+        self._commit_on_newest([], notes=notes)
+
     def compact(self, start: int = 0) -> None:
         """Fold the folders from number ``start`` on into one, which makes reads cheaper.
 
@@ -222,16 +226,20 @@ class StoredTable:
         written = Written(rows.drop(*self._lineage), counted)
         if not allow_empty and not written.count:
             raise EmptyBackfill(f"refusing to replace {spec.name} with no rows")
-        if counted == 0:
-            added = []
+        folders = self._commit_on_newest([] if counted == 0 else added, replace, notes)
+        if len(folders) > MAX_FOLDERS:
+            self.compact(self._first_to_fold(folders))
+        return written
+
+    def _commit_on_newest(
+        self, added: list[str], replace: bool = False, notes: Notes | None = None
+    ) -> list[str]:
+        """Commit on top of whatever other writers have committed meanwhile. Returns the folders."""
         while True:
             version = self.version()
             folders = added if replace else version.folders + added
             if self._commit(version, folders, notes):
-                break
-        if len(folders) > MAX_FOLDERS:
-            self.compact(self._first_to_fold(folders))
-        return written
+                return folders
 
     def _commit(self, previous: Version, folders: list[str], notes: Notes | None = None) -> bool:
         number, notes = previous.number + 1, {**previous.notes, **(notes or {})}

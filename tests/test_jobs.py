@@ -107,6 +107,19 @@ def test_a_given_start_overrides_the_checkpoint_and_is_read_as_utc(june):
     assert "too old" in column_of(written.rows, "chapter_id")
 
 
+def test_an_undated_record_is_loaded_again_only_when_it_is_captured_again(warehouse_with):
+    def load(run_time, *pages, **options):
+        warehouse = warehouse_with(manga_pages=list(pages))
+        taken = loading.load_windows(warehouse, MANGA, run_time, LoadOptions(**options))
+        return column_of(taken.rows, "manga_id")
+
+    first = page(1, manga("a"), manga("b"))
+    assert load(day(7, 1), first, max_records=1) == ["a"]
+    assert load(day(7, 2), first) == ["a", "b"]
+    assert load(day(7, 3), first, page(2, manga("b"))) == ["b"]
+    assert load(day(7, 4), first, start=day(7, 1)) == ["a", "b"]
+
+
 def test_older_captures_can_be_left_unread(warehouse_with):
     pages = [page(n, manga(f"m{n}"), fetched_at=day(6, n)) for n in (1, 2, 3)]
     warehouse = warehouse_with(manga_pages=pages)
