@@ -5,12 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkshelf.functions.documents import parse_exactly
+from inkshelf.functions.documents import parse_document
 from inkshelf.functions.times import hours_between, utc_month
 from inkshelf.operators.checks import WARN, accepted_values, in_range, not_null, unique
 from inkshelf.operators.merging import union_all
 from inkshelf.operators.percentiles import aggregate_with_percentiles
-from inkshelf.operators.shaping import spread
+from inkshelf.operators.shaping import evaluate_once, spread
 from inkshelf.plans.follows import HIGHEST_RATING, LOWEST_RATING
 from inkshelf.plans.resources import Resource
 from inkshelf.plans.staging import SOURCE
@@ -59,6 +59,9 @@ SUITE = (
 # The follows sync enforces this one; rows that came in any other way may still break it.
 RATING_RANGE = in_range("user_follows", "rating", LOWEST_RATING, HIGHEST_RATING)
 
+# Spark's names for the JSON types; all its other ones are kinds of number.
+_JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+
 
 def orphans(
     raw_manga: DataFrame,
@@ -95,21 +98,21 @@ def orphans(
 
 def key_profile(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Which attribute keys the documents carry, with which JSON types, and over which pulls."""
-    document = parse_exactly(F.col("payload"), "struct<attributes:map<string,variant>>")
-    members = union_all(
-        spread(raw).select(
-            F.lit(name).alias("table_name"),
-            "pulled_at",
-            F.explode(document["attributes"]).alias("attribute_key", "value"),
+    attributes = parse_document(F.col("payload"), "struct<attributes:variant>")["attributes"]
+    documents = union_all(
+        evaluate_once(spread(raw), "attributes", attributes).select(
+            F.lit(name).alias("table_name"), "pulled_at", "attributes"
         )
         for name, raw in raw_tables.items()
     )
-    # The first character of a JSON value tells its type.
-    types = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-    by_opening = F.create_map(*[F.lit(text) for pair in types.items() for text in pair])
-    opening = F.substring(F.to_json("value"), 1, 1)
-    json_type = F.coalesce(F.try_element_at(by_opening, opening), F.lit("number"))
-    return members.groupBy("table_name", "attribute_key", json_type.alias("json_type")).agg(
+    own_members = documents.sparkSession.tvf.variant_explode(F.col("attributes").outer())
+    members = documents.lateralJoin(own_members).selectExpr(
+        "table_name", "pulled_at", "key AS attribute_key", "schema_of_variant(value) AS spark_type"
+    )
+    names = F.create_map(*[F.lit(name) for pair in _JSON_TYPES.items() for name in pair])
+    json_type = F.coalesce(F.try_element_at(names, F.substring_index("spark_type", "<", 1)), F.lit("number"))
+    keyed = members.dropna(subset="attribute_key")
+    return keyed.groupBy("table_name", "attribute_key", json_type.alias("json_type")).agg(
         F.count("*").alias("documents"),
         F.min("pulled_at").alias("first_pulled_at"),
         F.max("pulled_at").alias("last_pulled_at"),

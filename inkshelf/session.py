@@ -24,7 +24,9 @@ _TUNING = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and partition counts are left to ``spark-submit``."""
     options = {**_TUNING, **(settings or {})}
-    return SparkSession.builder.appName("inkshelf").config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName("inkshelf").config(map=options).getOrCreate()
+    accept_repeated_json_keys(spark)
+    return spark
 
 
 def accept_repeated_json_keys(spark: SparkSession) -> None:

@@ -87,7 +87,10 @@ def refresh_core() -> Stream:
 
 
 def alert_chapters() -> Stream:
-    """Raise one alert for each chapter of a followed manga that the raw table does not hold."""
+    """Raise one alert for each chapter of a followed manga that the raw table does not hold.
+
+    It has to see a page before that page is loaded; after that the chapter feed takes over.
+    """
 
     def apply(warehouse: Warehouse, batch: Batch) -> None:
         outbox = warehouse.table(schemas.CHAPTER_ALERTS)
