@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkshelf.operators.shaping import estimated_bytes, input_bytes
-from inkshelf.session import parallelism
+from inkshelf.session import broadcast_bytes, parallelism
 from inkshelf.sources.scratch import materialize, rescannable
 
-BROADCAST_BYTES = 16 << 20
 _PROBES_PER_TASK = 100
 
 
@@ -23,7 +22,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is joined inner or left, not {how}")
     key, lookup = list(key), rescannable(lookup)
-    if estimated_bytes(lookup) <= BROADCAST_BYTES:
+    if estimated_bytes(lookup) <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup), key, how)
 
     rows = rescannable(rows)
@@ -58,10 +57,10 @@ def join_batch(batch: DataFrame, table: DataFrame, key: Sequence[str], how: str)
     Spark cannot broadcast the side that such a join preserves, and would shuffle the whole table.
     A batch of checked, small size therefore first picks its keys' rows out of the table's scan.
     """
-    key = list(key)
-    if input_bytes(table) > BROADCAST_BYTES:
+    key, small = list(key), broadcast_bytes(batch.sparkSession)
+    if input_bytes(table) > small > 0:
         batch = rescannable(batch)
         keys = batch.select(*key)
-        if estimated_bytes(keys) <= BROADCAST_BYTES:
+        if estimated_bytes(keys) <= small:
             table = table.join(F.broadcast(keys), key, "left_semi")
     return batch.join(table, key, how)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from inkshelf.errors import InkshelfError
 from inkshelf.sources.files import Files
 
-_SCANNING_STEPS = {"LogicalRelation", "Project", "Filter", "Union"}
+_SCANNING_STEPS = {"LogicalRelation", "LocalRelation", "Range", "Project", "Filter", "Union"}
 
 _folder_of_application: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -65,7 +65,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def rescannable(rows: DataFrame) -> DataFrame:
-    """``rows`` in a form that is cheap to pass over again: as they are if they only scan files."""
+    """``rows`` in a form that is cheap to pass over again: as they are if they are a plain scan."""
 
     def only_scans(step) -> bool:
         inputs = step.children()

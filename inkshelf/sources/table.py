@@ -182,7 +182,8 @@ class StoredTable:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return conform(self._spark.range(0), self.spec.stored_schema, set(self._columns))
+            # Emptied by a filter, the optimizer knows it to be empty and drops any join with it.
+            return conform(self._spark.range(1), self.spec.stored_schema, self._columns).where("false")
         return self._spark.read.schema(self.spec.stored_schema).parquet(*folders)
 
     def _numbered(self, folders: Sequence[str]) -> DataFrame:

@@ -5,8 +5,9 @@ from contextlib import contextmanager
 from itertools import count
 
 import pytest
+from pyspark.sql import SparkSession
 
-from inkshelf.operators import joins, ordering
+from inkshelf.operators import ordering
 from inkshelf.sources.files import Files
 
 
@@ -14,13 +15,23 @@ class Killed(Exception):
     pass
 
 
+@contextmanager
+def setting(name: str, value: str) -> Iterator[None]:
+    conf = SparkSession.active().conf
+    before = conf.get(name)
+    conf.set(name, value)
+    try:
+        yield
+    finally:
+        conf.set(name, before)
+
+
 @contextmanager
 def large_data_paths() -> Iterator[None]:
     """Send small inputs down the paths that large ones take: sliced groups and salted joins."""
-    with pytest.MonkeyPatch.context() as patch:
+    with pytest.MonkeyPatch.context() as patch, setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
         patch.setattr(ordering, "MIN_SLICE_ROWS", 1)
         patch.setattr(ordering, "PROBES_PER_SLICE", 3)
-        patch.setattr(joins, "BROADCAST_BYTES", -1)
         yield
 
 

@@ -18,9 +18,14 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, so that anything that leans on the session's zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
-            # Tiny inputs never repay the optimizing compiler.
+            # Tiny inputs repay neither large buffers nor the optimizing compiler.
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.retainedExecutions": "20",
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+                " -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m -Xms2g"
             ),
             "spark.driver.memory": "4g",
         }
@@ -57,6 +62,6 @@ def warehouse_with(spark, tmp_path):
 
 
 @pytest.fixture
-def as_if_large():
+def as_if_large(spark):
     with large_data_paths():
         yield

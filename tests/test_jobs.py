@@ -30,7 +30,7 @@ from tests.builders import (
     stored_chapter,
     stored_manga,
 )
-from tests.conditions import Killed, killed_at, run_killed_at_every_commit
+from tests.conditions import Killed, killed_at, run_killed_at_every_commit, setting
 
 NOW = day(7, 1)
 LINK = "https://catalog.example/chapter/"
@@ -275,17 +275,14 @@ def test_every_log_line_ends_up_in_an_entry_or_in_quarantine(warehouse_with):
     ]
 
 
-def test_log_files_keep_their_line_order_across_splits_and_deliveries(spark, warehouse, tmp_path):
+def test_log_files_keep_their_line_order_across_splits_and_deliveries(warehouse, tmp_path):
     files = {name: [f"{name} line {n}" for n in range(400)] + ["", "\tend"] for name in "bac"}
     (tmp_path / "logs").mkdir()
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    try:
+    with setting("spark.sql.files.maxPartitionBytes", "1000"):
         for delivered in ("ba", "c"):
             for name in delivered:
                 (tmp_path / "logs" / name).write_text("\n".join(files[name]))
             audit.append_log_files(warehouse, str(tmp_path / "logs"))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     in_order = [(name, line) for name in "abc" for line in files[name]]
     expected = [(line_id, *row) for line_id, row in enumerate(in_order, 1)]
     assert rows_of(warehouse.read(schemas.STATEMENT_LOG)) == expected

@@ -13,7 +13,8 @@ from inkshelf.operators.components import connected_components
 from inkshelf.operators.joins import hot_keys, join_batch, join_lookup
 from inkshelf.operators.percentiles import aggregate_with_percentiles
 from tests.builders import column_of, frame, rows_of
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
+from tests.conditions import setting
 
 _random = Random(0)
 ROWS = [
@@ -95,12 +96,19 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, as_if_large, how):
     assert_same_rows(join_lookup(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
 
+def test_a_salted_join_deals_the_hot_key_out_over_tasks(spark, skewed, as_if_large):
+    with setting("spark.sql.adaptive.enabled", "false"):
+        joined = join_lookup(skewed, frame(spark, "key string", [("hot",)]), ["key"], "inner")
+        per_task = column_of(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(per_task) < sum(per_task) / 2
+
+
 @pytest.mark.parametrize("how", ["left", "left_anti"])
 def test_a_batch_join_equals_a_plain_one_and_narrows_the_table_first(spark, how):
     batch = frame(spark, "id long", [(5,), (5,), (-1,), (None,)])
     table = spark.range(3_000_000).selectExpr("id", "id * 2 AS doubled")
     joined = join_batch(batch, table, ["id"], how)
-    assert "LeftSemi" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan_of(joined)
     assert_same_rows(joined, batch.join(table.limit(10), "id", how))
 
 
