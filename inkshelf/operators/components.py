@@ -1,44 +1,37 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into the neighbour with the lowest hash. That shrinks the graph by
-a constant factor whatever its shape, so long chains take a logarithmic number of passes.
+In each pass every node takes the name of its lowest neighbour, and nodes of one name merge. Under
+a random order that shrinks the graph by a constant factor whatever its shape, so long chains take
+a logarithmic number of passes. Every step is a grouping or a join; no task sees a whole component.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkshelf.operators.joins import join_lookup
-from inkshelf.sources.scratch import materialize
-
-# A counted remainder of this size is finished in one step, in place of a dozen tiny passes.
-FINISH_EDGES = 200_000
+from inkshelf.sources.scratch import materialize, materialize_alone
 
 
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` that an edge ``(a, b)`` links to another with its ``component``.
 
     The label is one of the component's nodes.
     """
+    return materialize_alone(edges.sparkSession, lambda: _contract(_simplified(edges), step=0))
+
+
+def _contract(edges: DataFrame, step: int) -> DataFrame:
+    merge = materialize(_lowest_neighbours(edges, step))
+    for end in ("a", "b"):
+        renamed = join_lookup(edges, merge.withColumnRenamed("node", end), [end], "inner")
+        edges = renamed.withColumn(end, F.col("merged_into")).drop("merged_into")
     edges = _simplified(edges)
-    merges = []
-    while edges.count() > finish_edges:
-        merge = materialize(_lowest_neighbours(edges, seed=len(merges)))
-        merges.append(merge)
-        for end in ("a", "b"):
-            renamed = join_lookup(edges, merge.withColumnRenamed("node", end), [end], "inner")
-            edges = renamed.withColumn(end, F.col("merged_into")).drop("merged_into")
-        edges = _simplified(edges)
-
-    labels = materialize(_finish(edges))
-    for merge in reversed(merges):
-        survivors = labels.withColumnRenamed("node", "merged_into")
-        labelled = join_lookup(merge, survivors, ["merged_into"], "left")
-        component = F.coalesce("component", "merged_into").alias("component")
-        labels = materialize(labelled.select("node", component))
-    return labels
+    if edges.count() == 0:
+        return merge.withColumnRenamed("merged_into", "component")
+
+    survivors = _contract(edges, step + 1).withColumnRenamed("node", "merged_into")
+    labelled = join_lookup(merge, survivors, ["merged_into"], "left")
+    return labelled.select("node", F.coalesce("component", "merged_into").alias("component"))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -46,30 +39,21 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(ordered.where("a != b").distinct())
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("merged_into"))
-
+def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    """Each ``node`` with the name that it is ``merged_into``.
 
-def _finish(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent = {}
+    The first pass goes by the nodes' own order, which finishes groups that were linked to their
+    lowest member. In odd passes a node may not keep its own name, which folds all leaves of a star
+    into one. Even passes, where it may, guarantee the progress.
+    """
 
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
+    def ranked(end: str) -> Column:
+        draw = F.xxhash64(F.lit(step), end) if step else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("node"))
 
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                parent[root(a)] = root(b)
-        if parent:
-            yield pd.DataFrame({"node": list(parent), "component": [root(n) for n in parent]})
+    def offer(to: str, other: str) -> Column:
+        lowest = ranked(other) if step % 2 else F.least(ranked(to), ranked(other))
+        return F.struct(F.col(to).alias("node"), lowest.alias("offer"))
 
-    node_type = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInPandas(union_find, f"node {node_type}, component {node_type}")
+    offers = edges.select(F.inline(F.array(offer("a", "b"), offer("b", "a"))))
+    return offers.groupBy("node").agg(F.min("offer")["node"].alias("merged_into"))

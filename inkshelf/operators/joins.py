@@ -12,12 +12,15 @@ from inkshelf.sources.scratch import materialize, rescannable
 _PROBES_PER_TASK = 100
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join distinct ``rows`` to ``lookup``, which has one row per key, as an inner or a left join.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, hashed: bool = False
+) -> DataFrame:
+    """Join ``rows`` to ``lookup``, which has one row per key, as an inner or a left join.
 
     The lookup is sized by its files, after storing it if it is derived, and broadcast if it is
     small. A larger one is shuffled, and every key that would overfill a task is salted: its rows
-    are dealt out, by their hash, over as many tasks as they need, each with the key's lookup row.
+    are dealt out over as many tasks as they need, each with the key's lookup row. With ``hashed``,
+    those tasks hold their part of the lookup in a hash table in place of sorting both sides.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is joined inner or left, not {how}")
@@ -33,8 +36,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
         matched = side.withColumn("_key", F.struct(*key)).join(hot, "_key", "left")
         return matched.fillna({"_ways": 1}).select(*side.columns, salt.alias("_salt"))
 
-    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), "_ways"))
+    # A retried scan numbers its rows as before, and numbers part even rows that are all alike.
+    dealt = salted(rows, F.pmod(F.xxhash64(F.monotonically_increasing_id()), "_ways"))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
+    if hashed:
+        repeated = repeated.hint("shuffle_hash")
     return dealt.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 

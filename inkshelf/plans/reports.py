@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from inkshelf.functions.documents import as_int, parse_document
 from inkshelf.functions.numbers import sum_or_zero
 from inkshelf.functions.times import utc_date, utc_month
-from inkshelf.operators.components import FINISH_EDGES, connected_components
+from inkshelf.operators.components import connected_components
 from inkshelf.operators.joins import join_batch, join_lookup
 from inkshelf.operators.ordering import top_rows, top_rows_per_group
 from inkshelf.operators.shaping import evaluate_once
@@ -86,7 +86,7 @@ def creators(manga: DataFrame, chapters: DataFrame, statistics: DataFrame) -> Da
     )
 
 
-def circles(manga: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def circles(manga: DataFrame) -> DataFrame:
     """The manga grouped by chains of shared creators, each circle named after its lowest id.
 
     A creator's works are linked to just one of them, so the graph grows with the credits and not
@@ -96,7 +96,7 @@ def circles(manga: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
     credits = _per_creator(works).where("creator != ''").selectExpr("creator", "manga_id AS a")
     hubs = credits.groupBy("creator").agg(F.min("a").alias("b"), F.count("*").alias("works"))
     edges = join_lookup(credits, hubs.where("works > 1").drop("works"), ["creator"], "inner")
-    labels = connected_components(edges, finish_edges)
+    labels = connected_components(edges)
     named = labels.groupBy("component").agg(
         F.min("node").alias("circle_id"), F.count("*").alias("circle_size")
     )

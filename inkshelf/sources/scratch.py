@@ -1,7 +1,7 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from inkshelf.errors import InkshelfError
 from inkshelf.sources.files import Files
 
-_SCANNING_STEPS = {"LogicalRelation", "LocalRelation", "Range", "Project", "Filter", "Union"}
+_SCANNING_STEPS = {"LogicalRelation", "LocalRelation", "Range", "Project", "Filter", "SubqueryAlias", "Union"}
 
 _folder_of_application: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -59,13 +59,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     Parquet serves better than a cache or a row checkpoint here: later passes mostly need a few
     columns, and Spark learns the true size for choosing joins.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    return _stored(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``compute``, and free all that it stored on the way there."""
+    path = scratch_path(spark, "rows")
+    with scratch_scope(spark):
+        return _stored(compute(), path)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def rescannable(rows: DataFrame) -> DataFrame:
-    """``rows`` in a form that is cheap to pass over again: as they are if they are a plain scan."""
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` are only read, projected and filtered, and so come out alike in every pass."""
 
     def only_scans(step) -> bool:
         inputs = step.children()
@@ -73,4 +83,10 @@ def rescannable(rows: DataFrame) -> DataFrame:
             only_scans(inputs.apply(number)) for number in range(inputs.size())
         )
 
-    return rows if only_scans(rows._jdf.queryExecution().analyzed()) else materialize(rows)
+    plan = rows._jdf.queryExecution().analyzed()
+    return only_scans(plan) and plan.deterministic()
+
+
+def rescannable(rows: DataFrame) -> DataFrame:
+    """``rows`` in a form that is cheap to pass over again: as they are if they are a plain scan."""
+    return rows if is_plain_scan(rows) else materialize(rows)

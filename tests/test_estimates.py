@@ -82,7 +82,7 @@ def test_circles_follow_long_chains_and_prolific_creators(spark, as_if_large):
     crowd = [(f"crowd{n}", ["Busy", "Busy"], []) for n in range(40)]
     works = [*chain, *crowd, ("alone", [], []), ("blank", [""], [None]), ("case", ["busy"], [])]
     manga = frame(spark, "manga_id string, authors array<string>, artists array<string>", works)
-    assert rows_of(reports.circles(manga, finish_edges=15)) == brute_force_circles(works)
+    assert rows_of(reports.circles(manga)) == brute_force_circles(works)
 
 
 def test_ratings_beat_the_mean_without_seeing_the_held_out_ones(core):

@@ -158,12 +158,11 @@ def test_carry_over_keeps_stored_values_even_null_ones(spark):
     assert rows_of(completed) == [(1, 10), (2, None), (3, 99)]
 
 
-@pytest.mark.parametrize("finish_edges", [0, 20, 10_000])
-def test_components_of_a_chain_a_star_and_a_ring(spark, finish_edges):
+def test_components_of_a_chain_a_star_and_a_ring(spark):
     chain, star, ring = list(range(120)), list(range(200, 300)), [400, 401, 402]
     Random(1).shuffle(chain)
     edges = [*pairwise(chain), *[(200, leaf) for leaf in star], *pairwise(ring * 2), (500, 500)]
-    labels = connected_components(frame(spark, "a int, b int", edges), finish_edges)
+    labels = connected_components(frame(spark, "a int, b int", edges))
     members = defaultdict(list)
     for node, component in rows_of(labels):
         members[component].append(node)
