@@ -40,7 +40,7 @@ def assign_shards(rows: DataFrame, shards: int, key: Column, size: Column, seed:
     splitters, ranges = _split(places, total / max(shards * RANGES_PER_SHARD, for_tasks), seed)
 
     # One row per range, and the ranges are bounded above.
-    starts = F.broadcast(_shards_of_ranges(ranges, total / shards))
+    starts = F.broadcast(_shards_of_ranges(ranges, total, shards))
     placed = _with_range(keyed, splitters).join(starts, "range")
     within = F.row_number().over(Window.partitionBy("range").orderBy("place"))
     return unpacked(placed.withColumn("slot", F.col("first_slot") + within - 1), "shard", "slot")
@@ -94,9 +94,19 @@ def _with_range(places: DataFrame, splitters: DataFrame) -> DataFrame:
     return placed.drop("splitters")
 
 
-def _shards_of_ranges(ranges: DataFrame, shard_size: float) -> DataFrame:
-    """Each range goes to the ``shard`` that its middle lies in, and starts there at ``first_slot``."""
-    middle = F.sum("size").over(Window.orderBy("range")) - F.col("size") / 2
+def _shards_of_ranges(ranges: DataFrame, total: int, shards: int) -> DataFrame:
+    """Each range goes to the ``shard`` that its middle lies in, and starts there at ``first_slot``.
+
+    A range with a row that outweighs a shard counts as just one shard, so that it empties no others.
+    """
+    shard_size = total / shards
+    for filled, (size,) in enumerate(ranges.select("size").orderBy(F.desc("size")).take(shards)):
+        shard_size = total / (shards - filled)
+        if size <= shard_size:
+            break
+        total -= size
+    weight = F.least("size", F.lit(shard_size))
+    middle = F.sum(weight).over(Window.orderBy("range")) - weight / 2
     sharded = ranges.withColumn("shard", F.floor(middle / shard_size).cast("int"))
     first_slot = F.sum("rows").over(Window.partitionBy("shard").orderBy("range")) - F.col("rows")
     return sharded.select("range", "shard", first_slot.alias("first_slot"))

@@ -46,13 +46,18 @@ def test_small_groups_of_equal_keys_stay_together_and_reruns_agree(spark, tmp_pa
     assert first == second and max(map(len, shards.values())) == 1
 
 
-def test_few_and_odd_rows_are_placed_and_written(spark, tmp_path):
-    given = with_clashing_columns(frame(spark, COLUMNS, [(1, "a", None), (2, "b", 10**12), (3, "c", -4), (3, "c", -4)]))
+def test_a_giant_row_empties_no_shard_and_odd_sizes_count_as_one(spark, tmp_path):
+    rows = [(1, "a", 400), (2, "b", None), (3, "c", -4), (3, "c", -4), (4, "d", 0)]
+    given = with_clashing_columns(frame(spark, COLUMNS, rows))
     result = assign_shards(given, 3, F.col("name"), F.col("bytes"))
     assert_others_kept(result, given, "shard")
     write_shards(result, str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
-    assert rows_of(written, "doc_id", "shard", "slot") == [(1, 0, 0), (2, 1, 0), (3, 2, 0), (3, 2, 1)]
+    assert rows_of(written, "doc_id", "shard", "slot") == [(1, 0, 0), (2, 1, 0), (3, 1, 1), (3, 2, 0), (4, 2, 1)]
+
+
+def test_fewer_rows_than_shards_get_one_each(spark):
+    assert rows_of(sharded(spark, [(1, "a", 5), (2, "b", 9)], 8), "shard", "slot") == [(0, 0), (1, 0)]
 
 
 def test_no_rows_give_no_rows(spark):
