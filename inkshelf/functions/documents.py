@@ -3,6 +3,9 @@
 A missing key, a JSON null and a step into the wrong kind of value all read as null, and never
 cost the rest of the document. Shapes declare scalars as strings; conversion is a second step, so
 that a value that does not convert can be told from one that is absent.
+
+Spark's parsers pass fractions through doubles. To keep the written digits, a document that holds
+such numbers has them put in quotes before it is parsed.
 """
 
 from collections.abc import Callable
@@ -19,54 +22,117 @@ _NUMBER = r"\A[+-]?\d*\.?\d+(?:[eE][+-]?\d{1,3})?\z"
 _UP_TO_MINUTES = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
+# A JSON number that a parser might respell, and all that can stand between two of them.
+_INEXACT = r"-?\d++(?:[.eE][\d.eE+-]*+|(?<=\d{19}))"
+_UP_TO_INEXACT = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_INEXACT})-?\d++)*+)({_INEXACT})'
+# Tells a number that was put in quotes for its trip through a parser from a string.
+_WAS_NUMBER = "number-5f1c9a7e:"
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
 
 
-def _framed(text: Column) -> Column:
-    # Spark stops reading after the first value. A member behind it exposes trailing text.
-    return F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}'))
+def _quoting_numbers(text: Column, mark: str = "") -> Column:
+    quoted = F.regexp_replace(text, _UP_TO_INEXACT, f'$1"{mark}$2"')
+    return F.when(text.rlike(rf"[:,\[]\s*+{_INEXACT}\s*+[,}}\]]"), quoted).otherwise(text)
+
+
+def _restoring_numbers(text: Column) -> Column:
+    restored = F.regexp_replace(text, f'"?{_WAS_NUMBER}([^"]*)"?', "$1")
+    return F.when(text.contains(_WAS_NUMBER), restored).otherwise(text)
+
+
+def _parse_whole(text: Column, parse_frame: Callable[[Column], Column], mark: str = "") -> Column:
+    """Parse ``text`` as the ``value`` in a frame, if it is exactly one JSON value.
+
+    Spark stops reading after the first value, so a member behind it has to expose trailing text.
+    Text that closes or extends that object cannot also be the only element of an array.
+    """
+    framed = F.concat(F.lit('{"value":'), _quoting_numbers(text, mark), F.lit(',"whole":true}'))
+    is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(is_single, let(framed, parse_frame))
 
 
 def _unframed(frame: Column) -> Column:
     return F.when(frame["whole"], frame["value"])
 
 
-def parse_exactly(text: Column, shape: str) -> Column:
-    """Read JSON text as the struct type ``shape``, keeping every written digit of its numbers.
+def _as_variant(framed: Column, shape: str) -> Column:
+    frame_shape = f"struct<value:{shape},whole:boolean>"
+    return let(F.try_variant_get(F.try_parse_json(framed), "$", frame_shape), _unframed)
+
+
+def parse_tolerantly(text: Column, shape: str) -> Column:
+    """Read JSON text as the struct type ``shape``, with every scalar as it is written.
 
     Null unless the text is one whole JSON object.
     """
-    frame_shape = f"struct<value:{shape},whole:boolean>"
-    return let(F.try_variant_get(F.try_parse_json(_framed(text)), "$", frame_shape), _unframed)
+    return _parse_whole(text, lambda framed: _as_variant(framed, shape))
 
 
 def parse_document(text: Column, shape: str) -> Column:
-    """As ``parse_exactly``, nearly twice as fast, but with fractions at double precision.
+    """As ``parse_tolerantly``, but nearly twice as fast where most documents fit their shape.
 
     The streaming parser drops a whole list for one element of the wrong kind, so the few
-    documents that it objects to are read again the exact way.
+    documents that it objects to are read again the tolerant way.
     """
-    frame_shape = f"value {shape}, whole boolean, mismatch string"
-    return let(
-        F.from_json(_framed(text), frame_shape, _STRICT_JSON),
-        lambda frame: F.when(frame["mismatch"].isNull(), _unframed(frame)).otherwise(
-            parse_exactly(text, shape)
-        ),
-    )
+
+    def parse_frame(framed: Column) -> Column:
+        return let(
+            F.from_json(framed, f"value {shape}, whole boolean, mismatch string", _STRICT_JSON),
+            lambda frame: F.when(frame["mismatch"].isNull(), _unframed(frame)).otherwise(_as_variant(framed, shape)),
+        )
+
+    return _parse_whole(text, parse_frame)
+
+
+def typed_member(text: Column, key: str) -> Column:
+    """What a whole JSON object holds under ``key``, as a variant in which numbers are numbers."""
+    mark = F.xxhash64(text)
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+
+    def member(pair: Column) -> Column:
+        # No text can hold its own hash, so only a single value leaves the mark in second place.
+        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == mark, F.try_variant_get(pair, f"$[0].{key}", "variant"))
+
+    return let(framed, member)
 
 
 def with_own_text(elements: Column, text: Column, key: str) -> Column:
     """Pair each parsed element of the list under ``key`` in ``text``, as ``record``, with its text."""
-    texts = F.coalesce(F.from_json(text, f"`{key}` array<string>")[key], F.array())
-    return F.arrays_zip(elements.alias("record"), texts.alias("text"))
+    texts = F.from_json(_quoting_numbers(text, _WAS_NUMBER), f"`{key}` array<string>")[key]
+    restored = F.transform(F.coalesce(texts, F.array()), _restoring_numbers)
+    return F.arrays_zip(elements.alias("record"), restored.alias("text"))
+
+
+def member_texts(text: Column, key: str) -> Column:
+    """A struct whose field ``key`` maps the members of the object under that key to their JSON text.
+
+    Null unless the text is one whole JSON object.
+    """
+
+    def as_texts(document: Column) -> Column:
+        texts = F.transform_values(document[key], lambda _, value: _restoring_numbers(F.to_json(value)))
+        return F.when(document.isNotNull(), F.struct(texts.alias(key)))
+
+    shape = f"struct<`{key}`:map<string,variant>>"
+    return let(_parse_whole(text, lambda framed: _as_variant(framed, shape), _WAS_NUMBER), as_texts)
+
+
+def as_json(value: Column, text: Column, path: str) -> Column:
+    """The variant that was parsed from ``path`` in ``text`` as JSON text, with JSON null as null.
+
+    Should it hold a number that was put in quotes, it is cut out of the text again.
+    """
 
+    def exact(parsed: Column) -> Column:
+        cut = F.get_json_object(_quoting_numbers(text, _WAS_NUMBER), f"$.{path}")
+        restored = let(cut, lambda marked: F.when(marked.contains(_WAS_NUMBER), _restoring_numbers(marked)))
+        return F.coalesce(F.when(parsed.rlike(f'"{_INEXACT}"'), restored), parsed)
 
-def as_json(value: Column) -> Column:
-    """A variant as JSON text, with JSON null as null."""
-    return F.when(~F.is_variant_null(value), F.to_json(value))
+    return let(F.when(~F.is_variant_null(value), F.to_json(value)), exact)
 
 
 def as_int(text: Column) -> Column:

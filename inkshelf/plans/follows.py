@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkshelf.functions.documents import as_int, as_timestamp, parse_exactly, with_own_text
+from inkshelf.functions.documents import as_int, as_timestamp, parse_tolerantly, with_own_text
 from inkshelf.functions.text import blank_as_null
 from inkshelf.operators.joins import join_lookup
 from inkshelf.operators.merging import keep_last
@@ -20,7 +20,7 @@ PREVIEW_TITLES = 5
 
 def _opened(pages: DataFrame, endpoint: str, shape: str) -> DataFrame:
     of_endpoint = spread(pages.where(F.col("endpoint") == endpoint))
-    return evaluate_once(of_endpoint, "page", parse_exactly(F.col("body"), shape))
+    return evaluate_once(of_endpoint, "page", parse_tolerantly(F.col("body"), shape))
 
 
 def _picked_title(titles: Column, record_text: Column) -> Column:

@@ -3,13 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkshelf.functions.documents import (
-    as_timestamp,
-    first_related,
-    parse_document,
-    parse_exactly,
-    with_own_text,
-)
+from inkshelf.functions.documents import as_timestamp, first_related, member_texts, parse_document, with_own_text
 from inkshelf.operators.merging import keep_last
 from inkshelf.operators.shaping import evaluate_once, spread
 from inkshelf.plans.resources import CHAPTERS, STATISTICS, Resource
@@ -19,7 +13,6 @@ WHOLE_PAGE = -1
 
 _LISTED = """struct<data:array<struct<id:string, attributes:struct<createdAt:string>,
     relationships:array<struct<id:string, type:string>>>>>"""
-_KEYED = "struct<statistics:map<string,variant>>"
 
 
 def _opened(pages: DataFrame, page: Column, member: str, records: Column) -> DataFrame:
@@ -58,11 +51,9 @@ def _listed_records(pages: DataFrame, with_text: bool) -> DataFrame:
 
 def _keyed_records(pages: DataFrame) -> DataFrame:
     member = "page.statistics"
-    opened = _opened(pages, parse_exactly(F.col("body"), _KEYED), member, F.col(member))
-    entries = opened.selectExpr("*", "posexplode_outer(records) AS (pos, record_id, value)")
-    return evaluate_once(entries, "text", F.to_json("value")).selectExpr(
-        "*", "startswith(text, '{') AS is_object", "CAST(NULL AS timestamp) AS created_at"
-    )
+    opened = _opened(pages, member_texts(F.col("body"), "statistics"), member, F.col(member))
+    entries = opened.selectExpr("*", "posexplode_outer(records) AS (pos, record_id, text)")
+    return entries.selectExpr("*", "startswith(text, '{') AS is_object", "CAST(NULL AS timestamp) AS created_at")
 
 
 def unpack(pages: DataFrame, resource: Resource, with_text: bool = True) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkshelf.functions.documents import parse_document
+from inkshelf.functions.documents import typed_member
 from inkshelf.functions.times import hours_between, utc_month
 from inkshelf.operators.checks import WARN, accepted_values, in_range, not_null, unique
 from inkshelf.operators.merging import union_all
@@ -98,7 +98,7 @@ def orphans(
 
 def key_profile(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Which attribute keys the documents carry, with which JSON types, and over which pulls."""
-    attributes = parse_document(F.col("payload"), "struct<attributes:variant>")["attributes"]
+    attributes = typed_member(F.col("payload"), "attributes")
     documents = union_all(
         evaluate_once(spread(raw), "attributes", attributes).select(
             F.lit(name).alias("table_name"), "pulled_at", "attributes"

@@ -20,7 +20,6 @@ from inkshelf.functions.documents import (
     as_timestamp,
     first_related,
     parse_document,
-    parse_exactly,
     related_names,
     values_under,
 )
@@ -62,11 +61,10 @@ class Model:
     typed: Mapping[str, Typed]
     plain: Callable[[], dict[str, Column]]
     id_column: str | None = None
-    parse: Callable[[Column, str], Column] = parse_document
 
     @cached_property
     def document(self) -> Column:
-        return self.parse(F.col("payload"), self.shape)
+        return parse_document(F.col("payload"), self.shape)
 
     @cached_property
     def conversions(self) -> Column:
@@ -95,6 +93,10 @@ def _attribute(path: str) -> Column:
     return F.col(f"doc.attributes.{path}")
 
 
+def _json_at(path: str) -> Column:
+    return as_json(F.col(f"doc.{path}"), F.col("payload"), path)
+
+
 def _manga_columns() -> dict[str, Column]:
     related = F.col("doc.relationships")
     cover = first_related(related, "cover_art")
@@ -102,7 +104,7 @@ def _manga_columns() -> dict[str, Column]:
         "source": F.lit(SOURCE),
         "title": F.coalesce(_attribute("title.en"), _attribute("title.`ja-ro`")),
         "title_japanese": _attribute("title.`ja-ro`"),
-        "alt_titles": as_json(_attribute("altTitles")),
+        "alt_titles": _json_at("attributes.altTitles"),
         "description": F.coalesce(_attribute("description.en"), _attribute("description.ja")),
         "original_language": _attribute("originalLanguage"),
         "status": _attribute("status"),
@@ -130,7 +132,7 @@ def _chapter_columns() -> dict[str, Column]:
 
 
 def _statistics_columns() -> dict[str, Column]:
-    return {"rating_distribution": as_json(F.col("doc.rating.distribution"))}
+    return {"rating_distribution": _json_at("rating.distribution")}
 
 
 _RELATIONSHIPS = "array<struct<id:string, type:string, attributes:map<string,string>>>"
@@ -176,7 +178,6 @@ _MODELS = {
             "comments_count": Typed("comments.repliesCount", as_int, may_be_blank=True),
         },
         plain=_statistics_columns,
-        parse=parse_exactly,
     ),
 }
 

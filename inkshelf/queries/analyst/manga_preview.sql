@@ -16,7 +16,8 @@ WITH parsed AS (
                 createdAt:string, updatedAt:string>,
             relationships:array<struct<type:string, attributes:map<string,string>>>>>'
     ))) AS whole, doc
-    WHERE whole
+    -- Text that closes or extends that object cannot also be the only element of an array.
+    WHERE whole AND json_array_length('[' || payload || ']') = 1
 )
 SELECT
     manga_id,

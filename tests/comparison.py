@@ -2,6 +2,7 @@
 
 import json
 import math
+from fractions import Fraction
 from pathlib import Path
 
 import duckdb
@@ -30,8 +31,10 @@ def _type_name(kind: pa.DataType) -> str:
 
 
 def _canonical_json(text: str | None) -> str | None:
+    """The same text for equal JSON values, with numbers compared to their last digit."""
     try:
-        return json.dumps(json.loads(text, parse_int=float), sort_keys=True)
+        value = json.loads(text, parse_int=Fraction, parse_float=Fraction)
+        return json.dumps(value, sort_keys=True, default=lambda number: {"exact number": str(number)})
     except (TypeError, ValueError):
         return text
 

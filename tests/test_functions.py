@@ -23,16 +23,17 @@ def results(spark):
     return apply
 
 
-@pytest.mark.parametrize("parse", [documents.parse_document, documents.parse_exactly])
+@pytest.mark.parametrize("parse", [documents.parse_document, documents.parse_tolerantly])
 def test_only_one_whole_object_is_a_document(results, parse):
     others = ["", "null", "[]", '[{"a":1}]', '"x"', '{"a":1', '{"a":1} x', '{"a":1}}', '{"a":1}{}']
-    others += ["{'a':1}", '{"a":NaN}', '{"a":1,}', '{"a":01}', None]
+    others += ["{'a':1}", '{"a":NaN}', '{"a":1,}', '{"a":01}', '{"a":01.5}', '{"a":1.2.3}', '{"a":1.5,2.5:1}', None]
+    others += ['{"a":1},"limit":100', '{"a":1},"whole":true}', '{"a":1},"value":{}', '{"a":1},{}', '{"a":1}]']
     expected = {' {"a":1}\n': {"a": "1"}, "{}": {"a": None}, '{"A":1}': {"a": None}}
     expected |= dict.fromkeys(others)
     assert results(lambda text: parse(text, "struct<a:string>"), expected) == expected
 
 
-@pytest.mark.parametrize("parse", [documents.parse_document, documents.parse_exactly])
+@pytest.mark.parametrize("parse", [documents.parse_document, documents.parse_tolerantly])
 def test_a_value_of_the_wrong_kind_costs_only_itself(results, parse):
     text = json.dumps({"list": [1, {"k": "a"}, '{"k":"b"}', [], {"k": 2}], "map": [], "last": True})
     shape = "struct<list:array<struct<k:string>>, map:map<string,string>, last:string>"
@@ -43,6 +44,15 @@ def test_a_value_of_the_wrong_kind_costs_only_itself(results, parse):
     }
 
 
+@pytest.mark.parametrize("parse", [documents.parse_document, documents.parse_tolerantly])
+def test_numbers_read_as_they_are_written(results, parse):
+    written = ["7", "-7", "10.10", "1e2", "-0.5E+07", "0.12345678901234567890123", "1e400", "9" * 50]
+    expected = {f'{{"s":"\\\\\\":1.0,", "n" : {number} }}': {"s": '\\":1.0,', "n": number} for number in written}
+    long_list = json.dumps({"list": [1, "\\", 2.5] * 50_000 + [3] * 100_000})
+    expected[long_list[:-1] + ', "n": 1.50}'] = {"s": None, "n": "1.50"}
+    assert results(lambda text: parse(text, "struct<s:string, n:string>"), expected) == expected
+
+
 def test_timestamps_need_an_existing_time_and_an_offset(results):
     ten = datetime(2024, 2, 29, 10, tzinfo=UTC)
     expected = {
@@ -73,7 +83,7 @@ def test_ratings_are_rounded_from_their_written_digits(results):
     }
 
     def rating(text):
-        return documents.as_rating(documents.parse_exactly(text, "struct<r:string>")["r"])
+        return documents.as_rating(documents.parse_document(text, "struct<r:string>")["r"])
 
     assert results(rating, expected) == expected
 
