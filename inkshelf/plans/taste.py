@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from inkshelf.plans.follows import HIGHEST_RATING, LOWEST_RATING
 from inkshelf.sources.scratch import materialize
 
-# The commonest tags get a weight of their own; this keeps the normal equations small.
-WEIGHTED_TAGS = 1_000
+# Every tag is hashed to one of this many weights, which bounds the normal equations.
+TAG_SLOTS = 2_048
 
 # The penalty weighs as much as this many rows that contradict any effect.
 _PRIOR_ROWS = 3.0
@@ -54,29 +54,25 @@ def _figures() -> dict[str, Column]:
     }
 
 
-def _with_features(core: DataFrame, *keep: Column | str) -> DataFrame:
+def _with_features(core: DataFrame, tag_slots: int, *keep: Column | str) -> DataFrame:
     figures = _figures()
-    rows = materialize(
-        core.withColumns(figures).select(
-            "manga_id", *keep, F.array_compact("tags").alias("tags"), *figures
-        )
-    )
-    uses = rows.select(F.explode("tags").alias("tag")).groupBy("tag").count()
-    commonest = uses.orderBy(F.desc("count"), "tag").limit(WEIGHTED_TAGS)
-    vocabulary = [row.tag for row in commonest.collect()] or [""]
+    slots = F.expr(f"transform(array_compact(tags), tag -> string(pmod(xxhash64(tag), {tag_slots}))) AS tags")
+    rows = materialize(core.withColumns(figures).select("manga_id", *keep, slots, *figures))
+    in_use = rows.select(F.explode("tags")).distinct()
+    vocabulary = sorted(slot for (slot,) in in_use.collect()) or [""]
     tagged = CountVectorizerModel.from_vocabulary(vocabulary, "tags", "tag_flags").transform(rows)
     assembler = VectorAssembler(inputCols=["tag_flags", *figures], outputCol="features")
     return assembler.transform(tagged)
 
 
-def predict_ratings(core: DataFrame, cutoff: datetime) -> DataFrame:
+def predict_ratings(core: DataFrame, cutoff: datetime, tag_slots: int = TAG_SLOTS) -> DataFrame:
     """The rating that the reader would give each manga, and its ``role``: train, test or unrated."""
     role = (
         F.when(F.isnull("user_rating"), "unrated")
         .when(F.col("user_followed_at") < cutoff, "train")
         .otherwise("test")
     )
-    rows = _with_features(core, role.alias("role"), "user_rating")
+    rows = _with_features(core, tag_slots, role.alias("role"), "user_rating")
 
     def on_scale(value: Column | str) -> Column:
         return F.least(F.greatest(value, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
@@ -104,10 +100,10 @@ def rating_error(predictions: DataFrame) -> RatingError:
     return RatingError(*measured.first())
 
 
-def score_candidates(core: DataFrame, cutoff: datetime) -> DataFrame:
+def score_candidates(core: DataFrame, cutoff: datetime, tag_slots: int = TAG_SLOTS) -> DataFrame:
     """For each manga not followed by ``cutoff``, how much it resembles those that were."""
     is_known = F.when(F.col("user_followed_at") < cutoff, 1.0).otherwise(0.0)
-    rows = _with_features(core, is_known.alias("label"), "is_followed")
+    rows = _with_features(core, tag_slots, is_known.alias("label"), "is_followed")
     total, known = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     score = F.lit(0.0)
     if 0 < known < total:

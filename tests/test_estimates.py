@@ -139,3 +139,13 @@ def test_models_with_hardly_any_history(spark, history, rating):
     scored = taste.score_candidates(bare, HOLDOUT_FROM)
     assert column_of(scored, "score") == pytest.approx([len(history) / 2], abs=1e-6)
     assert taste.ordered_pair_share(scored) is None
+
+
+def test_the_rarest_of_over_a_thousand_tags_moves_a_prediction(spark):
+    common = [f"tag {number}" for number in range(1_000)]
+    rated = [(["rare"], 10), ([], 2), ([], 2)]
+    rows = [{"tags": tags, "user_rating": rating, "user_followed_at": day(1, 1)} for tags, rating in rated]
+    rows += [{"tags": common}] * 3 + [{"manga_id": "with", "tags": ["rare"]}, {"manga_id": "without", "tags": []}]
+    predictions = taste.predict_ratings(frame(spark, CORE_MANGA, rows), HOLDOUT_FROM)
+    predicted = dict(rows_of(predictions, "manga_id", "predicted_rating"))
+    assert predicted["with"] > predicted["without"] + 0.5
