@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from inkshelf.clock import AS_OF
 from inkshelf.plans.core import core_manga
-from inkshelf.plans.resources import RESOURCES
-from inkshelf.plans.staging import stage
+from inkshelf.plans.resources import MANGA, RESOURCES
+from inkshelf.plans.staging import SOURCE, stage
 from inkshelf.sources import schemas
 from inkshelf.sources.schemas import TableSpec
 from inkshelf.sources.warehouse import Warehouse
@@ -40,6 +40,12 @@ class Catalogue:
         resource = _RESOURCE_OF[spec]
         return stage(self.warehouse.read(resource.raw), resource, self._ingested_at)
 
+    def one_manga(self, manga_id: str) -> DataFrame:
+        """The staged row of one manga, if any, from only the folders that can hold it."""
+        if self.warehouse.has(MANGA.staged):
+            return self.warehouse.table(MANGA.staged).lookup(SOURCE, manga_id)
+        return stage(self.warehouse.existing(MANGA.raw).lookup(manga_id), MANGA, self._ingested_at)
+
     @property
     def manga(self) -> DataFrame:
         return self.read(schemas.STAGED_MANGA)

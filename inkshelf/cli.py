@@ -16,9 +16,9 @@ from inkshelf.catalogue import Catalogue
 from inkshelf.errors import InkshelfError
 from inkshelf.jobs import audit, exchange, feeds, reporting, staging
 from inkshelf.jobs.loading import LoadOptions
-from inkshelf.jobs.refresh import BASE_TABLES, JOBS, Refresh
+from inkshelf.jobs.refresh import BASE_TABLES, JOBS, LOADS_WITH_OPTIONS, Refresh
 from inkshelf.plans.feeds import WATCHED_TAGS
-from inkshelf.plans.resources import RESOURCES
+from inkshelf.plans.resources import CHAPTERS, RESOURCES
 from inkshelf.queries import named_queries
 from inkshelf.session import build_session
 from inkshelf.sources.database import Database, Profile
@@ -52,8 +52,12 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run all scheduled jobs, or the named ones. A failed check of severity error fails the run."""
-    options = LoadOptions(args.mode, args.start, max_records=args.max_records, fetched_since=args.fetched)
-    refresh = Refresh(Warehouse(spark, args.warehouse), args.run_time, options, args.tags)
+    options, per_load = LoadOptions(args.mode, args.start, max_records=args.max_records), {}
+    if options != LoadOptions():
+        if not args.load and len(args.jobs) != 1:
+            raise ValueError("say with --for which load the mode, start or cap is meant for")
+        per_load = {args.load or args.jobs[0]: options}
+    refresh = Refresh(Warehouse(spark, args.warehouse), args.run_time, per_load, args.tags)
     results = refresh.run(args.jobs or JOBS)
     if "check" in results:
         reporting.fail_on_errors(results["check"])
@@ -65,6 +69,16 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
     build(Warehouse(spark, args.warehouse), _RESOURCES[args.resource], args.run_time)
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage the raw chapters that staging lacks or contradicts, such as late ones, and show them."""
+    warehouse = Warehouse(spark, args.warehouse)
+    staging.build_if_missing(warehouse, CHAPTERS)
+    suspects = warehouse.read(CHAPTERS.raw)
+    if args.pulled_since:
+        suspects = suspects.where(suspects["pulled_at"] >= args.pulled_since)
+    _emit(staging.repair_chapters(warehouse, suspects, args.run_time).rows, args)
+
+
 def _notify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a feed by itself, optionally from an earlier checkpoint, and show its messages."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -94,6 +108,11 @@ def _logs(spark: SparkSession, args: argparse.Namespace) -> None:
     audit.append_log_files(Warehouse(spark, args.warehouse), args.files)
 
 
+def _parse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the statement log as typed entries, which the statement queries read until it grows."""
+    audit.parse_log(Warehouse(spark, args.warehouse))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a stream over the Parquet files that arrive in a folder."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -133,8 +152,8 @@ def _push(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fold all of a table's changes into one folder, so that reading it takes no join."""
-    Warehouse(spark, args.warehouse).table(TABLES[args.table]).compact()
+    """Write a table anew as one set of buckets, so that looking up a key opens a single folder."""
+    Warehouse(spark, args.warehouse).table(TABLES[args.table]).rewrite()
 
 
 def _emit(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -189,16 +208,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("jobs", nargs="*", help=", ".join(JOBS))
     run.add_argument("--start", type=clock.parse_start, help="load from here, not the checkpoint")
     run.add_argument("--max-records", type=int, help="load only this many, oldest first")
-    run.add_argument("--fetched-since", dest="fetched", type=clock.parse_instant, help="skip older captures")
+    run.add_argument("--for", dest="load", choices=LOADS_WITH_OPTIONS, help="the load that these options concern")
     stage = command(_stage, timed)
     stage.add_argument("resource", choices=_RESOURCES)
     stage.add_argument("--full", action="store_true")
+    repair = command(_repair, timed, shown)
+    repair.add_argument("--pulled-since", type=clock.parse_instant, help="leave rows pulled earlier unchecked")
     notify = command(_notify, timed, tagged, shown)
     notify.add_argument("feed", choices=("chapters", "manga"))
     notify.add_argument("--rewind-hours", type=float)
     command(_render, shown)
     command(_audit).add_argument("delivery", help="Parquet file or folder")
     command(_logs).add_argument("files", help="text file, folder or pattern")
+    command(_parse)
     stream = command(_stream)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("inbox")

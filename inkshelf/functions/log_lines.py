@@ -13,6 +13,11 @@ _DURATION = r"duration: (\d{1,12}\.\d{3}) ms"
 # A closed string, in which a doubled quote reads as two adjacent strings, or a free-standing number.
 _SQL_VALUE = r"(?:'[^']*+')++|(?<![A-Za-z0-9_$])\d++(?:\.\d++)?"
 
+# A plain or quoted name, the table that a FROM names unless it calls a function, and a filter's keyword.
+_SQL_NAME = r'(?:"[^"]++"|[a-z_][a-z0-9_]*+)'
+_SQL_TABLE = rf"(?<!distinct )\bfrom ({_SQL_NAME}(?:\.{_SQL_NAME})*+)(?!\()"
+_SQL_FILTER = r'(?<!")\b(?:where|limit)\b(?!")'
+
 
 def entry_prefix(line: Column) -> Column:
     """All that precedes the message in an entry's first line; empty for any other line."""
@@ -79,3 +84,30 @@ def fingerprint(statement: Column) -> Column:
 
     shape = F.array_join(F.transform(F.split(statement, _SQL_VALUE), numbered), "")
     return F.trim(F.regexp_replace(shape, r"[ \t\r\n]{2,}|[\t\r\n]", " "))
+
+
+def table_read_whole(shape: Column) -> Column:
+    """The first table of a SELECT without WHERE or LIMIT, from its shape in lower case; else null.
+
+    Only the words of the statement and its subqueries count, not those in other parentheses, as in
+    ``extract(hour from ts)`` or ``filter (where failed)``. A stack holds a letter for each open
+    parenthesis: q for a query, o for any other, and ? until its first words are known.
+    """
+
+    def step(seen: Column, piece: Column) -> Column:
+        top, below = F.left(seen["open"], F.lit(1)), F.substr(seen["open"], F.lit(2))
+        kind = F.when(top != "?", top).when(piece.rlike(r"\A ?(?:select|with)\b"), "q").otherwise("o")
+        words = F.when(kind == "o", "").otherwise(piece)
+        opened = F.when(piece.endswith("("), "?").otherwise("")
+        return F.struct(
+            F.when(piece.endswith(")"), below).otherwise(F.concat(opened, kind, below)).alias("open"),
+            F.when(seen["table"] == "", F.regexp_extract(words, _SQL_TABLE, 1)).otherwise(seen["table"]).alias("table"),
+            (seen["filters"] | words.rlike(_SQL_FILTER)).alias("filters"),
+        )
+
+    def verdict(seen: Column) -> Column:
+        is_whole = shape.rlike(r"\bselect\b") & (seen["table"] != "") & ~seen["filters"]
+        return F.when(is_whole, F.replace(seen["table"], F.lit('"')))
+
+    start = F.struct(F.lit("q").alias("open"), F.lit("").alias("table"), F.lit(False).alias("filters"))
+    return F.aggregate(F.split(shape, "(?<=[()])"), start, step, verdict)

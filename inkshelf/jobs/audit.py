@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from inkshelf.functions.text import blank_as_null
 from inkshelf.operators.constraints import conform
+from inkshelf.operators.shaping import input_bytes
 from inkshelf.plans import statements
 from inkshelf.sources import schemas
 from inkshelf.sources.log_files import list_log_files, read_log_files
@@ -12,6 +13,8 @@ from inkshelf.sources.scratch import materialize
 from inkshelf.sources.table import StoredTable, Written
 from inkshelf.sources.warehouse import Warehouse
 
+_PARSED_BYTES = "parsed_log_bytes"
+
 
 def not_yet_in(table: StoredTable, delivery: DataFrame) -> DataFrame:
     """The rows of a delivery that an append-only table with a running id lacks, each once.
@@ -37,23 +40,35 @@ def append_requests(warehouse: Warehouse, events: DataFrame) -> Written:
     return table.append(not_yet_in(table, as_audit_rows(events)))
 
 
-def append_log_files(warehouse: Warehouse, pattern: str) -> list[str]:
-    """Append the lines of finished log files whose names are not stored yet. Returns their paths."""
+def append_log_files(warehouse: Warehouse, pattern: str) -> int:
+    """Append the lines of finished log files whose names are not stored yet. Returns their number.
+
+    Files that are older than all new ones are not opened.
+    """
     spark, table = warehouse.spark, warehouse.table(schemas.STATEMENT_LOG)
     stored = materialize(table.read().groupBy("log_file").agg(F.max("line_id").alias("last_id")))
-    new_files = list_log_files(spark, pattern).join(stored, "log_file", "left_anti")
-    paths = [file.path for file in new_files.collect()]
-    if paths:
+    new_files = materialize(list_log_files(spark, pattern).join(stored, "log_file", "left_anti"))
+    if count := new_files.count():
         (last_id,) = stored.agg(F.max("last_id")).first()
-        table.append(read_log_files(spark, paths, after_id=last_id or 0))
-    return paths
+        table.append(read_log_files(spark, pattern, new_files, after_id=last_id or 0))
+    return count
 
 
 def parse_log(warehouse: Warehouse) -> Written:
     """Store the database log as typed entries, and quarantine the lines that belong to none."""
+    log = warehouse.read(schemas.STATEMENT_LOG)
     return warehouse.table(schemas.LOG_ENTRIES).write_diverting(
-        statements.sift(warehouse.read(schemas.STATEMENT_LOG)),
+        statements.sift(log),
         rejected=F.isnull("logged_at"),
         quarantine=warehouse.table(schemas.REJECTED_LINES),
         replace=True,
+        notes={_PARSED_BYTES: input_bytes(log)},
     )
+
+
+def log_entries(warehouse: Warehouse) -> DataFrame:
+    """The log's entries in slices: the stored ones, unless the log has grown since they were parsed."""
+    log, stored = warehouse.read(schemas.STATEMENT_LOG), warehouse.table(schemas.LOG_ENTRIES)
+    if stored.version().notes.get(_PARSED_BYTES) == input_bytes(log):
+        return statements.sliced_entries(stored.read())
+    return statements.parsed_entries(log)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from inkshelf.catalogue import Catalogue
 from inkshelf.clock import parse_instant
-from inkshelf.functions.times import instant
 from inkshelf.plans import feeds
 from inkshelf.sources import schemas
 from inkshelf.sources.checkpoints import Checkpoint
@@ -61,24 +60,48 @@ def run_feed(
     if last and last["from"] == _receipt(checkpoint):
         checkpoint = checkpoints.save(name, parse_instant(last["until"]))
 
+    number = _last_delivery(outbox, name) + 1
     news = news_since(checkpoint.position).withColumns(
-        {"run_at": F.lit(run_time), "previous_run_at": F.lit(checkpoint.position)}
+        {
+            "delivery": F.lit(number).cast("bigint"),
+            "run_at": F.lit(run_time),
+            "previous_run_at": F.lit(checkpoint.position),
+        }
     )
-    note = {"from": _receipt(checkpoint), "until": run_time.isoformat()}
+    note = {"delivery": number, "from": _receipt(checkpoint), "until": run_time.isoformat()}
     written = outbox.append(news, notes={name: note})
     checkpoints.save(name, run_time)
     return Delivery(written.rows, checkpoint.position)
 
 
+def _last_delivery(outbox: StoredTable, name: str) -> int:
+    return outbox.version().notes.get(name, {}).get("delivery", 0)
+
+
+def _pass_on(
+    warehouse: Warehouse, name: str, source: TableSpec, target: TableSpec, convert: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Convert the deliveries of a feed that one outbox has and another lacks, and append them there."""
+    outbox, next_outbox = warehouse.table(source), warehouse.table(target)
+    done, delivered = _last_delivery(next_outbox, name), _last_delivery(outbox, name)
+    due = outbox.read().where(F.col("delivery").between(done + 1, delivered))
+    return next_outbox.append(convert(due), notes={name: {"delivery": delivered}}).rows
+
+
 def announce_chapters(warehouse: Warehouse, run_time: datetime) -> Delivery:
-    """One message per followed manga that has new chapters."""
-    catalogue = Catalogue(warehouse)
+    """One message per followed manga that has new chapters. Returns the messages' lines.
 
-    def messages(since: datetime) -> DataFrame:
+    A message appears only after its lines are stored, if need be in the run after a stop.
+    """
+    catalogue, lines = Catalogue(warehouse), schemas.CHAPTER_MESSAGE_LINES
+
+    def new_lines(since: datetime) -> DataFrame:
         new = feeds.new_chapters(catalogue.chapters, catalogue.follows, since)
-        return feeds.chapter_messages(new, catalogue.manga)
+        return feeds.message_lines(new, catalogue.manga)
 
-    return run_feed(warehouse, CHAPTER_FEED, schemas.CHAPTER_MESSAGES, run_time, messages)
+    delivery = run_feed(warehouse, CHAPTER_FEED, lines, run_time, new_lines)
+    _pass_on(warehouse, CHAPTER_FEED, lines, schemas.CHAPTER_MESSAGES, lambda due: due.where("line_number = 1"))
+    return delivery
 
 
 def announce_manga(
@@ -109,21 +132,12 @@ def list_new_chapters(warehouse: Warehouse, run_time: datetime) -> Delivery:
 def render_documents(warehouse: Warehouse) -> DataFrame:
     """Render the messages delivered since the last rendering, into one document outbox per feed."""
 
-    def render(label: str, name: str, source: TableSpec, target: TableSpec) -> DataFrame:
-        outbox, documents = warehouse.table(source), warehouse.table(target)
-        delivered, rendered = _delivered_until(outbox, name), _delivered_until(documents, name)
-        messages = outbox.read().where(F.col("run_at") <= instant(delivered))
-        if rendered:
-            messages = messages.where(F.col("run_at") > rendered)
-        if source is schemas.CHAPTER_MESSAGES:
-            messages = feeds.whole_messages(messages)
-        notes = {name: {"until": delivered.isoformat()}} if delivered else None
-        return documents.append(feeds.webhook_documents(messages, label), notes).rows
-
-    chapters = render("chapters", CHAPTER_FEED, schemas.CHAPTER_MESSAGES, schemas.CHAPTER_DOCUMENTS)
-    return chapters.unionByName(render("manga", MANGA_FEED, schemas.MANGA_MESSAGES, schemas.MANGA_DOCUMENTS))
+    def chapter_documents(lines: DataFrame) -> DataFrame:
+        return feeds.webhook_documents(feeds.whole_messages(lines), "chapters")
 
+    def manga_documents(messages: DataFrame) -> DataFrame:
+        return feeds.webhook_documents(messages, "manga")
 
-def _delivered_until(outbox: StoredTable, name: str) -> datetime | None:
-    note = outbox.version().notes.get(name)
-    return parse_instant(note["until"]) if note else None
+    chapters = CHAPTER_FEED, schemas.CHAPTER_MESSAGE_LINES, schemas.CHAPTER_DOCUMENTS, chapter_documents
+    manga = MANGA_FEED, schemas.MANGA_MESSAGES, schemas.MANGA_DOCUMENTS, manga_documents
+    return _pass_on(warehouse, *chapters).unionByName(_pass_on(warehouse, *manga))

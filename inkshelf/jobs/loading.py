@@ -1,134 +1,136 @@
-"""Loading captured pages into the raw tables, and on into staging."""
+"""Loading captured pages into the raw tables, and on into staging.
+
+Each load notes the last page that it has dealt with, and the next one reads only later pages.
+"""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkshelf.clock import parse_instant
 from inkshelf.errors import EmptyBackfill
 from inkshelf.jobs import staging
 from inkshelf.jobs.landing import land_pages
-from inkshelf.operators.merging import carry_over
+from inkshelf.operators.merging import carry_over, keep_last
 from inkshelf.operators.ordering import sort_key
 from inkshelf.operators.paging import Page, one_page
-from inkshelf.operators.windows import WindowGrid
 from inkshelf.plans import follows
 from inkshelf.plans.resources import MANGA, STATISTICS, DatedResource
 from inkshelf.sources import schemas
-from inkshelf.sources.schemas import TableSpec
-from inkshelf.sources.scratch import materialize
-from inkshelf.sources.table import StoredTable, Written, replaces_table
+from inkshelf.sources.scratch import materialize, materialize_apart
+from inkshelf.sources.table import Written, replaces_table
 from inkshelf.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_UNDATED_UP_TO = "undated_records_up_to_page"
+# Notes on the tables: the last page read, the time from which records were kept waiting, and the
+# runs whose raw rows have yet to be staged.
+_LAST_PAGE, _KEPT_FROM, _UNSTAGED = "last_page", "kept_from", "unstaged_runs"
 
 
 @dataclass(frozen=True)
 class LoadOptions:
     """How a load runs.
 
-    ``fetched_since`` leaves older captures unread, for those who keep them all. The rest concerns
-    loads by windows: ``start`` overrides the checkpoint, and ``end`` the run time, as their range.
-    ``max_records`` takes only the earliest records. Consecutive windows share a write until it has
-    ``rows_per_write`` rows, which bounds the work that a stop can cost; 0 writes each by itself.
+    All but ``mode`` concerns loads by windows: ``start`` overrides the checkpoint, and ``end`` the
+    run time, as their range. ``max_records`` takes only the earliest records. A backfill, and a load
+    with a ``start``, read all captures again.
     """
 
     mode: str = "incremental"
     start: datetime | None = None
     end: datetime | None = None
     max_records: int | None = None
-    fetched_since: datetime | None = None
-    rows_per_write: int = 100_000_000
 
     def __post_init__(self):
-        replaces_table(self.mode)
+        if replaces_table(self.mode) and self.max_records is not None:
+            raise ValueError("a backfill replaces the table, so it cannot be cut short by max_records")
         if self.max_records is not None and self.max_records < 0:
             raise ValueError("max_records must not be negative")
 
-    def pages(self, warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-        captured = warehouse.read(spec)
-        return captured.where(F.col("fetched_at") >= self.fetched_since) if self.fetched_since else captured
-
 
 def load_windows(
     warehouse: Warehouse,
     resource: DatedResource,
     run_time: datetime,
     options: LoadOptions = LoadOptions(),
-    after_write: Callable[[DataFrame], object] | None = None,
+    after_window: Callable[[int], object] = lambda number: None,
 ) -> Written:
-    """Write the records created since the checkpoint to the raw table, in time order.
+    """Write the records created since the checkpoint to the raw table, window by window.
 
-    The checkpoint passes a stretch of windows, empty or not, only after its rows are stored and
-    ``after_write`` has dealt with them. A stop in between repeats that stretch, which is harmless
-    for an upsert. A backfill ignores the checkpoint and replaces the table in a single write.
+    The checkpoint passes a window only after its rows are stored and ``after_window`` has been told
+    its number; a run of empty windows is passed in one move. A stop in between repeats that window,
+    which is harmless for an upsert. Records without a creation time belong to the first window.
 
-    Records without a creation time belong to every run's first window. A run that gets to its end
-    therefore notes the last page with one, so that later runs do not ingest them yet again.
+    Records beyond the final checkpoint wait in a table of their own until they are due.
+    A backfill replaces the table in a single write, and neither reads nor moves the checkpoint.
 
     Returns the records taken, each with its ``window_start``.
     """
     backfill = replaces_table(options.mode)
     resumes = not backfill and options.start is None
     checkpoints, raw = warehouse.checkpoints, warehouse.table(resource.raw)
-    start = checkpoints.position(resource.load_job) if resumes else options.start
-    grid = resource.grid(start, options.end or run_time)
+    grid = resource.grid(checkpoints.position(resource.load_job) if resumes else options.start, options.end or run_time)
     if backfill and not grid.count:
         raise EmptyBackfill(f"refusing to replace {resource.raw.name}: the range is empty")
 
-    due = _in_windows(warehouse, resource, grid, options).withColumn("pulled_at", F.lit(run_time))
-    if resumes and (seen := raw.version().notes.get(_UNDATED_UP_TO)) is not None:
-        due = due.where(F.isnotnull("created_at") | (F.col("page_id") > seen))
-    due, broken_window = _earliest(due, resource.key, options.max_records)
+    records, last_page = _open_records(warehouse, resource, grid.start if resumes else None)
+    number = grid.number_of(F.col("created_at"))
+    placed = {"window_number": number, "window_start": grid.start_of(number), "pulled_at": F.lit(run_time)}
+    due, broken_window = _earliest(records.withColumns(placed).where(number.isNotNull()), resource.key, options.max_records)
+    to_stage = {_UNSTAGED: sorted({*raw.version().notes.get(_UNSTAGED, []), run_time.isoformat()})}
+    if backfill:
+        exported = raw.write(due, options.mode, to_stage).count
+        log.info("%s: replaced the table with %d records", resource.load_job, exported)
+        return Written(due, exported)
+
+    exported, by_window = 0, materialize_apart(due, "window_number")
     touched, complete = (broken_window, broken_window - 1) if broken_window else (grid.count, grid.count)
-
-    exported = 0
-    ends = [touched] if backfill else _ends_of_writes(due, touched, options.rows_per_write)
-    for done, last in pairwise([0, *ends]):
-        written = raw.write(due.where(F.col("window_number").between(done + 1, last)), options.mode)
-        exported += written.count
-        if after_write:
-            after_write(written.rows)
-        if last == touched and complete:
-            _note_undated(raw, due)
-        checkpoints.save(resource.load_job, grid.boundary(min(last, complete)))
+    for window in range(1, touched + 1):
+        if window in by_window:
+            exported += raw.upsert(by_window[window], to_stage).count
+        after_window(window)
+        reached = grid.boundary(min(window, complete))
+        if window == touched:
+            left = records.where(F.coalesce(F.col("created_at") >= reached, F.lit(not complete)))
+            notes = {_LAST_PAGE: last_page, _KEPT_FROM: reached.isoformat()}
+            warehouse.table(resource.waiting).replace(left, notes=notes)
+        if window == touched or by_window.keys() & {window, window + 1}:
+            checkpoints.save(resource.load_job, reached)
     log.info("%s: exported %d records from %d windows", resource.load_job, exported, touched)
     return Written(due, exported)
 
 
-def _in_windows(
-    warehouse: Warehouse, resource: DatedResource, grid: WindowGrid, options: LoadOptions
-) -> DataFrame:
-    pages = options.pages(warehouse, resource.pages)
-    return (
-        land_pages(warehouse, resource, pages if grid.count else pages.limit(0))
-        .withColumn("window_number", grid.number_of(F.col("created_at")))
-        .dropna(subset="window_number")
-        .withColumn("window_start", grid.start_of(F.col("window_number")))
-    )
-
-
-def _note_undated(raw: StoredTable, taken: DataFrame) -> None:
-    (last_page,) = taken.where("created_at IS NULL").agg(F.max("page_id")).first()
-    if last_page is not None:
-        raw.note({_UNDATED_UP_TO: last_page})
-
-
-def _ends_of_writes(due: DataFrame, windows: int, rows_per_write: int) -> Iterator[int]:
-    """The last window of each write. Only one count per window is fetched to find them."""
-    sizes = dict(due.groupBy("window_number").count().collect()) if windows > 1 else {}
-    waiting = 0
-    for window in range(1, windows + 1):
-        waiting += sizes.get(window, 0)
-        if waiting >= rows_per_write or window == windows:
-            yield window
-            waiting = 0
+def _pages_after(pages: DataFrame, seen: int | None) -> tuple[DataFrame, int | None]:
+    """The pages after number ``seen``, by a filter that reaches the scan, and the last page there is."""
+    new = pages if seen is None else pages.where(F.col("page_id") > seen)
+    (last,) = new.agg(F.max("page_id")).first()
+    return (pages.limit(0), seen) if last is None else (new, last)
+
+
+def _open_records(
+    warehouse: Warehouse, resource: DatedResource, resume_at: datetime | None
+) -> tuple[DataFrame, int | None]:
+    """The last copy of each record that a load may have to take, and the last page read for them."""
+    pages, waiting = warehouse.read(resource.pages), warehouse.table(resource.waiting)
+    notes = waiting.version().notes if resume_at else {}
+    seen = notes.get(_LAST_PAGE)
+    new_pages, last_page = _pages_after(pages, seen)
+    if seen is None:
+        return land_pages(warehouse, resource, new_pages).select(*waiting.spec.columns), last_page
+    if resume_at < parse_instant(notes[_KEPT_FROM]):
+        # The checkpoint was rewound to records that only the old pages hold.
+        landed = land_pages(warehouse, resource, pages).where(F.isnotnull("created_at") | (F.col("page_id") > seen))
+    elif last_page > seen:
+        landed = land_pages(warehouse, resource, new_pages)
+    else:
+        return waiting.read(), last_page
+    both = waiting.read().unionByName(landed.select(*waiting.spec.columns))
+    return materialize(keep_last(both, [resource.key], ["page_id", "record_pos"])), last_page
 
 
 def _earliest(due: DataFrame, key: str, limit: int | None) -> tuple[DataFrame, int | None]:
@@ -151,28 +153,28 @@ def load_documents(
     run_time: datetime,
     options: LoadOptions = LoadOptions(),
 ) -> Written:
-    """Load manga or chapters into raw and staging.
+    """Load manga or chapters into raw, and then into staging.
 
-    Each write is staged before the checkpoint moves, so no comparison of times can skip a row.
+    Each write to raw notes its run as unstaged, so the rows of a run that was stopped are staged by
+    the next, and no comparison of times can skip a row.
     """
     staging.build_if_missing(warehouse, resource)
-    return load_windows(
-        warehouse,
-        resource,
-        run_time,
-        options,
-        after_write=lambda rows: staging.merge_documents(warehouse, resource, rows, run_time),
-    )
+    written = load_windows(warehouse, resource, run_time, options)
+    raw = warehouse.table(resource.raw)
+    if runs := raw.version().notes.get(_UNSTAGED):
+        pulled = raw.read(lineage=True).where(F.col("pulled_at").isin([parse_instant(run) for run in runs]))
+        staging.merge_documents(warehouse, resource, pulled, run_time)
+        raw.note({_UNSTAGED: []})
+    return written
 
 
-def load_statistics(
-    warehouse: Warehouse, run_time: datetime, options: LoadOptions = LoadOptions()
-) -> Written:
+def load_statistics(warehouse: Warehouse, run_time: datetime) -> Written:
     """Refresh the community figures of the stored manga; entries for any other are ignored."""
     staging.build_if_missing(warehouse, STATISTICS)
-    landed = land_pages(warehouse, STATISTICS, options.pages(warehouse, STATISTICS.pages))
-    known = landed.join(warehouse.read(MANGA.raw), "manga_id", "left_semi")
-    written = warehouse.table(STATISTICS.raw).upsert(known.withColumn("pulled_at", F.lit(run_time)))
+    raw = warehouse.table(STATISTICS.raw)
+    pages, last_page = _pages_after(warehouse.read(STATISTICS.pages), raw.version().notes.get(_LAST_PAGE))
+    known = land_pages(warehouse, STATISTICS, pages).join(warehouse.read(MANGA.raw), "manga_id", "left_semi")
+    written = raw.upsert(known.withColumn("pulled_at", F.lit(run_time)), {_LAST_PAGE: last_page})
     log.info("load_statistics: exported %d records", written.count)
     staging.stage_incrementally(warehouse, STATISTICS, run_time)
     return written
@@ -183,8 +185,10 @@ def sync_follows(warehouse: Warehouse, run_time: datetime, options: LoadOptions
 
     An upsert never removes a follow; a backfill drops those that are no longer listed.
     """
-    table = warehouse.table(schemas.FOLLOWS)
-    incoming = materialize(follows.incoming(options.pages(warehouse, schemas.FOLLOW_PAGES)))
+    table, pages = warehouse.table(schemas.FOLLOWS), warehouse.read(schemas.FOLLOW_PAGES)
+    seen = None if replaces_table(options.mode) else table.version().notes.get(_LAST_PAGE)
+    _, last_page = _pages_after(pages, seen)
+    incoming = materialize(follows.incoming(pages if seen is None else _reopened_syncs(pages, seen)))
     warehouse.table(schemas.REJECTED_FOLLOWS).upsert(incoming.where("problem IS NOT NULL"))
     dated = carry_over(
         incoming.where("problem IS NULL"),
@@ -192,6 +196,19 @@ def sync_follows(warehouse: Warehouse, run_time: datetime, options: LoadOptions
         schemas.FOLLOWS.key,
         defaults={"followed_at": F.lit(run_time)},
     )
-    written = table.write(dated, options.mode)
+    written = table.write(dated, options.mode, {_LAST_PAGE: last_page})
     log.info("sync_follows: exported %d follows", written.count)
     return written
+
+
+def _reopened_syncs(pages: DataFrame, seen: int) -> DataFrame:
+    """The pages that decide about the follows which pages after number ``seen`` can change.
+
+    A late page of ratings reopens its sync. So these are all lists from the start of the oldest
+    sync with a new page on, and all ratings of the syncs that those lists belong to.
+    """
+    syncs = materialize(pages.groupBy("sync_id").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")))
+    (listed_from,) = syncs.where(F.col("last") > seen).agg(F.min("first")).first()
+    (rated_from,) = syncs.where(F.col("last") >= listed_from).agg(F.min("first")).first()
+    page = F.col("page_id")
+    return pages.where((page >= rated_from) & ((page >= listed_from) | (F.col("endpoint") == "ratings")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkshelf.clock import from_micros
+from inkshelf.jobs.landing import land_pages
 from inkshelf.operators.constraints import enforce
 from inkshelf.operators.merging import with_keys
 from inkshelf.plans import staging
@@ -40,9 +41,14 @@ def rebuild(warehouse: Warehouse, resource: Resource, ingested_at: datetime | No
 def build_if_missing(
     warehouse: Warehouse, resource: Resource, ingested_at: datetime | None = None
 ) -> None:
-    """Stage the raw history once. By default its rows count as ingested when they were pulled."""
+    """Stage the raw history once. By default its rows count as ingested when they were pulled.
+
+    A staging table with other columns than the declared ones stops the job here, before any write.
+    """
+    staged = warehouse.table(resource.staged)
+    staged.version(checked=True)
     warehouse.table(resource.raw).create()
-    if not warehouse.has(resource.staged):
+    if not staged.exists():
         rebuild(warehouse, resource, ingested_at)
 
 
@@ -56,8 +62,7 @@ def stage_incrementally(
     Afterwards the keys that the merge touched are checked to be unique in the table.
     """
     raw, staged = warehouse.read(resource.raw), warehouse.table(resource.staged)
-    (newest,) = staged.read().select(F.unix_micros(F.max(bound))).first()
-    if newest is not None:
+    if (newest := staged.greatest(bound)) is not None:
         raw = raw.where(F.col("pulled_at") > from_micros(newest))
     written = merge_documents(warehouse, resource, raw, run_time)
     key = resource.staged.key
@@ -65,6 +70,21 @@ def stage_incrementally(
     return written
 
 
+def merge_captures(
+    warehouse: Warehouse, resource: Resource, built_at: datetime, run_time: datetime
+) -> tuple[DataFrame, Written]:
+    """Land all captures in raw and merge incrementally. Returns staging as it was, and the merged rows.
+
+    Staging is built first if need be, as ingested at ``built_at``. The merge goes by ingestion time
+    where the table has one, and otherwise by pull time.
+    """
+    build_if_missing(warehouse, resource, built_at)
+    before = warehouse.read(resource.staged)
+    warehouse.table(resource.raw).upsert(land_pages(warehouse, resource))
+    bound = "ingested_at" if "ingested_at" in before.columns else "pulled_at"
+    return before, stage_incrementally(warehouse, resource, run_time, bound)
+
+
 def repair_chapters(warehouse: Warehouse, suspects: DataFrame, run_time: datetime) -> Written:
     """Stage those of the raw ``suspects`` that staging lacks or contradicts, and only those.
 

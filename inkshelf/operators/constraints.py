@@ -1,6 +1,7 @@
 """What rows must satisfy before they become part of a table."""
 
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,18 +34,30 @@ def conform(rows: DataFrame, fields: Collection[StructField], optional: Collecti
     return rows.select(*map(declared, fields))
 
 
-def enforce(rows: DataFrame, key: Sequence[str], required: Sequence[str], subject: str) -> int:
-    """Fail on a repeated key or a null in a required column; otherwise return the row count."""
+class Tally(NamedTuple):
+    """A number of rows, and the latest time in some of their columns, in microseconds."""
+
+    rows: int | None
+    greatest: dict[str, int | None]
+
+
+def enforce(
+    rows: DataFrame, key: Sequence[str], required: Sequence[str], subject: str, times: Sequence[str] = ()
+) -> Tally:
+    """Fail on a repeated key or a null in a required column; otherwise tally the rows and their ``times``."""
     gaps = [F.count_if(F.isnull(name)).alias(f"_null_{name}") for name in required]
-    per_key = rows.groupBy(*key).agg(F.count("*").alias("_rows"), *gaps)
-    total, repeated, *nulls = per_key.agg(
+    latest = [F.unix_micros(F.max(name)).alias(f"_max_{name}") for name in times]
+    per_key = rows.groupBy(*key).agg(F.count("*").alias("_rows"), *gaps, *latest)
+    total, repeated, *measured = per_key.agg(
         F.sum("_rows"),
         F.count_if(F.col("_rows") > 1),
         *[F.sum(f"_null_{name}") for name in required],
+        *[F.max(f"_max_{name}") for name in times],
     ).first()
+    nulls, greatest = measured[: len(required)], measured[len(required) :]
     faults = [f"{name} is null in {count} rows" for name, count in zip(required, nulls) if count]
     if key and repeated:
         faults.append(f"{repeated} values of ({', '.join(key)}) occur more than once")
     if faults:
         raise ConstraintViolation(f"{subject}: {'; '.join(faults)}")
-    return total or 0
+    return Tally(total or 0, dict(zip(times, greatest)))

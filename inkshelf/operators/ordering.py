@@ -49,26 +49,19 @@ def _slices_for(rows: DataFrame, row_count: int) -> int:
     return max(1, min(wanted, row_count // MIN_SLICE_ROWS, MAX_SLICES))
 
 
-def _cut(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Order,
-    row_count: int,
-    slices: int,
-    may_start: Column,
-) -> DataFrame:
-    """Add ``SLICE``, ``_group``, and ``_is_cut`` for the rows of groups that have several slices.
+def _keyed(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    return rows.withColumns({"_group": F.struct(*group), "_key": sort_key(order)})
+
+
+def _cut(keyed: DataFrame, drawn: DataFrame, slices: int) -> DataFrame:
+    """Add ``SLICE``, and ``_is_cut`` for the rows of groups that have several slices.
 
-    Cut points come from probes chosen by the hash of their sort key, so a retried task finds the
-    same ones. There are about ``slices`` of them in all, which bounds the broadcast.
+    Cut points come from the ``drawn`` rows for which ``fits`` holds. There are about ``slices`` of
+    them in all, which bounds the broadcast.
     """
-    keyed = rows.withColumns({"_group": F.struct(*group), "_key": sort_key(order)})
-    share = slices * PROBES_PER_SLICE / row_count
-    highest_hash = min(int(share * 2**64), 2**64 - 1) - 2**63
     probes = (
-        keyed.where(F.xxhash64(*group, *order) <= highest_hash)
-        .groupBy("_group")
-        .agg(F.sort_array(F.collect_set(F.struct("_key", may_start.alias("fits")))).alias("probes"))
+        drawn.groupBy("_group")
+        .agg(F.sort_array(F.collect_set(F.struct("_key", "fits"))).alias("probes"))
         .where(F.size("probes") >= PROBES_PER_SLICE)
     )
     run = f"slice(probes, number * {PROBES_PER_SLICE}, {PROBES_PER_SLICE})"
@@ -92,14 +85,19 @@ def slice_groups(
 ) -> DataFrame:
     """Add ``SLICE``, which never falls along ``order`` and cuts large groups into task-sized runs.
 
-    A slice starts only at a row for which ``may_start`` holds.
+    A slice starts only at a row for which ``may_start`` holds. Copies of a row cannot be parted, so
+    if those of one row would fill a slice, all repeated rows are dropped first.
     """
     rows = rescannable(rows)
     row_count = rows.count()
     slices = _slices_for(rows, row_count)
     if slices == 1:
         return rows.withColumn(SLICE, F.lit(0))
-    return _cut(rows, group, order, row_count, slices, may_start).drop("_group", "_is_cut")
+    keyed = _keyed(rows, group, order)
+    sample = keyed.sample(min(1.0, slices * PROBES_PER_SLICE / row_count), seed=0)
+    drawn = materialize(sample.groupBy("_group", "_key", may_start.alias("fits")).count())
+    sliced = _cut(keyed, drawn, slices).drop("_group", "_is_cut")
+    return sliced.distinct() if drawn.where(F.col("count") > PROBES_PER_SLICE).count() else sliced
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
@@ -118,7 +116,10 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
     if slices == 1:
         sliced = rows.withColumns({SLICE: F.lit(0), "_before": F.lit(0), "_total": F.lit(None)})
     else:
-        sliced = _cut(rows, group, order, row_count, slices, F.lit(True))
+        # Drawn by the hash of their sort key, so that a retried task finds the same probes.
+        keyed, share = _keyed(rows, group, order), slices * PROBES_PER_SLICE / row_count
+        drawn = keyed.where(F.xxhash64(*group, *order) <= min(int(share * 2**64), 2**64 - 1) - 2**63)
+        sliced = _cut(keyed, drawn.withColumn("fits", F.lit(True)), slices)
         sliced = sliced.join(F.broadcast(_slice_offsets(sliced)), ["_group", SLICE], "left")
     in_slice = Window.partitionBy(*group, SLICE).orderBy(*order)
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -177,10 +178,14 @@ def top_rows(rows: DataFrame, sort: Order, limit: int) -> DataFrame:
 def top_rows_per_group(rows: DataFrame, group: Sequence[str], sort: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with ``list_pos`` from 1.
 
-    Spark applies such a limit in every task ahead of the shuffle, so a hot group arrives small.
+    Spark applies a small limit in every task ahead of the shuffle, so a hot group arrives small.
+    For a larger one, each task's rows of a group are ranked by themselves first.
     """
-    threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if limit > threshold > 0:
-        raise ValueError(f"limit must be at most {threshold}; number the rows to get more")
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*sort))
-    return rows.withColumn("list_pos", place).where(F.col("list_pos") <= limit)
+
+    def first(ranked: DataFrame, *within: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*within).orderBy(*sort))
+        return ranked.withColumn("list_pos", place).where(F.col("list_pos") <= limit)
+
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first(rescannable(rows).withColumn("_task", F.spark_partition_id()), *group, "_task").drop("_task")
+    return first(rows, *group)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from inkshelf.operators.joins import join_lookup
 from inkshelf.operators.ordering import Order, number_rows, top_rows
-from inkshelf.sources.scratch import rescannable
 
 # Page sizes of the read service.
 DEFAULT_LIMIT = 20
@@ -46,10 +45,12 @@ def in_position_order(item: Column | str, position: str = "position") -> Column:
 
 
 def one_page(rows: DataFrame, order: Order, page: Page) -> DataFrame:
-    """The rows of one page, with ``list_pos`` from 1 and the ``total`` of the whole list."""
+    """The rows of one page, with ``list_pos`` from 1 and the ``total`` of the whole list.
+
+    A page near the start is a top-k and a count, which reads only the filtered columns; nothing is stored.
+    """
     end = page.offset + page.limit
     if end <= SHALLOW_ROWS:
-        rows = rescannable(rows)
         total = rows.select(F.count("*")).scalar()
         listed = top_rows(rows, order, end).withColumn("total", total)
     else:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 _SPLIT_BYTES = 4 << 20
 _BYTES_WORTH_A_TASK = 256 << 10
 
+# What Spark gives as the size of a source that does not know its own.
+UNKNOWN_BYTES = 2**63 - 1
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate of a result's size, from the files behind it. Runs no job."""

@@ -13,6 +13,7 @@ from inkshelf.operators.ordering import number_rows
 from inkshelf.operators.paging import all_pages
 from inkshelf.operators.shaping import evaluate_once, spread
 from inkshelf.operators.windows import Halving, WindowGrid
+from inkshelf.session import parallelism
 
 # Limits of the source: records reachable by paging one query, records per page, ids per request.
 RESULT_CAP = 10_000
@@ -20,6 +21,7 @@ PAGE_SIZE = 100
 IDS_PER_REQUEST = 100
 
 MIN_WINDOW = timedelta(hours=1)
+_PAGES_PER_STRETCH = 10_000
 
 
 def creation_times(raw: DataFrame, *keep: str) -> DataFrame:
@@ -48,10 +50,14 @@ def adaptive_plan(raw: DataFrame, grid: WindowGrid, caps: Sequence[int]) -> Data
 def page_requests(plan: DataFrame) -> DataFrame:
     """The requests that fetch a plan. A window is done only with a page that is not full.
 
-    The source takes whole seconds as a lower bound and refuses offsets from the cap on.
+    The source takes whole seconds as a lower bound and refuses offsets from the cap on. A window
+    that cannot be split has any number of pages, so they are listed in stretches, by many tasks.
     """
-    offsets = F.explode(F.sequence(F.lit(0), "records", F.lit(PAGE_SIZE)))
-    return plan.withColumn("page_offset", offsets).selectExpr(
+    stretch = _PAGES_PER_STRETCH * PAGE_SIZE
+    stretches = plan.withColumn("first", F.expr(f"explode(sequence(0, records, {stretch}))"))
+    dealt = stretches.repartition(parallelism(plan.sparkSession), "window_start", "first")
+    offsets = F.expr(f"explode(sequence(first, least(first + {stretch - 1}, records), {PAGE_SIZE}))")
+    return dealt.withColumn("page_offset", offsets).selectExpr(
         "window_start",
         "window_end",
         "date_trunc('second', window_start) AS created_since",

@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkshelf.functions.numbers import whole_quotient
 from inkshelf.functions.text import chapter_url, join_in_order, join_present, manga_url
 from inkshelf.functions.times import instant
 from inkshelf.operators.joins import join_lookup
@@ -20,8 +19,6 @@ WATCHED_TAGS = ("Horror", "Girls' Love", "Boys' Love")
 # The orange bar beside a rich message.
 EMBED_COLOR = 0xFF6740
 
-LINES_PER_PART = 10_000
-
 # A chapter counts as readable unless it is known to be taken down.
 READABLE = "is_unavailable IS NOT TRUE AND manga_id IS NOT NULL"
 
@@ -75,13 +72,10 @@ def chapter_heading(is_single: Column) -> Column:
     return F.concat(F.when(is_single, "New chapter: ").otherwise("New chapters: "), "manga_title")
 
 
-def chapter_messages(
-    new: DataFrame, manga: DataFrame, lines_per_part: int = LINES_PER_PART
-) -> DataFrame:
-    """One message per manga, with a link for each new chapter.
+def message_lines(new: DataFrame, manga: DataFrame) -> DataFrame:
+    """One message per manga, as a numbered ``line`` for each new chapter beside the message's heading.
 
-    A bulk import can bring one manga more chapters than a single value should hold. Its message
-    then comes in numbered parts, which are built in parallel.
+    A bulk import can bring one manga more chapters than a single value or task should hold.
     """
     line = F.concat(
         F.lit("[Ch. "),
@@ -92,26 +86,23 @@ def chapter_messages(
     )
     is_single = F.col("chapter_count") == 1
     url = F.when(is_single, chapter_url("chapter_id")).otherwise(manga_url("manga_id"))
-    return (
-        chapter_lines(new, manga)
-        .groupBy(
-            "manga_id",
-            (whole_quotient(F.col("line_number") - 1, lines_per_part) + 1).alias("part"),
-            "chapter_count",
-            chapter_heading(is_single).alias("message_title"),
-            url.alias("url"),
-            F.col("cover_url").alias("thumbnail_url"),
-        )
-        .agg(join_in_order("\n", "line_number", line).alias("description"))
+    return chapter_lines(new, manga).select(
+        "manga_id",
+        "line_number",
+        line.alias("line"),
+        "chapter_count",
+        chapter_heading(is_single).alias("message_title"),
+        url.alias("url"),
+        F.col("cover_url").alias("thumbnail_url"),
     )
 
 
-def whole_messages(parts: DataFrame) -> DataFrame:
-    """Chapter messages with their parts put back together; all other columns tell messages apart."""
-    columns = parts.drop("part").columns
-    shared = [name for name in columns if name != "description"]
-    joined = parts.groupBy(*shared).agg(join_in_order("\n", "part", "description").alias("description"))
-    return joined.select(*columns)
+def whole_messages(delivered_lines: DataFrame) -> DataFrame:
+    """Chapter messages with their lines joined into one ``description``, for those who need one text."""
+    heading = ("manga_id", "chapter_count", "message_title", "url")
+    messages = delivered_lines.groupBy("delivery", *heading, "thumbnail_url")
+    joined = messages.agg(join_in_order("\n", "line_number", "line").alias("description"))
+    return joined.select(*heading, "description", "thumbnail_url")
 
 
 def _watched(tags: Sequence[str]) -> Column:

@@ -27,6 +27,9 @@ class DatedResource(Resource):
 
     load_job: str
     window: timedelta
+    waiting: TableSpec
+    window_plan: TableSpec
+    window_errors: TableSpec
 
     def grid(self, start: datetime | None, end: datetime) -> WindowGrid:
         return WindowGrid(start or CATALOGUE_EPOCH, end, self.window)
@@ -39,6 +42,9 @@ MANGA = DatedResource(
     schemas.STAGED_MANGA,
     load_job="load_manga",
     window=timedelta(days=60),
+    waiting=schemas.WAITING_MANGA,
+    window_plan=schemas.MANGA_WINDOW_PLAN,
+    window_errors=schemas.MANGA_WINDOW_ERRORS,
 )
 CHAPTERS = DatedResource(
     "chapter",
@@ -47,9 +53,19 @@ CHAPTERS = DatedResource(
     schemas.STAGED_CHAPTERS,
     load_job="load_chapters",
     window=timedelta(days=7),
+    waiting=schemas.WAITING_CHAPTERS,
+    window_plan=schemas.WINDOW_PLAN,
+    window_errors=schemas.WINDOW_ERRORS,
 )
 STATISTICS = Resource(
     "statistics", schemas.STATISTICS_PAGES, schemas.RAW_STATISTICS, schemas.STAGED_STATISTICS
 )
 
 RESOURCES = (MANGA, CHAPTERS, STATISTICS)
+
+
+def dated_resource(name: str) -> DatedResource:
+    for resource in (MANGA, CHAPTERS):
+        if resource.name == name:
+            return resource
+    raise ValueError(f"only {MANGA.name} and {CHAPTERS.name} are fetched by windows, not {name}")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from inkshelf.functions import log_lines
 from inkshelf.functions.numbers import percent, sum_or_zero
 from inkshelf.functions.times import utc_hour
-from inkshelf.operators.joins import hot_keys
 from inkshelf.operators.ordering import SLICE, slice_groups, top_rows, with_next
 from inkshelf.operators.shaping import evaluate_once
 from inkshelf.plans.traffic import FIRST_SERVER_ERROR_STATUS, errors
@@ -25,56 +24,67 @@ _ORIGIN = ("line_id", "log_file", "logged_at", "pid", "user_name", "db_name", "a
 _TOTAL_MS = "decimal(28,3)"
 
 
-def _read_prefix(rows: DataFrame, first_line: Column, text: Column) -> DataFrame:
-    """Add the fields of an entry; ``logged_at`` is null unless ``first_line`` starts one."""
-    prefix = F.col("prefix")
-    rows = evaluate_once(rows, "prefix", log_lines.entry_prefix(first_line))
-    rows = evaluate_once(rows, "logged_at", log_lines.prefix_time(prefix))
-    message = F.when(F.isnotnull("logged_at"), F.substr(text, F.length(prefix) + 1))
+def _find_prefix(lines: DataFrame) -> DataFrame:
+    """Add ``prefix_length``, and ``logged_at``, which is null unless the ``line`` starts an entry."""
+    lines = evaluate_once(lines, "prefix", log_lines.entry_prefix(F.col("line")))
+    lines = evaluate_once(lines, "logged_at", log_lines.prefix_time(F.col("prefix")))
+    return lines.withColumn("prefix_length", F.length("prefix")).drop("prefix")
+
+
+def _read_prefix(rows: DataFrame) -> DataFrame:
+    """Add the fields of an entry to rows whose prefix has been found."""
+    message = F.when(F.isnotnull("logged_at"), F.expr("substr(line, prefix_length + 1)"))
     rows = evaluate_once(rows, "message", message)
-    rows = evaluate_once(rows, "words", F.split(prefix, " "))
-    return rows.withColumns(log_lines.prefix_fields(F.col("words"))).drop("prefix", "words")
+    rows = evaluate_once(rows, "words", F.expr("split(left(line, prefix_length), ' ')"))
+    return rows.withColumns(log_lines.prefix_fields(F.col("words"))).drop("prefix_length", "words")
 
 
-def _runs(log: DataFrame) -> DataFrame:
-    """Each line together with the ``lines`` that continue it, read as an entry if it is one.
+def sift(log: DataFrame) -> DataFrame:
+    """One row per entry, its lines joined, and one per stray ``line``, whose ``logged_at`` is null.
 
-    The text is shuffled once, and repeated rows are dropped where they meet. Only if one line is
-    repeated often enough to overfill a task do they get a shuffle of their own.
+    The text is shuffled once, and repeated rows are dropped where they meet. Only the lines of an
+    entry are gathered; those that continue a stray line stay rows of their own.
     """
     continues = F.col("line").startswith("\t")
-    sliced = slice_groups(log, ["log_file"], ["line_id"], may_start=~continues)
-    if not hot_keys(log, ["line_id"]).isEmpty():
-        sliced = sliced.distinct()
+    sliced = _find_prefix(slice_groups(log, ["log_file"], ["line_id"], may_start=~continues))
+    in_order = Window.partitionBy("log_file", SLICE).orderBy("line_id")
 
-    so_far = Window.partitionBy("log_file", SLICE).orderBy("line_id")
-    opening = F.max(F.when(~continues, F.col("line_id"))).over(
-        so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    placed = sliced.withColumns(
-        {"first_id": F.coalesce(opening, "line_id"), "previous_id": F.lag("line_id").over(so_far)}
-    )
+    def last_line_that(holds: Column) -> Column:
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.max(F.when(holds, F.col("line_id"))).over(so_far)
+
+    entry = last_line_that(F.isnotnull("logged_at"))
+    first_id = F.when(last_line_that(~continues) == entry, entry).otherwise(F.col("line_id"))
+    placed = sliced.withColumns({"first_id": first_id, "previous_id": F.lag("line_id").over(in_order)})
     runs = (
         placed.where("previous_id IS DISTINCT FROM line_id")
         .groupBy("log_file", SLICE, "first_id")
-        .agg(F.sort_array(F.collect_list(F.struct("line_id", "line"))).alias("lines"))
+        .agg(
+            log_lines.joined(F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"]).alias("line"),
+            F.max("logged_at").alias("logged_at"),
+            F.max("prefix_length").alias("prefix_length"),
+        )
     )
-    return _read_prefix(runs, F.col("lines")[0]["line"], log_lines.joined(F.col("lines.line")))
+    return _read_prefix(runs.withColumnRenamed("first_id", "line_id"))
 
 
-def sift(log: DataFrame) -> DataFrame:
-    """One row per entry, its lines joined, and one per stray ``line``, whose ``logged_at`` is null."""
-    return _runs(log).selectExpr("*", "inline(if(logged_at IS NULL, lines, slice(lines, 1, 1)))")
+def parsed_entries(log: DataFrame) -> DataFrame:
+    """The entries of a text log, in slices."""
+    return sift(log).where("logged_at IS NOT NULL")
+
+
+def sliced_entries(stored: DataFrame) -> DataFrame:
+    """Entries that were parsed earlier, in slices."""
+    return slice_groups(stored, ["log_file"], ["line_id"], may_start=F.lit(True))
 
 
-def executions(log: DataFrame, app: str | None = None) -> DataFrame:
-    """Every logged statement, of one ``app`` if given, with its duration and its error.
+def executions(entries: DataFrame, app: str | None = None) -> DataFrame:
+    """Every statement among sliced ``entries``, of one ``app`` if given, with its duration and error.
 
     Unless the duration stands in front of the statement, both can only be in the very next entry
     of the same process.
     """
     message, is_log = F.col("message"), F.col("level") == "LOG"
-    entries = _runs(log).where("logged_at IS NOT NULL").withColumnRenamed("first_id", "line_id")
     entries = evaluate_once(entries, "opening", F.length(log_lines.statement_opening(message)))
     is_statement = is_log & (F.col("opening") > 0)
     if app is not None:
@@ -119,12 +129,12 @@ def unfiltered_reads(executed: DataFrame) -> DataFrame:
 
     This goes by the words of a statement's shape, so those inside its strings do not count.
     """
-    words = F.col("words")
-    table = F.regexp_extract(words, r"\bfrom ([a-z_][a-z0-9_.]*)", 1)
+    selects = executed.where(F.col("statement").rlike(r"(?i)\bselect\b"))
+    shaped = evaluate_once(selects, "shape", F.lower(log_lines.fingerprint(F.col("statement"))))
     return (
-        evaluate_once(executed, "words", F.lower(log_lines.fingerprint(F.col("statement"))))
-        .where(words.rlike(r"\bselect\b") & ~words.rlike(r"\b(where|limit)\b") & (table != ""))
-        .groupBy("user_name", "app", table.alias("table_name"))
+        evaluate_once(shaped, "table_name", log_lines.table_read_whole(F.col("shape")))
+        .where("table_name IS NOT NULL")
+        .groupBy("user_name", "app", "table_name")
         .agg(
             F.count("*").alias("statements"),
             F.sum("duration_ms").alias("total_ms"),
@@ -137,7 +147,7 @@ def timed_lines(log: DataFrame) -> DataFrame:
     """The lines that state a duration. Each is read by itself, so any part of a log will do."""
     line, message = F.col("line"), F.col("message")
     candidates = log.where(line.contains(" LOG:  duration: "))
-    entries = _read_prefix(candidates, line, line).where("logged_at IS NOT NULL")
+    entries = _read_prefix(_find_prefix(candidates)).where("logged_at IS NOT NULL")
     stated = F.coalesce(log_lines.bare_duration(message), log_lines.inline_duration(message))
     timed = evaluate_once(entries, "duration_ms", F.when(F.col("level") == "LOG", stated))
     return timed.dropna(subset="duration_ms").select("line_id", "logged_at", "app", "duration_ms")

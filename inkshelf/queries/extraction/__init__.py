@@ -11,7 +11,7 @@ from inkshelf.clock import AS_OF
 from inkshelf.jobs.reporting import plan_windows
 from inkshelf.operators.merging import union_all
 from inkshelf.plans import extraction, landing
-from inkshelf.plans.resources import CHAPTERS, MANGA, DatedResource
+from inkshelf.plans.resources import CHAPTERS, MANGA, DatedResource, dated_resource
 from inkshelf.sources.warehouse import Warehouse
 
 
@@ -42,9 +42,11 @@ def adaptive_window_plan(
     caps: Sequence[int] = (extraction.RESULT_CAP, extraction.PAGE_SIZE),
     end: datetime = AS_OF,
     out_dir: str | None = None,
+    resource: str = CHAPTERS.name,
 ) -> DataFrame:
-    """Weekly windows, halved until each holds fewer chapters than the cap or cannot be split."""
-    return plan_windows(Warehouse(spark, data_dir).branch(out_dir), CHAPTERS.grid(None, end), caps)
+    """The load windows of chapters or manga, halved until each is under the cap or cannot be split."""
+    kind = dated_resource(resource)
+    return plan_windows(Warehouse(spark, data_dir).branch(out_dir), kind, kind.grid(None, end), caps)
 
 
 def assign_window_pages(
@@ -56,11 +58,16 @@ def assign_window_pages(
 
 
 def chapter_fetch_requests(
-    spark: SparkSession, data_dir: str, cap: int = extraction.RESULT_CAP, end: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    cap: int = extraction.RESULT_CAP,
+    end: datetime = AS_OF,
+    resource: str = CHAPTERS.name,
 ) -> DataFrame:
-    """The page requests that a full reload of the chapters takes, and what each should return."""
-    raw = Warehouse(spark, data_dir).read(CHAPTERS.raw)
-    return extraction.page_requests(extraction.adaptive_plan(raw, CHAPTERS.grid(None, end), [cap]))
+    """The page requests that a full reload of chapters or manga takes, and what each should return."""
+    kind = dated_resource(resource)
+    raw = Warehouse(spark, data_dir).read(kind.raw)
+    return extraction.page_requests(extraction.adaptive_plan(raw, kind.grid(None, end), [cap]))
 
 
 def pending_load_windows(spark: SparkSession, data_dir: str, end: datetime = AS_OF) -> DataFrame:

@@ -20,7 +20,7 @@ from inkshelf.plans import feeds
 from inkshelf.sources.schemas import ANNOUNCED_CHAPTERS
 from inkshelf.sources.warehouse import Warehouse
 
-_RUN_COLUMNS = ("run_at", "previous_run_at")
+_RUN_COLUMNS = ("delivery", "run_at", "previous_run_at")
 _SPRING_RUNS = (datetime(2025, 4, 1, tzinfo=UTC), datetime(2025, 5, 10, tzinfo=UTC), AS_OF)
 
 
@@ -29,7 +29,7 @@ def notify_new_chapters(
 ) -> DataFrame:
     """One message per followed manga, listing its chapters ingested since the feed's checkpoint."""
     warehouse = Warehouse(spark, data_dir).branch(out_dir)
-    return feeds.whole_messages(announce_chapters(warehouse, run_time).rows.drop(*_RUN_COLUMNS))
+    return feeds.whole_messages(announce_chapters(warehouse, run_time).rows)
 
 
 def notify_new_manga(
@@ -87,4 +87,4 @@ def successive_feed_runs(
     warehouse = Warehouse(spark, data_dir).branch(out_dir)
     for run_time in run_times:
         list_new_chapters(warehouse, run_time)
-    return warehouse.table(ANNOUNCED_CHAPTERS).read().withColumnRenamed("ingested_at", "pulled_at")
+    return warehouse.table(ANNOUNCED_CHAPTERS).read().drop("delivery").withColumnRenamed("ingested_at", "pulled_at")

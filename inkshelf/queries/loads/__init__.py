@@ -4,7 +4,6 @@ import logging
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import datetime
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +37,7 @@ def load_chapters_job(
 ) -> DataFrame:
     """The staged chapters after a whole load, marking those that its feed announced."""
     warehouse = Warehouse(spark, data_dir).branch(out_dir)
-    delivery = Refresh(warehouse, run_time, _starting(start)).load_chapters()
+    delivery = Refresh(warehouse, run_time, {CHAPTERS.load_job: _starting(start)}).load_chapters()
     staged = warehouse.read(CHAPTERS.staged)
     return feeds.mark_new_chapters(staged, warehouse.read(FOLLOWS), delivery.since, "announced")
 
@@ -53,7 +52,7 @@ def load_manga_job(
 ) -> DataFrame:
     """The staged manga after a whole load, marking those that its feed announced."""
     warehouse = Warehouse(spark, data_dir).branch(out_dir)
-    delivery = Refresh(warehouse, run_time, _starting(start), watched_tags).load_manga()
+    delivery = Refresh(warehouse, run_time, {MANGA.load_job: _starting(start)}, watched_tags).load_manga()
     announced = feeds.is_new_manga(delivery.since, watched_tags)
     return warehouse.read(MANGA.staged).withColumn("announced", announced)
 
@@ -165,16 +164,14 @@ def resume_chapter_load(
     Returns the stored chapters, each with the last attempt that wrote it, and the final checkpoint.
     """
     warehouse = Warehouse(spark, data_dir).branch(out_dir)
-    writes = count(1)
 
-    def stop_when_due(_: DataFrame) -> None:
-        if next(writes) == stop_after_windows:
+    def stop_when_due(window: int) -> None:
+        if window == stop_after_windows:
             raise _PlannedStop
 
     first_attempt = clock.now()
     with suppress(_PlannedStop):
-        window_by_window = LoadOptions(end=end, rows_per_write=0)
-        load_windows(warehouse, CHAPTERS, first_attempt, window_by_window, stop_when_due)
+        load_windows(warehouse, CHAPTERS, first_attempt, LoadOptions(end=end), stop_when_due)
 
     restarted, second_attempt = Warehouse(spark, warehouse.root), clock.now()
     load_windows(restarted, CHAPTERS, second_attempt, LoadOptions(end=end))

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from inkshelf.catalogue import Catalogue
 from inkshelf.clock import AS_OF
 from inkshelf.jobs import reporting
+from inkshelf.jobs.staging import merge_captures
 from inkshelf.operators import checks
 from inkshelf.operators.merging import union_all
 from inkshelf.plans import quality
 from inkshelf.plans.resources import RESOURCES
+from inkshelf.queries.staging import PREVIOUS_BUILD
 from inkshelf.sources.schemas import RAW_CHAPTERS, RAW_MANGA
 from inkshelf.sources.warehouse import Warehouse
 
@@ -44,10 +46,16 @@ def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per raw table, how many keys staging holds as they are, holds outdated, lacks, or has alone."""
-    catalogue = Catalogue.open(spark, data_dir)
+    """Per raw table, how many keys staging holds as they are, holds outdated, lacks, or has alone.
+
+    Where staging is not stored yet, this tells what an incremental merge of the captures would leave.
+    """
+    warehouse = Warehouse(spark, data_dir).branch()
+    for resource in RESOURCES:
+        if not warehouse.has(resource.staged):
+            merge_captures(warehouse, resource, PREVIOUS_BUILD, AS_OF)
     return union_all(
-        quality.reconcile(catalogue.read(resource.raw), catalogue.read(resource.staged), resource)
+        quality.reconcile(warehouse.read(resource.raw), warehouse.read(resource.staged), resource)
         for resource in RESOURCES
     )
 

@@ -30,7 +30,7 @@ def manga_detail_lookup(spark: SparkSession, data_dir: str, manga_id: str | None
     if manga_id is None:
         return reads.details(reads.requested_ids(catalogue.requests), catalogue.manga)
     wanted = spark.range(1).select(F.lit(manga_id).alias("manga_id"))
-    return reads.details(materialize(wanted), catalogue.manga.where(F.col("manga_id") == manga_id))
+    return reads.details(materialize(wanted), catalogue.one_manga(manga_id))
 
 
 def manga_chapter_pages(spark: SparkSession, data_dir: str) -> DataFrame:

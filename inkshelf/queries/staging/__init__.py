@@ -9,7 +9,7 @@ from inkshelf.catalogue import Catalogue
 from inkshelf.clock import AS_OF
 from inkshelf.jobs import reporting
 from inkshelf.jobs.landing import land_pages
-from inkshelf.jobs.staging import build_if_missing, rebuild, repair_chapters, stage_incrementally
+from inkshelf.jobs.staging import build_if_missing, merge_captures, rebuild, repair_chapters
 from inkshelf.operators.merging import describe_upsert, union_all
 from inkshelf.plans import landing, staging
 from inkshelf.plans.resources import CHAPTERS, MANGA, RESOURCES, STATISTICS, Resource
@@ -54,14 +54,9 @@ def compile_core_job(
     return reporting.compile_core(Catalogue(warehouse, run_time)).rows
 
 
-def _next_incremental_run(
-    warehouse: Warehouse, resource: Resource, built_at: datetime, run_time: datetime, bound: str
-) -> DataFrame:
-    """Land all captures in raw, merge incrementally, and say what became of each staged row."""
-    build_if_missing(warehouse, resource, built_at)
-    before = warehouse.read(resource.staged)
-    warehouse.table(resource.raw).upsert(land_pages(warehouse, resource))
-    written = stage_incrementally(warehouse, resource, run_time, bound)
+def _next_incremental_run(warehouse: Warehouse, resource: Resource, built_at: datetime, run_time: datetime) -> DataFrame:
+    """Merge the captures, and say what became of each staged row."""
+    before, written = merge_captures(warehouse, resource, built_at, run_time)
     return describe_upsert(before, written.rows, resource.staged.key)
 
 
@@ -74,7 +69,7 @@ def merge_staged_chapters(
 ) -> DataFrame:
     """Staged chapters after merging the raw rows pulled since staging's newest ingestion time."""
     warehouse = Warehouse(spark, data_dir).branch(out_dir)
-    return _next_incremental_run(warehouse, CHAPTERS, built_at, run_time, bound="ingested_at")
+    return _next_incremental_run(warehouse, CHAPTERS, built_at, run_time)
 
 
 def merge_staged_statistics(
@@ -82,7 +77,7 @@ def merge_staged_statistics(
 ) -> DataFrame:
     """Staged statistics after merging the raw rows pulled since staging's newest pull time."""
     warehouse = Warehouse(spark, data_dir).branch(out_dir)
-    return _next_incremental_run(warehouse, STATISTICS, PREVIOUS_BUILD, AS_OF, bound="pulled_at")
+    return _next_incremental_run(warehouse, STATISTICS, PREVIOUS_BUILD, AS_OF)
 
 
 def skipped_late_chapters(

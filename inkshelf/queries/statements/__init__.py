@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkshelf.jobs.audit import parse_log
+from inkshelf.jobs.audit import log_entries, parse_log
 from inkshelf.plans import statements
-from inkshelf.sources.schemas import REQUESTS, STATEMENT_LOG, STATEMENT_STATS
+from inkshelf.sources.schemas import REQUESTS, STATEMENT_STATS
 from inkshelf.sources.warehouse import Warehouse
 
 
@@ -16,7 +16,7 @@ def parse_statement_log(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def statement_executions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged statement with its duration, paired across interleaved sessions."""
-    return statements.executions(Warehouse(spark, data_dir).read(STATEMENT_LOG)).drop("error_message")
+    return statements.executions(log_entries(Warehouse(spark, data_dir))).drop("error_message")
 
 
 def slow_statements(
@@ -30,7 +30,7 @@ def application_statements(
     spark: SparkSession, data_dir: str, app: str = statements.DASHBOARD_APP
 ) -> DataFrame:
     """Every statement of one client application, with its error if it failed."""
-    executed = statements.executions(Warehouse(spark, data_dir).read(STATEMENT_LOG), app)
+    executed = statements.executions(log_entries(Warehouse(spark, data_dir)), app)
     return executed.drop("log_file", "pid", "app")
 
 

@@ -26,12 +26,9 @@ class Checkpoints:
         self._table = table
 
     def get(self, job_name: str) -> Checkpoint | None:
-        row = self._table.find(
-            F.col("job_name") == job_name,
-            F.unix_micros("last_pulled_at").alias("position"),
-            F.unix_micros("updated_at").alias("saved_at"),
-        )
-        if row is None:
+        own = self._table.read().where(F.col("job_name") == job_name)
+        times = own.selectExpr("unix_micros(last_pulled_at) AS position", "unix_micros(updated_at) AS saved_at")
+        if (row := times.coalesce(1).first()) is None:
             return None
         saved_at = None if row.saved_at is None else clock.from_micros(row.saved_at)
         return Checkpoint(clock.from_micros(row.position), saved_at)
@@ -48,7 +45,7 @@ class Checkpoints:
             F.lit(position).alias("last_pulled_at"),
             F.lit(checkpoint.saved_at).alias("updated_at"),
         )
-        self._table.upsert(row)
+        self._table.rewrite(lambda jobs: jobs.where(F.col("job_name") != job_name).union(row).coalesce(1))
         return checkpoint
 
     def rewind(self, job_name: str, by: timedelta) -> datetime | None:

@@ -26,10 +26,15 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The path that sorts last among those matching a glob."""
-        matches = self._system.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+    def modified_at(self, path: str) -> int:
+        return self._system.getFileStatus(self._path(path)).getModificationTime()
+
+    def children(self, folder: str, prefix: str) -> list[str]:
+        """The paths in ``folder`` whose names start with ``prefix``; none if there is no such folder."""
+        if not self.exists(folder):
+            return []
+        names = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
+        return sorted(f"{folder}/{name}" for name in names if name.startswith(prefix))
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

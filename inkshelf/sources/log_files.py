@@ -8,25 +8,28 @@ from inkshelf.sources.scratch import materialize
 
 
 def list_log_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """The ``path`` and the ``log_file`` name of each file that matches; none of them is opened."""
-    return spark.read.format("binaryFile").load(pattern).selectExpr("path", "_metadata.file_name AS log_file")
+    """Each ``log_file`` name that matches, and when it was ``modified_at``; no file is opened."""
+    files = spark.read.format("binaryFile").load(pattern)
+    named = files.selectExpr("_metadata.file_name AS log_file", "modificationTime")
+    return named.groupBy("log_file").agg(F.min("modificationTime").alias("modified_at"))
 
 
-def read_log_files(spark: SparkSession, paths: list[str], after_id: int = 0) -> DataFrame:
-    """The lines of text files, with ids above ``after_id`` that rise along each file.
+def read_log_files(spark: SparkSession, pattern: str, wanted: DataFrame, after_id: int = 0) -> DataFrame:
+    """The lines of the ``wanted`` ones of the listed files, with ids above ``after_id`` that rise along each.
 
     A large file is read in many splits at once. Each split numbers its own lines, and only the
     splits' line counts are added up in order.
     """
-    lines = materialize(
-        spark.read.text(paths).selectExpr(
-            "_metadata.file_name AS log_file",
-            "_metadata.file_path AS file_path",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS read_as",
-            "value AS line",
-        )
+    (oldest,) = wanted.agg(F.unix_micros(F.min("modified_at"))).first()
+    recent = spark.read.text(pattern).where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest)))
+    numbered = recent.selectExpr(
+        "_metadata.file_name AS log_file",
+        "_metadata.file_path AS file_path",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS read_as",
+        "value AS line",
     )
+    lines = materialize(join_lookup(numbered, wanted.select("log_file"), ["log_file"], "inner"))
     split = ["file_path", "split_start"]
     sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("read_as").alias("last"))
     last_id = F.sum("lines").over(Window.orderBy(*split)) + after_id

@@ -12,7 +12,9 @@ class TableSpec:
 
     ``key`` must be unique and the NOT NULL columns filled; a write checks both unless ``checked``
     is off, which is for tables whose only writer cannot break them. ``lineage`` names optional
-    columns in which streams remember the page that a row came from.
+    columns in which streams remember the page that a row came from. Large writes are ``sorted_by``
+    the given columns, or else the key, so that a filter on those skips most of each file. The
+    latest value of the ``tracked`` time columns of a checked table is kept in its version file.
     """
 
     layer: str
@@ -23,6 +25,8 @@ class TableSpec:
     lineage: str = ""
     append_only: bool = False
     checked: bool = True
+    sorted_by: tuple[str, ...] = ()
+    tracked: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -42,6 +46,7 @@ class TableSpec:
 
 
 _RECORD_LINEAGE = "page_id bigint, record_pos int"
+_STAGING_TIMES = ("pulled_at", "ingested_at")
 
 # Captures: written by whatever fetches from the catalogue or ships the logs.
 
@@ -83,6 +88,7 @@ RAW_MANGA = TableSpec(
     "The last stored document of each manga.",
     "manga_id string NOT NULL, pulled_at timestamp, payload string NOT NULL",
     key=("manga_id",),
+    lineage=_RECORD_LINEAGE,
 )
 RAW_CHAPTERS = TableSpec(
     "raw",
@@ -92,6 +98,7 @@ RAW_CHAPTERS = TableSpec(
     payload string NOT NULL""",
     key=("chapter_id",),
     lineage=_RECORD_LINEAGE,
+    sorted_by=("manga_id",),
 )
 RAW_STATISTICS = TableSpec(
     "raw",
@@ -135,6 +142,7 @@ STAGED_MANGA = TableSpec(
     pulled_at timestamp COMMENT 'Start of the run that fetched the document.'""",
     key=("source", "manga_id"),
     lineage=_RECORD_LINEAGE,
+    tracked=_STAGING_TIMES,
 )
 STAGED_CHAPTERS = TableSpec(
     "staging",
@@ -157,6 +165,8 @@ STAGED_CHAPTERS = TableSpec(
     ingested_at timestamp COMMENT 'When this row was last written; the feeds go by it.',
     pulled_at timestamp COMMENT 'Start of the run that fetched the document.'""",
     key=("chapter_id",),
+    sorted_by=("manga_id",),
+    tracked=_STAGING_TIMES,
 )
 STAGED_STATISTICS = TableSpec(
     "staging",
@@ -170,6 +180,7 @@ STAGED_STATISTICS = TableSpec(
     comments_count int COMMENT 'Number of replies in the comment thread.',
     pulled_at timestamp COMMENT 'Start of the refresh that fetched the figures.'""",
     key=("manga_id",),
+    tracked=("pulled_at",),
 )
 
 # Core: what dashboards read.
@@ -248,24 +259,27 @@ CHECK_RESULTS = TableSpec(
     checked=False,
 )
 
-_WINDOW = "cap int, window_start timestamp, window_end timestamp, depth int, records bigint"
 
-WINDOW_PLAN = TableSpec(
-    "operations",
-    "window_plan",
-    "The time windows in which to fetch chapters.",
-    f"{_WINDOW}, too_large boolean",
-    key=("cap", "window_start"),
-    checked=False,
-)
-WINDOW_ERRORS = TableSpec(
-    "operations",
-    "window_errors",
-    "The planned windows that are over the cap and too short to split.",
-    f"{_WINDOW}, error string",
-    key=("cap", "window_start"),
-    checked=False,
-)
+def _waiting(name: str, ids: str) -> TableSpec:
+    about = "Captured records that the load's checkpoint has yet to pass."
+    ddl = f"{ids}, {_RECORD_LINEAGE}, created_at timestamp, payload string"
+    return TableSpec("operations", name, about, ddl, key=(ids.split()[0],), checked=False)
+
+
+def _windows(name: str, description: str, verdict: str) -> TableSpec:
+    ddl = f"cap int, window_start timestamp, window_end timestamp, depth int, records bigint, {verdict}"
+    return TableSpec("operations", name, description, ddl, key=("cap", "window_start"), checked=False)
+
+
+WAITING_MANGA = _waiting("waiting_manga", "manga_id string")
+WAITING_CHAPTERS = _waiting("waiting_chapters", "chapter_id string, manga_id string")
+
+_UNSPLITTABLE = "The planned windows that are over the cap and too short to split."
+
+WINDOW_PLAN = _windows("window_plan", "The time windows in which to fetch chapters.", "too_large boolean")
+WINDOW_ERRORS = _windows("window_errors", _UNSPLITTABLE, "error string")
+MANGA_WINDOW_PLAN = _windows("manga_window_plan", "The time windows in which to fetch manga.", "too_large boolean")
+MANGA_WINDOW_ERRORS = _windows("manga_window_errors", _UNSPLITTABLE, "error string")
 
 # Quarantine: what was set aside, with the reason and the text at fault.
 
@@ -320,15 +334,21 @@ def _outbox(name: str, description: str, ddl: str) -> TableSpec:
     return TableSpec("outbox", name, description, ddl, append_only=True, checked=False)
 
 
-_FEED_RUN = "run_at timestamp, previous_run_at timestamp"
+_FEED_RUN = "delivery bigint, run_at timestamp, previous_run_at timestamp"
 _MESSAGE = "message_title string, url string, description string, thumbnail_url string"
 _DOCUMENT = """feed string, manga_id string, content string, has_thumbnail boolean,
     plain_json string, embed_json string"""
+_CHAPTER_HEADING = "chapter_count bigint, message_title string, url string, thumbnail_url string"
 
 CHAPTER_MESSAGES = _outbox(
     "chapter_messages",
-    "One message per followed manga and run; a very long one comes in numbered parts.",
-    f"manga_id string, part bigint, chapter_count bigint, {_MESSAGE}, {_FEED_RUN}",
+    "One message per followed manga and delivery. Its text is in chapter_message_lines.",
+    f"manga_id string, {_CHAPTER_HEADING}, {_FEED_RUN}",
+)
+CHAPTER_MESSAGE_LINES = _outbox(
+    "chapter_message_lines",
+    "The numbered lines of the chapter messages, one per chapter, each beside its message's heading.",
+    f"manga_id string, line_number bigint, line string, {_CHAPTER_HEADING}, {_FEED_RUN}",
 )
 MANGA_MESSAGES = _outbox(
     "manga_messages",

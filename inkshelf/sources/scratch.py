@@ -69,6 +69,16 @@ def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) ->
         return _stored(compute(), path)
 
 
+def materialize_apart(rows: DataFrame, column: str) -> dict[int, DataFrame]:
+    """Compute ``rows`` once, into files of their own for each of the few numbers in ``column``."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "parts")
+    rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+    reader = spark.read.schema(rows.drop(column).schema)
+    folders = Files(spark, path).children(path, f"{column}=")
+    return {int(folder.rpartition("=")[2]): reader.parquet(folder) for folder in folders}
+
+
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,28 +1,37 @@
 """Keyed Parquet tables that a failed write cannot damage.
 
 Plain Parquet has no MERGE, and overwriting a folder loses the table if the job dies halfway. So
-every write goes to a new folder and is checked there. Only then does a small version file, which
-lists the table's folders, make it visible. An upsert therefore costs what its own rows cost,
-whatever the size of the table, and a read lets later folders win. Nothing is ever deleted.
+every write goes to new folders and is checked there. Only then does a small version file, which
+lists the table's folders, make it visible. Nothing is ever deleted.
+
+No key is in two folders, so a read is a plain scan. A write is split into buckets by the hash of
+its key, and an upsert rewrites only the buckets that hold a row which it replaces.
 """
 
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+import re
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from math import ceil
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField
 
 from inkshelf.errors import EmptyBackfill, SchemaMismatch
-from inkshelf.operators.constraints import conform, enforce
-from inkshelf.operators.merging import keep_last, union_all, upsert
-from inkshelf.operators.shaping import estimated_bytes
+from inkshelf.operators.constraints import Tally, conform, enforce
+from inkshelf.operators.merging import with_keys, without_keys
+from inkshelf.operators.shaping import UNKNOWN_BYTES, input_bytes
+from inkshelf.sources.exports import check_export
 from inkshelf.sources.files import Files
 from inkshelf.sources.schemas import TableSpec
+from inkshelf.sources.scratch import materialize
 
-MAX_FOLDERS = 12
+BUCKET_BYTES = 512 << 20
+# Writes of a single bucket are merged into one when there are this many.
+MAX_SMALL_WRITES = 12
 
 # The write modes of the jobs: the first two upsert, the last one replaces.
 WRITE_MODES = ("incremental", "manual_run", "backfill")
@@ -30,6 +39,8 @@ WRITE_MODES = ("incremental", "manual_run", "backfill")
 Notes = Mapping[str, object]
 
 _REJECTED = StructField("rejected", BooleanType())
+_ONLY_BUCKET = "0of1"
+_BUCKET_FOLDER = r"/[0-9a-f]{32}/(?:rejected=\w+/)?bucket=((\d+)of(\d+))"
 
 
 def replaces_table(mode: str) -> bool:
@@ -43,13 +54,15 @@ class Version:
     """The content of a version file. Number 0 stands for rows inherited from elsewhere.
 
     ``notes`` let a writer record, in the same atomic step, which piece of work a write was.
+    ``greatest`` has the latest time ever written to each tracked column, where that is known.
     """
 
     number: int
     folders: list[str]
     columns: dict[str, str]
     description: str
-    notes: dict[str, object]
+    notes: dict[str, object] = field(default_factory=dict)
+    greatest: dict[str, int | None] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -65,196 +78,215 @@ class Written:
 
 
 class StoredTable:
-    """The table ``spec`` at ``location``, which starts out as the ``inherited`` folders, if any."""
+    """The table ``spec`` at ``location``. It starts out as its ``origin``: an export or another table."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        spec: TableSpec,
-        location: str,
-        inherited: Sequence[str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, spec: TableSpec, location: str, origin: "str | StoredTable | None"):
         self.spec = spec
         self._spark = spark
         self._location = location
-        self._inherited = inherited
+        self._origin = origin
         self._files = Files(spark, location)
         self._columns = {f.name: f.dataType.simpleString() for f in spec.stored_schema}
         self._lineage = [name for name in self._columns if name not in spec.columns]
 
     def exists(self) -> bool:
-        return self._inherited is not None or self._newest_version_file() is not None
-
-    def version(self) -> Version:
-        newest = self._newest_version_file()
-        if newest is None:
-            return Version(0, list(self._inherited or []), self._columns, self.spec.description, notes={})
-        return Version(**json.loads(self._files.read_text(newest)))
+        return self._origin is not None or self._files.exists(self._version_file(1))
+
+    def version(self, checked: bool = False) -> Version:
+        """The newest version. If ``checked``, its files must have the declared columns."""
+        if number := self._newest_number():
+            version = Version(**json.loads(self._files.read_text(self._version_file(number))))
+            changed = sorted({name for name, _ in version.columns.items() ^ self._columns.items()})
+            if checked and changed:
+                raise SchemaMismatch(f"the stored table {self.spec.name} differs in {', '.join(changed)}; rebuild it")
+            return version
+        if isinstance(self._origin, StoredTable):
+            return replace(self._origin.version(checked), number=0)
+        if checked and self._origin:
+            check_export(self._spark, self.spec, self._origin)
+        return Version(0, [self._origin] if self._origin else [], self._columns, self.spec.description)
 
     def folders(self) -> list[str]:
-        """The folders that make up the table now, oldest first."""
-        return self._require_declared_columns().folders
+        return self.version(checked=True).folders
 
     def read(self, lineage: bool = False) -> DataFrame:
         """The table as it is now; later writes do not change the result."""
-        rows = self._resolve(self.folders())
+        rows = self._scan(self.folders())
         return rows if lineage else rows.drop(*self._lineage)
 
-    def find(self, key_matches: Column, *columns: Column) -> Row | None:
-        """The current row of one key, without the shuffle that resolving all keys would take."""
-        folders = self.folders()
-        if not folders:
-            return None
-        candidates = self._numbered(folders).where(key_matches).select("_folder", *columns)
-        one_per_folder = candidates.collect()
-        return max(one_per_folder, key=lambda row: row["_folder"], default=None)
+    def lookup(self, *key: object) -> DataFrame:
+        """The row with this key, if any. Only its own bucket of each write is opened."""
+        values = [F.lit(value).cast(self._columns[name]) for name, value in zip(self.spec.key, key, strict=True)]
+        (hashed,) = self._spark.range(0, 1, 1, numPartitions=1).select(F.xxhash64(*values)).first()
+        buckets = {folder: re.search(_BUCKET_FOLDER, folder) for folder in self.folders()}
+        rows = self._scan([folder for folder, at in buckets.items() if not at or hashed % int(at[3]) == int(at[2])])
+        for name, value in zip(self.spec.key, values):
+            rows = rows.where(F.col(name) == value)
+        return rows.drop(*self._lineage)
+
+    def greatest(self, column: str) -> int | None:
+        """The latest time in a column, in microseconds. For a tracked one, the version file tells."""
+        known = self.version(checked=True).greatest
+        return known[column] if column in known else self.read().select(F.unix_micros(F.max(column))).first()[0]
 
     def create(self) -> None:
         """Make the table exist, empty, unless it already does."""
         if not self.exists():
-            self._commit(self.version(), [])
+            self.note({})
 
-    def replace(self, rows: DataFrame, allow_empty: bool = True) -> Written:
-        return self._publish(self._stash(rows), replace=True, allow_empty=allow_empty)
+    def note(self, notes: Notes) -> None:
+        """Record ``notes`` without changing any row."""
+        self._commit(lambda version: version, notes)
+
+    def replace(self, rows: DataFrame, allow_empty: bool = True, notes: Notes | None = None) -> Written:
+        return self._publish(self._store(rows, whole=True), notes, whole=True, allow_empty=allow_empty)
 
     def upsert(self, rows: DataFrame, notes: Notes | None = None) -> Written:
         """Insert new keys and replace every column of known ones."""
         if self.spec.append_only:
             raise ValueError(f"{self.spec.name} is append-only")
-        return self._add(rows, notes)
+        return self._publish(self._store(rows), notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> Written:
         if not self.spec.append_only:
             raise ValueError(f"{self.spec.name} is keyed; upsert into it")
-        return self._add(rows, notes)
+        return self._publish(self._store(rows), notes)
 
-    def write(self, rows: DataFrame, mode: str) -> Written:
+    def write(self, rows: DataFrame, mode: str, notes: Notes | None = None) -> Written:
         """Upsert or replace, by write mode. A backfill refuses to leave the table empty."""
         if replaces_table(mode):
-            return self.replace(rows, allow_empty=False)
-        return self.upsert(rows)
+            return self.replace(rows, allow_empty=False, notes=notes)
+        return self.upsert(rows, notes)
 
     def write_diverting(
-        self, rows: DataFrame, rejected: Column, quarantine: "StoredTable", replace: bool = False
+        self,
+        rows: DataFrame,
+        rejected: Column,
+        quarantine: "StoredTable",
+        replace: bool = False,
+        notes: Notes | None = None,
     ) -> Written:
         """Store ``rows`` here, and the ``rejected`` ones in ``quarantine``, in a single pass.
 
         ``rows`` has the columns of both tables.
         """
-        if not replace:
-            self._require_declared_columns()
-        own = self.spec.stored_schema
-        extra = [field for field in quarantine.spec.stored_schema if field.name not in own.names]
-        flagged = conform(rows.withColumn(_REJECTED.name, rejected), [*own, *extra, _REJECTED], self._lineage)
+        extra = [field for field in quarantine.spec.stored_schema if field.name not in self._columns]
         for_rejects = {field.name: F.when(F.col(_REJECTED.name), F.col(field.name)) for field in extra}
-        folder = self._new_folder()
-        flagged.withColumns(for_rejects).write.partitionBy(_REJECTED.name).parquet(folder)
+        flagged = rows.withColumn(_REJECTED.name, rejected).withColumns(for_rejects)
+        folder = self._store(flagged, replace, [*extra, _REJECTED])
         quarantine._publish(f"{folder}/{_REJECTED.name}=true")
-        return self._publish(f"{folder}/{_REJECTED.name}=false", replace=replace)
+        return self._publish(f"{folder}/{_REJECTED.name}=false", notes, whole=replace)
 
-    def note(self, notes: Notes) -> None:
-        """Record ``notes`` without changing any row."""
-        self._commit_on_newest([], notes=notes)
+    def rewrite(self, change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Write the whole table anew, after a ``change`` that keeps its constraints, as one set of buckets."""
 
-    def compact(self, start: int = 0) -> None:
-        """Fold the folders from number ``start`` on into one, which makes reads cheaper.
+        def rewritten(version: Version) -> Version:
+            folder = self._store(change(self._scan(version.folders)), whole=True)
+            return replace(version, folders=self._buckets_in(folder))
 
-        If another writer gets in between, its write stands and the folding is dropped.
-        """
-        version = self._require_declared_columns()
-        kept, to_fold = version.folders[:start], version.folders[start:]
-        if len(to_fold) > 1:
-            self._commit(version, [*kept, self._stash(self._resolve(to_fold))])
-
-    def _newest_version_file(self) -> str | None:
-        folder = self._files.last_match(f"{self._location}/versions/[0-9]*")
-        return folder and f"{folder}/version.json"
-
-    def _require_declared_columns(self) -> Version:
-        version = self.version()
-        changed = {name for name, _ in version.columns.items() ^ self._columns.items()}
-        if changed:
-            raise SchemaMismatch(
-                f"the stored table {self.spec.name} differs from its declaration in "
-                f"{', '.join(sorted(changed))}; rebuild it"
-            )
-        return version
+        self._commit(rewritten)
+
+    def _version_file(self, number: int) -> str:
+        return f"{self._location}/versions/{number:012d}/version.json"
+
+    def _newest_number(self) -> int:
+        """Versions are numbered without gaps, so doubling and halving finds the last without a listing."""
+
+        def is_free(number: int) -> bool:
+            return not self._files.exists(self._version_file(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             # Emptied by a filter, the optimizer knows it to be empty and drops any join with it.
-            return conform(self._spark.range(1), self.spec.stored_schema, self._columns).where("false")
+            return conform(self._spark.range(1).drop("id"), self.spec.stored_schema, self._columns).where("false")
         return self._spark.read.schema(self.spec.stored_schema).parquet(*folders)
 
-    def _numbered(self, folders: Sequence[str]) -> DataFrame:
-        return union_all(
-            self._scan([folder]).withColumn("_folder", F.lit(number))
-            for number, folder in enumerate(folders)
-        )
-
-    def _resolve(self, folders: Sequence[str]) -> DataFrame:
-        if len(folders) < 2 or self.spec.append_only:
-            return self._scan(folders)
-        base, *later = folders
-        changes = self._scan(later)
-        changed_keys = changes.select(*self.spec.key)
-        if len(later) > 1:
-            changes = keep_last(self._numbered(later), self.spec.key, ["_folder"]).drop("_folder")
-        return upsert(self._scan([base]), changes, self.spec.key, changed_keys)
-
-    def _new_folder(self) -> str:
-        return f"{self._location}/data/{uuid4().hex}"
-
-    def _stash(self, rows: DataFrame) -> str:
-        folder = self._new_folder()
-        conform(rows, self.spec.stored_schema, self._lineage).write.parquet(folder)
+    def _buckets_in(self, folder: str) -> list[str]:
+        return self._files.children(folder, "bucket=")
+
+    def _store(self, rows: DataFrame, whole: bool = False, diverted: Sequence[StructField] = ()) -> str:
+        """Write ``rows``, the ``whole`` table or a part of it, to a new folder of buckets."""
+        if not whole:
+            self.version(checked=True)
+        rows = conform(rows, [*self.spec.stored_schema, *diverted], self._lineage)
+        # A whole table is about as large as its input. A part may be any share of it, and is measured.
+        if input_bytes(rows) >= (UNKNOWN_BYTES if whole else BUCKET_BYTES):
+            rows = materialize(rows)
+        bucket = self._bucket_for(rows)
+        if not diverted:
+            return self._write_buckets(rows.withColumn("bucket", bucket))
+        # The quarantine has a key of its own.
+        bucket = F.when(F.col(_REJECTED.name), _ONLY_BUCKET).otherwise(bucket)
+        return self._write_buckets(rows.withColumn("bucket", bucket), _REJECTED.name)
+
+    def _bucket_for(self, rows: DataFrame) -> Column:
+        count = ceil(input_bytes(rows) / BUCKET_BYTES)
+        number = F.pmod(F.xxhash64(*self.spec.key or self.spec.columns), F.lit(count))
+        return F.format_string(f"%dof{count}", number) if count > 1 else F.lit(_ONLY_BUCKET)
+
+    def _write_buckets(self, rows: DataFrame, *apart: str) -> str:
+        if input_bytes(rows) > BUCKET_BYTES:
+            order = self.spec.sorted_by or self.spec.key
+            rows = rows.hint("rebalance", "bucket").sortWithinPartitions(*apart, "bucket", *order)
+        folder = f"{self._location}/data/{uuid4().hex}"
+        rows.write.partitionBy(*apart, "bucket").parquet(folder)
         return folder
 
-    def _add(self, rows: DataFrame, notes: Notes | None) -> Written:
-        self._require_declared_columns()
-        return self._publish(self._stash(rows), notes=notes)
-
-    def _publish(
-        self,
-        folder: str,
-        replace: bool = False,
-        allow_empty: bool = True,
-        notes: Notes | None = None,
-    ) -> Written:
-        added = [folder] if self._files.exists(folder) else []
-        rows, spec = self._scan(added), self.spec
-        counted = enforce(rows, spec.key, spec.required, spec.name) if spec.checked else None
-        written = Written(rows.drop(*self._lineage), counted)
-        if not allow_empty and not written.count:
+    def _publish(self, folder: str, notes: Notes | None = None, whole: bool = False, allow_empty: bool = True) -> Written:
+        added, spec = self._buckets_in(folder), self.spec
+        if not added and not allow_empty:
             raise EmptyBackfill(f"refusing to replace {spec.name} with no rows")
-        folders = self._commit_on_newest([] if counted == 0 else added, replace, notes)
-        if len(folders) > MAX_FOLDERS:
-            self.compact(self._first_to_fold(folders))
-        return written
-
-    def _commit_on_newest(
-        self, added: list[str], replace: bool = False, notes: Notes | None = None
-    ) -> list[str]:
-        """Commit on top of whatever other writers have committed meanwhile. Returns the folders."""
+        rows, tally = self._scan(added), Tally(None if added else 0, dict.fromkeys(spec.tracked))
+        if added and spec.checked:
+            tally = enforce(rows, spec.key, spec.required, spec.name, spec.tracked)
+
+        def extended(version: Version) -> Version:
+            if whole or not version.folders:
+                return replace(version, folders=added, greatest=tally.greatest)
+            kept = self._make_room(version.folders, rows) if added else version.folders
+            times = {name: {time, tally.greatest[name]} - {None} for name, time in version.greatest.items()}
+            greatest = {name: max(known, default=None) for name, known in times.items()}
+            return replace(version, folders=kept + added, greatest=greatest)
+
+        self._commit(extended, notes, checked=not whole)
+        return Written(rows.drop(*self._lineage), tally.rows)
+
+    def _make_room(self, folders: list[str], incoming: DataFrame) -> list[str]:
+        """Folders with the same rows but for the ``incoming`` keys. Only keys are read to find those."""
+        key, path = self.spec.key, F.col("_metadata.file_path")
+        buckets = {folder: re.search(_BUCKET_FOLDER, folder) for folder in folders}
+        small = {folder for folder, at in buckets.items() if at and at[1] == _ONLY_BUCKET}
+        touched = small if len(small) >= MAX_SMALL_WRITES else set()
+        if not self.spec.append_only:
+            stored = self._scan(folders).select(*key, F.regexp_extract(path, _BUCKET_FOLDER, 0).alias("folder"))
+            holding = {row.folder for row in with_keys(stored, incoming, key).select("folder").distinct().collect()}
+            touched = touched | {folder for folder, at in buckets.items() if (at[0] if at else "") in holding}
+        if not touched:
+            return folders
+
+        # Rows stay in their bucket. Those of exports and of small writes are dealt out by their joint size.
+        unsplit = self._scan([folder for folder in touched if folder in small or not buckets[folder]])
+        own = F.regexp_extract(path, _BUCKET_FOLDER, 1)
+        bucket = F.when(own.isin("", _ONLY_BUCKET), self._bucket_for(unsplit)).otherwise(own)
+        rows = self._scan(sorted(touched)).withColumn("bucket", bucket)
+        folder = self._write_buckets(rows if self.spec.append_only else without_keys(rows, incoming, key))
+        return [kept for kept in folders if kept not in touched] + self._buckets_in(folder)
+
+    def _commit(self, change: Callable[[Version], Version], notes: Notes | None = None, checked: bool = True) -> None:
+        """Apply ``change`` to the newest version, and again if another writer commits first."""
         while True:
-            version = self.version()
-            folders = added if replace else version.folders + added
-            if self._commit(version, folders, notes):
-                return folders
-
-    def _commit(self, previous: Version, folders: list[str], notes: Notes | None = None) -> bool:
-        number, notes = previous.number + 1, {**previous.notes, **(notes or {})}
-        version = Version(number, folders, self._columns, self.spec.description, notes)
-        path = f"{self._location}/versions/{number:012d}/version.json"
-        return self._files.create_text(path, json.dumps(asdict(version), indent=2))
-
-    def _first_to_fold(self, folders: Sequence[str]) -> int:
-        """Fold the newest folders, and older ones only once the newer have grown to their size.
-
-        This way a large base is not rewritten for the sake of small changes.
-        """
-        sizes = [estimated_bytes(self._scan([folder])) for folder in folders]
-        start = len(sizes) - 2
-        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
-            start -= 1
-        return start
+            previous = self.version(checked)
+            version = replace(
+                change(previous),
+                number=previous.number + 1,
+                columns=self._columns,
+                description=self.spec.description,
+                notes={**previous.notes, **(notes or {})},
+            )
+            if self._files.create_text(self._version_file(version.number), json.dumps(asdict(version), indent=2)):
+                return

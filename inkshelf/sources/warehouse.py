@@ -4,10 +4,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkshelf.errors import InkshelfError, SchemaMismatch, TableNotFound
-from inkshelf.operators.constraints import conform
+from inkshelf.errors import InkshelfError, TableNotFound
 from inkshelf.session import accept_repeated_json_keys
 from inkshelf.sources.checkpoints import Checkpoints
+from inkshelf.sources.exports import check_export
 from inkshelf.sources.files import Files
 from inkshelf.sources.schemas import CHECKPOINTS, TABLES, TableSpec
 from inkshelf.sources.scratch import scratch_path
@@ -55,11 +55,14 @@ class Warehouse:
     def has(self, spec: TableSpec) -> bool:
         return self.table(spec).exists()
 
-    def read(self, spec: TableSpec) -> DataFrame:
+    def existing(self, spec: TableSpec) -> StoredTable:
         table = self.table(spec)
         if not table.exists():
             raise TableNotFound(f"no table {spec.name} in {self.root}")
-        return table.read()
+        return table
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        return self.existing(spec).read()
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -73,13 +76,10 @@ class Warehouse:
         return self._origin.export_of(spec)
 
     def check_exports(self) -> None:
-        """Fail on an export that lacks a declared column, which reading would fill with nulls."""
+        """Fail now on any export that would fail when it is first used."""
         for spec in TABLES.values():
             if self._files.exists(self._export_path(spec)):
-                try:
-                    conform(self.spark.read.parquet(self._export_path(spec)), spec.schema)
-                except SchemaMismatch as mismatch:
-                    raise SchemaMismatch(f"{spec.name}: {mismatch}") from None
+                check_export(self.spark, spec, self._export_path(spec))
 
     @property
     def checkpoints(self) -> Checkpoints:
@@ -98,10 +98,10 @@ class Warehouse:
     def _export_path(self, spec: TableSpec) -> str:
         return self.path(f"{spec.name}.parquet")
 
-    def _inherited(self, spec: TableSpec) -> list[str] | None:
+    def _inherited(self, spec: TableSpec) -> str | StoredTable | None:
         if self._files.exists(self._export_path(spec)):
-            return [self._export_path(spec)]
+            return self._export_path(spec)
         if self._origin is None:
             return None
         table = self._origin.table(spec)
-        return table.folders() if table.exists() else None
+        return table if table.exists() else None

@@ -90,6 +90,22 @@ def stored_chapter(document: dict, pulled_at: datetime | None = day(1, 1)) -> tu
     return document["id"], document["relationships"][-1]["id"], pulled_at, json.dumps(document)
 
 
+def published(chapter_id: str, at: datetime, manga_id: str | None = "m1", **attributes) -> dict:
+    return chapter(chapter_id, manga_id, publishAt=at.isoformat(), **attributes)
+
+
+def mangas(*documents: dict) -> list[tuple]:
+    return [stored_manga(document) for document in documents]
+
+
+def chapters(*documents: dict) -> list[tuple]:
+    return [stored_chapter(document) for document in documents]
+
+
+def figures(manga_id: str, follows: object, pulled_at: datetime = day(1, 1), **rating) -> tuple:
+    return manga_id, json.dumps({"follows": follows, "rating": rating}), pulled_at
+
+
 def page(page_id: int, *records, fetched_at: datetime = day(6, 30)) -> tuple:
     return page_id, fetched_at, json.dumps({"data": records})
 

@@ -98,6 +98,9 @@ def test_a_feed_can_be_rewound_and_read_with_sql(warehouse_with, tmp_path, capsy
     "command, arguments, complaint",
     [
         ("run", ["load_everything"], "unknown job"),
+        ("run", ["--mode", "backfill"], "which load"),
+        ("run", ["check", "--start", "2025-01-01"], "takes no mode"),
+        ("run", ["load_chapters", "--mode", "backfill", "--max-records", "5"], "cut short"),
         ("query", ["manga_list_page", "--param", "limit=101"], "limit"),
         ("query", ["error_rates", "--param", "limit=1"], "takes nothing"),
         ("query", ["error_rates"], "no table api_requests"),

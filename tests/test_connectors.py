@@ -51,6 +51,13 @@ def test_an_upsert_leaves_the_columns_that_it_does_not_send(spark, database):
     assert stored == [("", 1, None), ("7f", 50, None), ("new", None, "N")]
 
 
+def test_columns_may_have_other_names_in_the_database(spark, database):
+    theirs = replace(BOOKS, ddl=BOOKS.ddl.replace("id ", "isbn ").replace("tags ", "genres "), key=("isbn",))
+    renaming = Database(spark, replace(database._profile, columns={"books": {"id": "isbn", "tags": "genres"}}))
+    renaming.write(frame(spark, BOOKS, SHELF), BOOKS)
+    assert rows_of(renaming.read(BOOKS)) == rows_of(database.read(theirs)) == SHELF
+
+
 def test_a_backfill_replaces_the_table_but_never_with_nothing_or_with_repeats(spark, database):
     database.write(frame(spark, BOOKS, SHELF), BOOKS)
     database.write(frame(spark, BOOKS, SHELF[:1]), BOOKS, "backfill")

@@ -2,9 +2,11 @@
 
 import json
 from datetime import timedelta
+from itertools import count
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from inkshelf.catalogue import Catalogue
 from inkshelf.clock import parse_start
@@ -12,7 +14,8 @@ from inkshelf.errors import ConstraintViolation, EmptyBackfill
 from inkshelf.jobs import audit, feeds, loading, reporting
 from inkshelf.jobs.loading import LoadOptions
 from inkshelf.jobs.refresh import Refresh
-from inkshelf.plans.feeds import chapter_messages, new_chapters, whole_messages
+from inkshelf.plans import landing
+from inkshelf.plans.feeds import whole_messages
 from inkshelf.plans.resources import CHAPTERS, MANGA, STATISTICS
 from inkshelf.sources import schemas
 from tests.builders import (
@@ -68,7 +71,8 @@ def test_a_chapter_load_killed_before_every_commit_ends_as_an_unbroken_one(june)
         ("w3a", NOW, None),
         ("w3b", day(1, 1), 9),
     ]
-    assert rows_of(june.read(schemas.CHAPTER_MESSAGES), "message_title", "description") == [
+    assert rows_of(june.read(schemas.CHAPTER_MESSAGES), "manga_id", "chapter_count") == [("m1", 2)]
+    assert rows_of(whole_messages(june.read(schemas.CHAPTER_MESSAGE_LINES)), "message_title", "description") == [
         ("New chapters: Followed m1", f"[Ch. 1 — Start]({LINK}w1)\n[Ch. ?]({LINK}undated)")
     ]
     assert column_of(june.read(schemas.REJECTED_CAPTURES), "reason") == ["no_body"]
@@ -79,11 +83,12 @@ def test_a_chapter_load_killed_before_every_commit_ends_as_an_unbroken_one(june)
 def test_the_checkpoint_trails_the_writes_and_passes_empty_windows(june):
     seen = []
 
-    def watch(rows):
-        seen.append((june.checkpoints.position("load_chapters"), column_of(rows, "chapter_id")))
+    def watch(window):
+        stored = column_of(june.read(CHAPTERS.raw).where(F.col("pulled_at") == NOW), "chapter_id")
+        seen.append((window, june.checkpoints.position("load_chapters"), len(stored)))
 
-    loading.load_windows(june, CHAPTERS, NOW, LoadOptions(rows_per_write=2), watch)
-    assert seen == [(day(6, 1), ["undated", "w1"]), (day(6, 8), ["w3a", "w3b"]), (day(6, 22), [])]
+    loading.load_windows(june, CHAPTERS, NOW, after_window=watch)
+    assert seen == [(1, day(6, 1), 2), (2, day(6, 8), 2), (3, day(6, 15), 4), (4, day(6, 22), 4), (5, day(6, 22), 4)]
     assert june.checkpoints.position("load_chapters") == NOW
 
 
@@ -120,11 +125,62 @@ def test_an_undated_record_is_loaded_again_only_when_it_is_captured_again(wareho
     assert load(day(7, 4), first, start=day(7, 1)) == ["a", "b"]
 
 
-def test_older_captures_can_be_left_unread(warehouse_with):
-    pages = [page(n, manga(f"m{n}"), fetched_at=day(6, n)) for n in (1, 2, 3)]
-    warehouse = warehouse_with(manga_pages=pages)
-    loading.load_windows(warehouse, MANGA, NOW, LoadOptions(fetched_since=day(6, 2)))
-    assert column_of(warehouse.read(MANGA.raw), "manga_id") == ["m2", "m3"]
+def test_a_stopped_load_resumes_at_its_window_and_stages_both_runs(june):
+    saves, later = count(1), NOW + timedelta(hours=1)
+    with pytest.raises(Killed), killed_at(lambda path: "job_checkpoints" in path and next(saves) == 3):
+        loading.load_documents(june, CHAPTERS, NOW)
+    assert june.checkpoints.position("load_chapters") == day(6, 15)
+    resumed = loading.load_documents(june, CHAPTERS, later)
+    assert column_of(resumed.rows, "chapter_id") == ["too new", "undated", "w3a", "w3b"]
+    staged = dict(rows_of(june.read(CHAPTERS.staged), "chapter_id", "pulled_at"))
+    assert staged == {"w1": NOW, "w3a": later, "undated": later, "too new": later, "w3b": day(1, 1)}
+
+
+@pytest.fixture
+def parsed_pages(monkeypatch) -> list[int]:
+    """The ids of all pages whose bodies are handed to the parser."""
+    parsed, unpack = [], landing.unpack
+    monkeypatch.setattr(landing, "unpack", lambda *given: parsed.extend(column_of(given[0], "page_id")) or unpack(*given))
+    return parsed
+
+
+def test_a_page_is_parsed_once_and_its_records_wait_until_they_are_due(warehouse_with, parsed_pages):
+    def load(run_time, *pages):
+        warehouse = warehouse_with(chapter_pages=list(pages), job_checkpoints=[("load_chapters", day(6, 1), None)])
+        return rows_of(loading.load_windows(warehouse, CHAPTERS, run_time).rows, "chapter_id", "page_id")
+
+    first = page(1, *(chapter(name, created=day(6, number)) for name, number in zip("abc", (1, 3, 4))))
+    second = page(2, chapter("c", created=day(6, 4), title="Edited"))
+    assert load(day(6, 2), first) == [("a", 1)]
+    assert load(day(6, 3), first) == []
+    assert load(day(6, 5), first, second) == [("b", 1), ("c", 2)]
+    assert parsed_pages == [1, 2]
+
+    warehouse_with().checkpoints.rewind("load_chapters", timedelta(days=2))
+    assert load(day(6, 6), first, second) == [("b", 1), ("c", 2)]
+
+
+def test_a_run_without_new_pages_leaves_old_figures_old(warehouse_with, parsed_pages):
+    warehouse = warehouse_with(manga_responses=[("a", None, "{}")], statistics_pages=[statistics_page(1, NOW, a={})])
+    assert [loading.load_statistics(warehouse, run_time).count for run_time in (NOW, day(10, 1))] == [1, 0]
+    assert column_of(warehouse.read(STATISTICS.staged), "pulled_at") == [NOW] and parsed_pages == [1]
+
+
+def test_late_ratings_reopen_their_sync_but_yield_to_a_later_one(warehouse_with):
+    pages = [(*page(n, *map(manga, names)), n, "follows") for n, names in enumerate(["z", "ab", "b"], 1)]
+    assert loading.sync_follows(warehouse_with(follow_pages=pages), NOW).count == 3
+    ratings = json.dumps({"ratings": {"a": {"rating": 3}, "b": {"rating": 4}}})
+    warehouse = warehouse_with(follow_pages=[*pages, (4, NOW, ratings, 2, "ratings")])
+    assert [loading.sync_follows(warehouse, NOW).count for _ in range(2)] == [2, 0]
+    assert rows_of(warehouse.read(schemas.FOLLOWS), "manga_id", "rating") == [("a", 3), ("b", None), ("z", None)]
+
+
+def test_a_backfill_cannot_be_capped_and_leaves_the_checkpoint_alone(june):
+    with pytest.raises(ValueError, match="backfill"):
+        LoadOptions("backfill", max_records=5)
+    loading.load_documents(june, CHAPTERS, NOW, LoadOptions("backfill", end=day(6, 10)))
+    assert column_of(june.read(CHAPTERS.raw), "chapter_id") == ["too old", "undated", "w1"]
+    assert june.checkpoints.position("load_chapters") == day(6, 1)
 
 
 @pytest.mark.parametrize("start", [day(6, 1), NOW])
@@ -209,15 +265,17 @@ def test_an_unreadable_checkpoint_store_is_not_a_first_run(horror, tmp_path):
     assert horror.table(schemas.CHECKPOINTS).version().number == 0
 
 
-def test_a_long_message_comes_in_parts_that_add_up_to_the_whole(warehouse_with):
-    ids = [f"c{number}" for number in range(7)]
-    chapters = [stored_chapter(chapter(each)) for each in ids]
-    catalogue = Catalogue(warehouse_with(chapter_responses=chapters, user_follows=[follow("m1")]))
-    new = new_chapters(catalogue.chapters, catalogue.follows, day(1, 1) - timedelta(1))
-    parts = chapter_messages(new, catalogue.manga, lines_per_part=3)
-    assert rows_of(parts, "part", "chapter_count") == [(1, 7), (2, 7), (3, 7)]
+def test_a_message_of_any_length_is_one_row_with_numbered_lines(warehouse_with):
+    ids = [f"c{number:05}" for number in range(10_001)]
+    warehouse = warehouse_with(
+        chapter_responses=[stored_chapter(chapter(each), NOW) for each in ids],
+        user_follows=[follow("m1")],
+        job_checkpoints=[(feeds.CHAPTER_FEED, day(6, 1), None)],
+    )
+    lines = feeds.announce_chapters(warehouse, NOW).rows
+    assert rows_of(warehouse.read(schemas.CHAPTER_MESSAGES), "manga_id", "chapter_count") == [("m1", 10_001)]
     whole = "\n".join(f"[Ch. ?]({LINK}{each})" for each in ids)
-    assert column_of(whole_messages(parts), "description") == [whole]
+    assert column_of(whole_messages(lines), "description") == [whole]
 
 
 def test_a_failed_core_rebuild_keeps_the_previous_table(warehouse_with):
@@ -232,7 +290,7 @@ def test_a_failed_core_rebuild_keeps_the_previous_table(warehouse_with):
 def test_windows_that_cannot_be_split_are_stored_beside_the_plan(warehouse_with):
     burst = [stored_chapter(chapter(each, created=day(6, 1))) for each in "abc"]
     warehouse = warehouse_with(chapter_responses=burst)
-    reporting.plan_windows(warehouse, CHAPTERS.grid(day(6, 1), NOW), caps=[3, 4])
+    reporting.plan_windows(warehouse, CHAPTERS, CHAPTERS.grid(day(6, 1), NOW), caps=[3, 4])
     errors = warehouse.read(schemas.WINDOW_ERRORS)
     assert rows_of(errors, "cap", "window_start", "records") == [(3, day(6, 1), 3)]
 

@@ -1,5 +1,6 @@
 """Stored tables, warehouses, checkpoints and scratch space."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
@@ -11,6 +12,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from inkshelf.clock import to_micros
 from inkshelf.errors import (
     ConstraintViolation,
     EmptyBackfill,
@@ -18,11 +20,13 @@ from inkshelf.errors import (
     SchemaMismatch,
     TableNotFound,
 )
+from inkshelf.queries.staging import merge_staged_chapters
 from inkshelf.sources import schemas, scratch, table
 from inkshelf.sources.files import Files
 from inkshelf.sources.schemas import TableSpec
 from inkshelf.sources.warehouse import Warehouse
-from tests.builders import column_of, day, follow, frame, rows_of
+from tests.builders import chapter, column_of, day, follow, frame, page, rows_of, write_tables
+from tests.comparison import plan_of
 
 NOTES = TableSpec("raw", "notes", "Some notes.", "id int NOT NULL, text string", key=("id",))
 
@@ -92,18 +96,79 @@ def test_a_changed_declaration_stops_merges_until_a_rebuild(spark, warehouse, no
     assert rows_of(warehouse.read(wider)) == [(1, "one", 1)]
 
 
-def test_small_changes_are_folded_without_rewriting_a_large_base(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(table, "MAX_FOLDERS", 3)
+@pytest.fixture
+def large(spark, warehouse, monkeypatch):
+    """A table of several buckets."""
+    monkeypatch.setattr(table, "BUCKET_BYTES", 30_000)
     stored = warehouse.table(NOTES)
-    stored.replace(spark.range(5000).selectExpr("int(id) AS id", "md5(string(id)) AS text"))
-    (base,) = stored.folders()
+    stored.replace(scratch.materialize(spark.range(5000).selectExpr("int(id) AS id", "md5(string(id)) AS text")))
+    return stored
+
+
+def test_an_upsert_rewrites_only_the_buckets_that_it_replaces_rows_in(spark, large, as_if_large):
+    buckets = set(large.folders())
+    large.upsert(frame(spark, NOTES, [(-1, "new")]))
+    assert len(buckets) > 4 and buckets < set(large.folders())
+    large.upsert(frame(spark, NOTES, [(7, "edited"), (-1, "edited")]))
+    assert len(buckets - set(large.folders())) == 1
+
+    assert not re.search("Exchange|Join", plan_of(large.read()))
+    assert large.read().count() == 5001 and column_of(large.read().where("text = 'edited'"), "id") == [-1, 7]
+
+
+def test_a_lookup_opens_one_bucket_of_each_write(spark, large):
+    large.upsert(frame(spark, NOTES, [(number, "edited") for number in range(0, 60, 2)]))
+    for key, length in [(7, [32]), (8, [6]), (9, [32]), (-1, [])]:
+        found = large.lookup(key)
+        assert [len(text) for text in column_of(found, "text")] == length
+        assert len({Path(file).parent for file in found.inputFiles()}) == 2
+
+
+def test_an_export_is_split_into_buckets_when_it_is_first_changed(spark, warehouse_with, monkeypatch):
+    monkeypatch.setattr(table, "BUCKET_BYTES", 5_000)
+    follows = warehouse_with(user_follows=[follow(str(number)) for number in range(2_000)]).table(schemas.FOLLOWS)
+    follows.upsert(frame(spark, schemas.FOLLOWS, [follow("5", rating=9)]))
+    assert len(follows.folders()) > 3 and follows.read().count() == 2_000
+    assert [column_of(follows.lookup(key), "rating") for key in "56"] == [[9], [None]]
+
+
+def test_small_changes_are_merged_without_rewriting_a_large_base(spark, large, monkeypatch):
+    monkeypatch.setattr(table, "MAX_SMALL_WRITES", 3)
+    buckets = set(large.folders())
     for number in range(5):
-        stored.upsert(frame(spark, NOTES, [(0, f"edit {number}"), (-1 - number, "new")]))
-    assert stored.folders()[0] == base and len(stored.folders()) <= 3
-    expected = rows_of(stored.read())
-    assert len(expected) == 5005 and (0, "edit 4") in expected
-    stored.compact()
-    assert len(stored.folders()) == 1 and rows_of(stored.read()) == expected
+        large.upsert(frame(spark, NOTES, [(-1 - number, "new")]))
+    assert buckets < set(large.folders()) and len(large.folders()) <= len(buckets) + 3
+    expected = rows_of(large.read())
+    large.rewrite()
+    assert len(expected) == 5005 and rows_of(large.read()) == expected
+    assert len({Path(file).parent for file in large.lookup(-1).inputFiles()}) == 1
+
+
+def test_the_newest_version_is_found_in_a_few_probes(notes, monkeypatch):
+    for number in range(2, 70):
+        notes.note({"number": number})
+        assert notes.version().number == number
+    probes, exists = [], Files.exists
+    monkeypatch.delattr(Files, "children")
+    monkeypatch.setattr(Files, "exists", lambda files, path: probes.append(path) or exists(files, path))
+    assert notes.version().notes == {"number": 69} and len(probes) <= 14
+
+
+def test_the_latest_tracked_time_is_known_without_a_scan(spark, warehouse, monkeypatch):
+    timed = warehouse.table(replace(NOTES, ddl="id int, at timestamp", tracked=("at",)))
+    monkeypatch.delattr(table.StoredTable, "read")
+    for rows, latest in [([(1, None)], None), ([(2, day(3, 1))], day(3, 1)), ([(3, day(2, 1))], day(3, 1))]:
+        timed.upsert(frame(spark, timed.spec, rows))
+        assert timed.greatest("at") == (latest and to_micros(latest))
+
+
+@pytest.mark.parametrize("columns", [["* EXCEPT (title)"], ["* EXCEPT (title)", "1 AS title"], ["*", "1 AS subtitle"]])
+def test_a_staging_export_with_other_columns_stops_the_merge_before_any_write(spark, tmp_path, columns):
+    exports = write_tables(tmp_path / "exports", chapter_pages=[page(1, chapter("c"))])
+    frame(spark, schemas.STAGED_CHAPTERS, []).selectExpr(*columns).write.parquet(f"{exports}/stage_chapters.parquet")
+    with pytest.raises(SchemaMismatch, match="title must be"):
+        merge_staged_chapters(spark, exports, out_dir=str(tmp_path / "out"))
+    assert [path.name for path in (tmp_path / "out").iterdir()] == ["origin"]
 
 
 def test_of_two_writers_of_one_version_only_the_first_wins(spark, tmp_path):
