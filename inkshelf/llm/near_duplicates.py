@@ -3,12 +3,15 @@
 1. Documents with equal sets become one node, so copies cost nothing after their signature.
 2. Nodes that agree in a band share a bucket. Buckets with the same lowest node form a group.
 3. Groups are cut into blocks that fit a task, which compares its sets exactly and emits only the
-   links that it takes to connect them. The blocks of a large group overlap, like a tree.
-4. That connects nearly all of a large group. Whatever is left outside its largest component is
-   compared with the whole group, block against block, so no size of bucket loses a link.
+   links that it takes to connect them. Every block of a group also gets its most central member.
+4. That connects nearly all of a large group of near copies. The few nodes outside its main
+   component are compared with the whole group, block against block.
+5. Where many are left outside, as among pages that share a template, that would be quadratic. Those
+   nodes are grouped anew by their rarest shingles, which loses no link (prefix filtering: Xiao, Wang,
+   Lin and Yu, WWW 2008), and go through steps 3 and 4 again.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -35,10 +38,12 @@ BLOCK_DOCUMENTS = 128
 BLOCK_SHINGLES = 1 << 19
 # A node stays out of its most crowded buckets, which shared boilerplate makes. Extra bands pay for it.
 _SPARE_BANDS = 2
-# One node in this many is also in the parent of its block, and a parent has this many children.
-_FAN_OUT = 8
+# Up to this many blocks outside a group's main component, comparing is cheaper than grouping anew.
+MAX_OUTER_BLOCKS = 8
 _LINKS_PER_BATCH = 10_000
 
+_NODE = ("node", "component", "row_id", "n_shingles")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -88,14 +93,7 @@ def _labels(rows: DataFrame, similarity: Similarity) -> DataFrame:
         schema = f"{carried}, n_shingles bigint, digest binary, buckets array<bigint>"
         signed = materialize(texts.mapInArrow(partial(_sign, hasher), schema))
         nodes = _distinct_sets(signed)
-        members = _group_members(nodes)
-        components = connected_components(comparer.links(_blocks(members)))
-        tiles = _tiles(members, components)
-        if not tiles.isEmpty():
-            so_far = components.selectExpr("component AS a", "node AS b")
-            late = materialize(comparer.links(tiles))
-            components = components if late.isEmpty() else connected_components(so_far.union(late))
-        return _named_by_first(signed, nodes, components)
+        return _named_by_first(signed, nodes, comparer.components(nodes))
 
     return materialize_alone(rows.sparkSession, label)
 
@@ -113,81 +111,142 @@ def _sign(hasher: MinMaxHasher, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield signed.append_column("buckets", pa.array(buckets, pa.list_(pa.int64())))
 
 
+def _shingles_as_buckets(hasher: MinMaxHasher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [hasher.shingles(text.as_py()).view(np.int64) for text in batch["text"]]
+        yield batch.drop_columns("text").append_column("buckets", pa.array(sets, pa.list_(pa.int64())))
+
+
 def _distinct_sets(signed: DataFrame) -> DataFrame:
-    """One ``node`` per set, with the ``first`` row that has it and the ``weight`` it has in a block."""
+    """One ``node`` per set, with the ``first`` row that has it and the number of its ``copies``."""
     first = F.min(F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_id"))
     sets = signed.where("n_shingles > 0").groupBy("digest", "n_shingles")
     nodes = sets.agg(first.alias("first"), F.count("*").alias("copies"), F.first("buckets").alias("buckets"))
-    weight = F.least(F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS)), F.lit(0.25))
-    return materialize(nodes.withColumns({"node": F.monotonically_increasing_id(), "weight": weight}))
+    return materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _group_members(nodes: DataFrame) -> DataFrame:
-    """Each node in each of its groups, named by their ``leader``, with the group's number of ``blocks``.
+@dataclass
+class _Comparer:
+    texts: DataFrame
+    hasher: MinMaxHasher
+    threshold: Fraction
 
-    All nodes rank buckets alike, so two that share more than the spare ones both stay in one.
+    def components(self, nodes: DataFrame) -> DataFrame:
+        """The ``component`` of every ``node`` that is linked to another."""
+        banded = nodes.select("node", F.col("node").alias("component"), "first.row_id", "n_shingles", "buckets")
+        members = _group_members(banded, lambda bucket, remaining: remaining > _SPARE_BANDS)
+        components = connected_components(self._links(_blocks(members)))
+        divided = _divided(members, components)
+        few_outside = F.col("outer_blocks") <= MAX_OUTER_BLOCKS
+        components = self._extended(components, _tiles(divided.where(few_outside)))
+
+        unsettled = divided.where(~few_outside).select(*_NODE)
+        if unsettled.isEmpty():
+            return components
+        with_text = attach(self.texts, unsettled.distinct(), "inner").select(*_NODE, "text")
+        schema = f"{unsettled.schema.toNullable().toDDL()}, buckets array<bigint>"
+        shingled = materialize(with_text.mapInArrow(partial(_shingles_as_buckets, self.hasher), schema))
+        members = _group_members(shingled, self._leaves_enough_overlap)
+        components = self._extended(components, _blocks(members))
+        return self._extended(components, _tiles(_divided(members, components)))
+
+    def _leaves_enough_overlap(self, shingle: Column, remaining: Column) -> Column:
+        """Whether a link could have this as its rarest shared shingle, even with its smallest holder."""
+        above, below, size = self.threshold.numerator, self.threshold.denominator, F.col("n_shingles")
+        return (remaining * below >= size * above) & (remaining * (above + below) >= (size + shingle["smallest"]) * above)
+
+    def _extended(self, components: DataFrame, blocks: DataFrame) -> DataFrame:
+        if blocks.isEmpty() or (links := materialize(self._links(blocks))).isEmpty():
+            return components
+        return connected_components(components.selectExpr("component AS a", "node AS b").union(links))
+
+    def _links(self, blocks: DataFrame) -> DataFrame:
+        """Confirmed links ``(a, b)`` between the components that meet in each ``(leader, block)``."""
+        filled = attach(self.texts, blocks, "inner").select("leader", "block", "component", "text")
+        together = filled.repartition(parallelism(blocks.sparkSession), "leader", "block")
+        compare = partial(_compare, self.hasher, self.threshold)
+        return together.sortWithinPartitions("leader", "block").mapInArrow(compare, "a bigint, b bigint")
+
+
+def _group_members(nodes: DataFrame, enters: Callable[[Column, Column], Column]) -> DataFrame:
+    """Each node in each of its groups, named by their ``leader``, with the group's ``blocks`` and ``hub``.
+
+    All nodes rank the buckets that they share with other components alike, least crowded first. Two
+    nodes need to meet only in the first that they have in common, so a node ``enters`` a bucket only
+    if enough of them remain from that one on.
     """
-    entries = nodes.select("node", "first.row_id", "weight", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("crowd"), F.min("node").alias("leader"))
-    shared = materialize(buckets.where("crowd > 1"))
-    sharing = join_lookup(BlockedBloom(shared, "bucket").possible(entries), shared, ["bucket"], "inner")
+    entries = nodes.select(*_NODE, F.size("buckets").alias("keys"), F.explode("buckets").alias("bucket"))
+    repeated = materialize(entries.groupBy("bucket").count().where("count > 1"))
+    entries = materialize(BlockedBloom(repeated, "bucket").possible(entries))
+    buckets = entries.groupBy("bucket").agg(
+        F.count("*").alias("crowd"),
+        F.min("node").alias("leader"),
+        F.min("n_shingles").alias("smallest"),
+        _spans_components().alias("is_open"),
+    )
+    sharing = join_lookup(entries, buckets.where("is_open").drop("is_open"), ["bucket"], "inner")
+    choices = sharing.groupBy(*_NODE).agg(
+        F.sort_array(F.collect_list(F.struct("crowd", "bucket", "leader", "smallest"))).alias("ranked"),
+        (F.sum("crowd") / F.max("keys")).alias("centrality"),
+    )
+    entered = F.filter("ranked", lambda bucket, place: enters(bucket, F.size("ranked").cast("bigint") - place))
+    leaders = F.explode(F.array_distinct(entered["leader"])).alias("leader")
+    members = materialize(choices.select(*_NODE, "centrality", leaders))
+
+    groups = members.groupBy("leader").agg(
+        F.ceil(F.sum(_weight())).alias("blocks"),
+        F.max_by(F.struct("row_id", "component"), "centrality").alias("hub"),
+        _spans_components().alias("is_open"),
+    )
+    return materialize(join_lookup(members, groups.where("is_open").drop("is_open"), ["leader"], "inner"))
+
+
+def _spans_components() -> Column:
+    return F.min("component") != F.max("component")
+
 
-    ranked = F.sort_array(F.collect_list(F.struct("crowd", "bucket", "leader")))["leader"]
-    choices = sharing.groupBy("node", "row_id", "weight").agg(ranked.alias("leaders"))
-    joined = F.array_distinct(F.slice("leaders", 1, F.greatest(F.size("leaders") - _SPARE_BANDS, F.lit(0))))
-    members = materialize(choices.select("node", "row_id", "weight", F.explode(joined).alias("leader")))
-    groups = members.groupBy("leader").agg(F.ceil(F.sum("weight")).alias("blocks"), F.count("*").alias("nodes"))
-    return materialize(join_lookup(members, groups.where("nodes > 1").drop("nodes"), ["leader"], "inner"))
+def _weight() -> Column:
+    """The share of a block that a node takes. Even the longest texts meet a few others."""
+    return F.least(F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS)), F.lit(0.25))
 
 
-def _draw(choices: Column | int, seed: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), "leader", "node"), F.lit(choices))
+def _one_of(blocks: Column | str) -> Column:
+    return F.pmod(F.xxhash64("leader", "node"), blocks)
 
 
 def _blocks(members: DataFrame) -> DataFrame:
-    dealt = members.withColumn("own", _draw(F.col("blocks"), seed=0))
-    parent = F.when((F.col("own") > 0) & (_draw(_FAN_OUT, seed=1) == 0), F.expr(f"own div {_FAN_OUT}"))
-    placed = dealt.withColumn("block", F.explode(F.array("own", parent))).where("block IS NOT NULL")
-    return placed.select("row_id", "node", "leader", "block")
+    dealt = members.withColumn("block", _one_of("blocks"))
+    hubs = dealt.where("blocks > 1").select("hub.*", "leader", "block").distinct()
+    return materialize(dealt.select(*hubs.columns).union(hubs))
 
 
-def _tiles(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Blocks that bring each node outside its group's main component together with all of the group.
+def _divided(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the groups that have several blocks and still several components.
 
-    A node goes by the name of its component, so that what is connected is not compared again.
+    Each comes with its group's ``main`` component, the ``main_blocks`` that this would fill, and the
+    ``outer_blocks`` that all others would.
     """
-    labelled = join_lookup(members.where("blocks > 1"), components, ["node"], "left")
+    large = members.where("blocks > 1").select("node", "row_id", "n_shingles", "leader")
+    labelled = join_lookup(large, components, ["node"], "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
-    parts = labelled.groupBy("leader", "component").agg(F.sum("weight").alias("weight"))
+    parts = labelled.groupBy("leader", "component").agg(F.sum(_weight()).alias("weight"))
     groups = parts.groupBy("leader").agg(
         F.max_by("component", "weight").alias("main"),
-        F.greatest(F.ceil(F.sum("weight") - F.max("weight")), F.lit(1)).alias("outer_blocks"),
         F.ceil(F.max("weight")).alias("main_blocks"),
-        F.count("*").alias("parts"),
+        F.ceil(F.sum("weight") - F.max("weight")).alias("outer_blocks"),
     )
-    divided = join_lookup(labelled, groups.where("parts > 1"), ["leader"], "inner")
+    return materialize(join_lookup(labelled, groups.where("outer_blocks > 0"), ["leader"], "inner"))
 
+
+def _tiles(divided: DataFrame) -> DataFrame:
+    """Pairs of blocks that bring each node outside its group's main component together with all of the group."""
     outer, every = F.col("outer_blocks"), F.col("outer_blocks") + F.col("main_blocks")
     in_main = F.col("component") == F.col("main")
-    own = F.when(in_main, outer + _draw(F.col("main_blocks"), seed=2)).otherwise(_draw(outer, seed=2))
+    own = F.when(in_main, outer + _one_of("main_blocks")).otherwise(_one_of(outer))
     others = F.sequence(F.lit(0), F.when(in_main, outer).otherwise(every) - 1)
     paired = divided.withColumn("own", own).withColumn("other", F.explode(others)).where("own != other")
     tile = F.least("own", "other") * every + F.greatest("own", "other")
-    return materialize(paired.select("row_id", F.col("component").alias("node"), "leader", tile.alias("block")))
-
-
-@dataclass
-class _Comparer:
-    texts: DataFrame
-    hasher: MinMaxHasher
-    threshold: Fraction
-
-    def links(self, blocks: DataFrame) -> DataFrame:
-        """Confirmed links ``(a, b)`` that connect the similar nodes of each ``(leader, block)``."""
-        filled = attach(self.texts, blocks, "inner").select("leader", "block", "node", "text")
-        together = filled.repartition(parallelism(blocks.sparkSession), "leader", "block")
-        compare = partial(_compare, self.hasher, self.threshold)
-        return together.sortWithinPartitions("leader", "block").mapInArrow(compare, "a bigint, b bigint")
+    return paired.select("row_id", "component", "leader", tile.alias("block"))
 
 
 def _compare(hasher: MinMaxHasher, threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

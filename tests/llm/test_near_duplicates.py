@@ -40,12 +40,27 @@ def test_components_equal_brute_force(spark, width):
     assert rows_of(labelled) == brute_force(hard_corpus(), width)
 
 
-def test_no_link_is_lost_when_groups_outgrow_their_blocks(spark, monkeypatch, as_if_large):
+@pytest.mark.parametrize("outer_blocks", [0, 1_000], ids=["grouped anew", "block against block"])
+def test_no_link_is_lost_when_groups_outgrow_their_blocks(spark, monkeypatch, as_if_large, outer_blocks):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 4)
+    monkeypatch.setattr(near_duplicates, "MAX_OUTER_BLOCKS", outer_blocks)
     labelled = label_near_duplicates(documents(spark, list(enumerate(hard_corpus()))), Similarity(shingle_words=2))
     assert rows_of(labelled) == brute_force(hard_corpus(), 2)
 
 
+def test_pages_that_share_a_template_are_not_all_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr(near_duplicates, "MAX_OUTER_BLOCKS", 1)
+    compared, links = [], near_duplicates._Comparer._links
+    monkeypatch.setattr(
+        near_duplicates._Comparer, "_links", lambda comparer, blocks: compared.append(blocks.count()) or links(comparer, blocks)
+    )
+    texts = [f"{prose('template', 100)} {prose(number, 16)}" for number in range(1_500)]
+    labelled = label_near_duplicates(documents(spark, list(enumerate([*texts, f"{texts[700]} more"]))))
+    assert rows_of(labelled.where("doc_id != component_id"), "doc_id", "component_id") == [(1_500, 700)]
+    assert sum(compared) < 20 * len(texts)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     a, b, c, d = (prose(seed, 200) for seed in "abcd")
     staying = [(None, d), (1, a), (3, b), (3, c), (4, None), (4, None), (5, "")]
