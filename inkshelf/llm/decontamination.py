@@ -39,7 +39,7 @@ def mark_contaminated(
 
     A text that is null or has fewer than ``shingle_words`` words contains nothing; as an item it is
     too short to tell from prose, and is found nowhere. Every document row is judged by itself,
-    whatever its id. A repeated item is listed once.
+    whatever its id. Items with the same text are listed once, under the smallest of their ids.
     """
     rows = identified(documents)
     marked = attach(rows, _contained_items(rows, benchmark, threshold, shingle_words))
@@ -82,7 +82,8 @@ def _sketched_items(benchmark: DataFrame, share: Fraction, width: int) -> DataFr
     def needed(size: Column) -> Column:
         return F.ceil(size.cast("bigint") * share.numerator / share.denominator)
 
-    places, words = _shingled(identified(benchmark.select("item_id", "text").distinct()), width, "row.item_id")
+    distinct = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
+    places, words = _shingled(identified(distinct), width, "row.item_id")
     items = places.groupBy(F.col("row_id").alias("item"), "item_id").agg(
         F.collect_set(F.concat_ws(" ", *words)).alias("shingles"),
         F.sort_array(F.collect_set(F.xxhash64(*words))).alias("hashes"),
