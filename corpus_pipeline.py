@@ -4,8 +4,6 @@ Every stage takes the session, the documents that the stage before it kept, and
 tables. All but the last return the columns of ``documents``; the last adds ``shard`` and ``slot``.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,8 +58,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read again."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's ``documents``.
+
+    Each result is written as Parquet and read again, and is freed once the next one is written.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if stages == 0:
+            return queries.read_table(spark, sf_dir, "documents")
+        _, last = STAGES[stages - 1]
+        return materialize_alone(spark, lambda: last(spark, after(stages - 1), sf_dir))
+
+    return after(len(STAGES))
