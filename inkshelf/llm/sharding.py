@@ -79,9 +79,11 @@ def _quantiles(ranged: DataFrame, range_size: float, seed: int) -> DataFrame:
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "place"), 11) / 2**53
     sample = ranged.where(draw * stands_for < F.col("size"))
     weight = F.greatest("size", F.lit(stands_for)) / range_size
-    so_far = Window.partitionBy("range").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    weighed = sample.select("place", weight.alias("weight"), F.sum(weight).over(so_far).alias("reached"))
-    return weighed.where("floor(reached) > floor(reached - weight)").select("place")
+    in_order = Window.partitionBy("range").orderBy("place")
+    reached = F.sum(weight).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Going by its middle gives a very large row a range to itself.
+    parts = sample.withColumn("part", F.floor(reached - weight / 2))
+    return parts.withColumn("previous", F.lag("part", 1, 0).over(in_order)).where("part > previous").select("place")
 
 
 def _with_range(places: DataFrame, splitters: DataFrame) -> DataFrame:
