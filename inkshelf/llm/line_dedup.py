@@ -21,7 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkshelf.llm.rows import attach, identified, unpacked
+from inkshelf.llm.bloom import BlockedBloom
+from inkshelf.llm.rows import attach_many, identified, unpacked
 from inkshelf.llm.words import or_empty
 from inkshelf.operators.joins import join_lookup
 from inkshelf.operators.shaping import input_bytes
@@ -66,11 +67,12 @@ def drop_repeated_lines(
             F.count_distinct(F.struct("doc_id")).alias("documents"),
             (F.max if keep_in_last else F.min)("doc_id").alias("keeper"),
         )
-        confirmed = counted.where(F.col("documents") >= min_documents).select("line", "keeper")
-        lost = join_lookup(suspects, confirmed, ["line"], "inner").where("NOT doc_id <=> keeper")
+        confirmed = materialize(counted.where(F.col("documents") >= min_documents).select("line", "keeper"))
+        concerned = BlockedBloom(confirmed, "line").possible(suspects)
+        lost = join_lookup(concerned, confirmed, ["line"], "inner").where("NOT doc_id <=> keeper")
         return lost.groupBy("row_id").agg(F.collect_list("number").alias("dropped"))
 
-    marked = attach(rows, materialize_alone(documents.sparkSession, lines_to_drop))
+    marked = attach_many(rows, materialize_alone(documents.sparkSession, lines_to_drop))
     marked = marked.withColumn("lines", F.split(or_empty("row.text"), "\n"))
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), dropped), number -> lines[number])")
     results = {

@@ -52,12 +52,20 @@ def unpacked(rows: DataFrame, *results: str) -> DataFrame:
 def attach(rows: DataFrame, decisions: DataFrame, how: str = "left") -> DataFrame:
     """Join ``identified`` rows to the ``decisions`` on some of them, as a left or an inner join.
 
-    Decisions of a checked, small size are broadcast. Otherwise a Bloom filter picks the rows that
-    may have one, and only those are shuffled.
+    Decisions of a checked, small size are broadcast; others go the way of ``attach_many``.
     """
     decisions = rescannable(decisions)
     if estimated_bytes(decisions) <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(decisions), "row_id", how)
+    return attach_many(rows, decisions, how)
+
+
+def attach_many(rows: DataFrame, decisions: DataFrame, how: str = "left") -> DataFrame:
+    """As ``attach``, for stored decisions whose number grows with the rows.
+
+    A Bloom filter picks the rows that may have one, and only those are shuffled. They stream past a
+    hash table of the narrow decisions, so the wide rows are never sorted.
+    """
     decided = BlockedBloom(decisions, "row_id")
-    joined = decided.possible(rows).join(decisions, "row_id", how)
+    joined = decided.possible(rows).join(decisions.hint("shuffle_hash"), "row_id", how)
     return joined if how == "inner" else joined.unionByName(decided.absent(rows), allowMissingColumns=True)
