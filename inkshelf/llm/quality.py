@@ -5,6 +5,7 @@ and the difference of the two sizes, over their sum, says which kind it resemble
 fitted on texts that the dictionaries have not seen, turns that difference into a probability.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -17,10 +18,14 @@ from pyspark.sql import functions as F
 from inkshelf.llm.words import or_empty
 from inkshelf.sources.scratch import materialize
 
-_LEVEL = 3
+_LEVEL = 1
+# Texts are compressed in pieces, since further into a long one its own start outdoes any dictionary.
+_PIECE_BYTES = 512
+# A line in this many examples is boilerplate, which would favour whichever dictionary happened to get it.
+_BOILERPLATE_EXAMPLES = 3
 _FOLDS = 4
 # Keeps the curve finite where the classes do not overlap.
-_RIDGE = 0.02
+_RIDGE = 0.002
 _NEWTON_STEPS = 50
 
 
@@ -40,7 +45,7 @@ def fit(
     labels: DataFrame,
     max_rows: int = 8_000,
     max_bytes: int = 32 << 20,
-    dictionary_bytes: int = 110 << 10,
+    dictionary_bytes: int = 32 << 10,
 ) -> QualityModel:
     """Learn from the ``text`` of the documents that ``labels`` give a ``quality`` of 0 or 1.
 
@@ -54,8 +59,10 @@ def fit(
         odds = (is_good.sum() + 1) / ((~is_good).sum() + 1)
         return QualityModel((b"", b""), (float(np.log(odds)), 0.0, 0.0))
 
+    own_lines = _without_boilerplate(texts)
+
     def dictionaries(chosen: np.ndarray) -> tuple[bytes, bytes]:
-        bad, good = texts[chosen & ~is_good], texts[chosen & is_good]
+        bad, good = own_lines[chosen & ~is_good], own_lines[chosen & is_good]
         # Equal sizes, or the larger would win on any text.
         size = min(dictionary_bytes, *(sum(map(len, examples)) // 2 for examples in (bad, good)))
         return _dictionary(bad, size), _dictionary(good, size)
@@ -97,17 +104,31 @@ def _sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: i
     found = texts.join(F.broadcast(chosen), "doc_id").where(F.length("text") <= max_bytes // 16)
     examples = found.groupBy("doc_id", "quality").agg(F.max("text").alias("text"))
     taken = examples.withColumn("bytes", F.sum(F.length("text")).over(Window.orderBy(*order)))
-    sample = taken.where(F.col("bytes") <= max_bytes).toArrow().sort_by([("bytes", "ascending"), ("doc_id", "ascending")])
+    sample = taken.where(F.col("bytes") <= max_bytes).toArrow()
+    sample = sample.sort_by([("bytes", "ascending"), ("doc_id", "ascending")])
     return sample["text"].to_numpy(), sample["quality"].to_numpy() == 1
 
 
+def _without_boilerplate(texts: np.ndarray) -> np.ndarray:
+    split = [text.split(b"\n") for text in texts]
+    holders = Counter(line for lines in split for line in set(lines))
+    own = ([line for line in lines if holders[line] < _BOILERPLATE_EXAMPLES] for lines in split)
+    return np.array([b"\n".join(lines) for lines in own], object)
+
+
+def _pieces(text: bytes) -> Iterator[bytes]:
+    """The whole text in pieces of near-equal length; an empty text is one."""
+    count = max(1, round(len(text) / _PIECE_BYTES))
+    return (text[len(text) * number // count : len(text) * (number + 1) // count] for number in range(count))
+
+
 def _dictionary(examples: Iterable[bytes], size: int) -> bytes:
-    examples = list(examples)
+    pieces = [piece for text in examples for piece in _pieces(text) if piece]
     try:
-        return zstandard.train_dictionary(size, examples, k=256, d=8, level=_LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, pieces, k=256, d=6, split_point=1.0, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
         # Too little text to choose from, so the text itself is the dictionary.
-        return b"".join(examples)[:size]
+        return b"".join(pieces)[:size]
 
 
 def _evidence(dictionaries: tuple[bytes, bytes], texts: Sequence[bytes]) -> np.ndarray:
@@ -120,7 +141,7 @@ def _evidence(dictionaries: tuple[bytes, bytes], texts: Sequence[bytes]) -> np.n
     def sizes(dictionary: bytes) -> np.ndarray:
         primed = zstandard.ZstdCompressionDict(dictionary)
         compressor = zstandard.ZstdCompressor(_LEVEL, primed, write_content_size=False, write_dict_id=False)
-        return np.array([len(compressor.compress(text)) for text in texts], float)
+        return np.array([sum(len(compressor.compress(piece)) for piece in _pieces(text)) for text in texts], float)
 
     bad, good = map(sizes, dictionaries)
     plain = np.array([len(text) for text in texts], float)

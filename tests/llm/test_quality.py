@@ -65,6 +65,5 @@ def test_held_out_sample_documents_are_predicted_and_calibrated(spark, data_root
     scored = queries.quality_scores(spark, data_dir).join(queries.read_table(spark, data_dir, "labels"), "doc_id")
     by_label = scored.where("held_out").groupBy("quality")
     (_, bad_kept, bad_score), (_, good_kept, good_score) = rows_of(by_label.agg(F.avg("predicted"), F.avg("score")))
-    print(bad_kept, bad_score, good_kept, good_score)
     assert good_kept > 0.99 and bad_kept < 0.1
     assert good_score > 0.97 and bad_score < 0.1
