@@ -95,7 +95,8 @@ def typed_member(text: Column, key: str) -> Column:
 
     def member(pair: Column) -> Column:
         # No text can hold its own hash, so only a single value leaves the mark in second place.
-        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == mark, F.try_variant_get(pair, f"$[0].{key}", "variant"))
+        is_single = F.try_variant_get(pair, "$[1]", "bigint") == mark
+        return F.when(is_single, F.try_variant_get(pair, f"$[0].{key}", "variant"))
 
     return let(framed, member)
 

@@ -74,14 +74,16 @@ def load_windows(
     backfill = replaces_table(options.mode)
     resumes = not backfill and options.start is None
     checkpoints, raw = warehouse.checkpoints, warehouse.table(resource.raw)
-    grid = resource.grid(checkpoints.position(resource.load_job) if resumes else options.start, options.end or run_time)
+    start = checkpoints.position(resource.load_job) if resumes else options.start
+    grid = resource.grid(start, options.end or run_time)
     if backfill and not grid.count:
         raise EmptyBackfill(f"refusing to replace {resource.raw.name}: the range is empty")
 
     records, last_page = _open_records(warehouse, resource, grid.start if resumes else None)
     number = grid.number_of(F.col("created_at"))
     placed = {"window_number": number, "window_start": grid.start_of(number), "pulled_at": F.lit(run_time)}
-    due, broken_window = _earliest(records.withColumns(placed).where(number.isNotNull()), resource.key, options.max_records)
+    in_range = records.withColumns(placed).where("window_number IS NOT NULL")
+    due, broken_window = _earliest(in_range, resource.key, options.max_records)
     to_stage = {_UNSTAGED: sorted({*raw.version().notes.get(_UNSTAGED, []), run_time.isoformat()})}
     if backfill:
         exported = raw.write(due, options.mode, to_stage).count

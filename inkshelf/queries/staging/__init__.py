@@ -54,7 +54,9 @@ def compile_core_job(
     return reporting.compile_core(Catalogue(warehouse, run_time)).rows
 
 
-def _next_incremental_run(warehouse: Warehouse, resource: Resource, built_at: datetime, run_time: datetime) -> DataFrame:
+def _next_incremental_run(
+    warehouse: Warehouse, resource: Resource, built_at: datetime, run_time: datetime
+) -> DataFrame:
     """Merge the captures, and say what became of each staged row."""
     before, written = merge_captures(warehouse, resource, built_at, run_time)
     return describe_upsert(before, written.rows, resource.staged.key)

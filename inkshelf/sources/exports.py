@@ -22,8 +22,8 @@ def check_export(spark: SparkSession, spec: TableSpec, path: str) -> None:
     faulty = [name for name in spec.columns if name not in found]
     if spec.layer == "staging":
         faulty += [name for name, kind in found.items() if declared.get(name) != kind]
-    if faulty:
-        faults = (f"{name} must be {declared.get(name, 'absent')} but is {found.get(name, 'missing')}" for name in faulty)
+    faults = [f"{name} must be {declared.get(name, 'absent')} but is {found.get(name, 'missing')}" for name in faulty]
+    if faults:
         raise SchemaMismatch(f"{spec.name}: {'; '.join(faults)}")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from inkshelf.clock import from_micros
 from inkshelf.operators.joins import join_lookup
 from inkshelf.sources.scratch import materialize
 
@@ -21,7 +22,7 @@ def read_log_files(spark: SparkSession, pattern: str, wanted: DataFrame, after_i
     splits' line counts are added up in order.
     """
     (oldest,) = wanted.agg(F.unix_micros(F.min("modified_at"))).first()
-    recent = spark.read.text(pattern).where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest)))
+    recent = spark.read.text(pattern).where(F.col("_metadata.file_modification_time") >= from_micros(oldest))
     numbered = recent.selectExpr(
         "_metadata.file_name AS log_file",
         "_metadata.file_path AS file_path",

@@ -237,7 +237,9 @@ class StoredTable:
         rows.write.partitionBy(*apart, "bucket").parquet(folder)
         return folder
 
-    def _publish(self, folder: str, notes: Notes | None = None, whole: bool = False, allow_empty: bool = True) -> Written:
+    def _publish(
+        self, folder: str, notes: Notes | None = None, whole: bool = False, allow_empty: bool = True
+    ) -> Written:
         added, spec = self._buckets_in(folder), self.spec
         if not added and not allow_empty:
             raise EmptyBackfill(f"refusing to replace {spec.name} with no rows")

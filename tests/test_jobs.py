@@ -140,7 +140,12 @@ def test_a_stopped_load_resumes_at_its_window_and_stages_both_runs(june):
 def parsed_pages(monkeypatch) -> list[int]:
     """The ids of all pages whose bodies are handed to the parser."""
     parsed, unpack = [], landing.unpack
-    monkeypatch.setattr(landing, "unpack", lambda *given: parsed.extend(column_of(given[0], "page_id")) or unpack(*given))
+
+    def recording_unpack(pages, resource):
+        parsed.extend(column_of(pages, "page_id"))
+        return unpack(pages, resource)
+
+    monkeypatch.setattr(landing, "unpack", recording_unpack)
     return parsed
 
 
