@@ -8,6 +8,7 @@ Only keys and sizes are shuffled. The texts meet one row per source, which says
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from inkshelf.session import parallelism
 from inkshelf.sources.scratch import materialize, rescannable
 
 MAX_RANGE_ROWS = 1_000_000
+FAN_IN = 128
 _RANGES_PER_TASK = 8
 _KEY_BITS = 62
 
@@ -49,13 +51,15 @@ def allot(
     without a weight gets nothing, and a null size counts as 0. Rows alike in source, id and size
     are treated alike; if the cut falls among them, each loses the fraction of a token in its share.
     """
-    rows = packed(rescannable(documents), origin=F.struct("source"), size=F.coalesce(size, F.lit(0)).cast("bigint"))
-    rows = rows.withColumn("key", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", "size"), 64 - _KEY_BITS))
+    size = F.coalesce(size, F.lit(0)).cast("bigint")
+    key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", "size"), 64 - _KEY_BITS)
+    rows = packed(rescannable(documents), origin=F.struct("source"), size=size).withColumn("key", key)
     keys = materialize(rows.groupBy("origin", "key", "size").agg(F.count("*").alias("copies")))
     keys = keys.withColumn("tokens", F.col("size") * F.col("copies"))
 
     budgets = _budgets(keys, weights, total, max_epochs)
-    cuts = _prefix_sums(keys, budgets).where("before <= rest AND rest < before + tokens")
+    ranged, ranges = _in_ranges(keys, budgets)
+    cuts = _prefix_sums(ranged, ranges, "key", "size").where("before <= rest AND rest < before + tokens")
     cuts = cuts.selectExpr("origin", "struct(key, size) AS cut", "(rest - before) div copies AS taken_at_cut")
     placed = join_lookup(rows, budgets.join(cuts, "origin", "left"), ["origin"], "inner")
 
@@ -89,7 +93,12 @@ def _budgets(keys: DataFrame, weights: DataFrame, total: float | None, max_epoch
     share = F.coalesce("weight", F.lit(0.0)) * _tokens_per_weight(sources.where("weight > 0"), total)
     budget, epoch = "bigint(round(target))", "greatest(source_size, 1)"
     return sources.withColumn("target", F.least(share, "ceiling")).selectExpr(
-        "origin", "keys", "source_size", "target", f"{budget} div {epoch} AS epochs", f"{budget} % {epoch} AS rest"
+        "origin",
+        "keys",
+        "source_size",
+        "target",
+        f"{budget} div {epoch} AS epochs",
+        f"{budget} % {epoch} AS rest",
     )
 
 
@@ -107,18 +116,25 @@ def _tokens_per_weight(sources: DataFrame, total: float) -> float:
         level = raised
 
 
-def _prefix_sums(keys: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Add the tokens that come ``before`` each key in its source, and the source's ``rest``."""
-    to_fill_tasks = keys.count() // (_RANGES_PER_TASK * parallelism(keys.sparkSession))
-    range_rows = max(1, min(to_fill_tasks, MAX_RANGE_ROWS))
-    spans = budgets.selectExpr("origin", "rest", f"{1 << _KEY_BITS} div ceil(keys / {range_rows}) AS span")
+def _in_ranges(keys: DataFrame, budgets: DataFrame) -> tuple[DataFrame, int]:
+    """Add each key's ``range`` in its source and the source's ``rest``. Returns a bound on the ranges too."""
+    key_count = keys.count()
+    range_rows = max(1, min(key_count // (_RANGES_PER_TASK * parallelism(keys.sparkSession)), MAX_RANGE_ROWS))
+    spans = budgets.selectExpr("origin", "rest", f"{1 << _KEY_BITS} div ceil(keys / {range_rows}) + 1 AS span")
     ranged = join_lookup(keys, spans, ["origin"], "inner").withColumn("range", F.expr("key div span"))
+    return ranged, ceil(key_count / range_rows)
 
-    def preceding(window: Window) -> Column:
-        return F.sum("tokens").over(window) - F.col("tokens")
 
-    ranges = ranged.groupBy("origin", "range").agg(F.sum("tokens").alias("tokens"))
-    start = preceding(Window.partitionBy("origin").orderBy("range"))
-    starts = ranges.select("origin", "range", start.alias("start"))
-    within = preceding(Window.partitionBy("origin", "range").orderBy("key", "size"))
-    return ranged.join(starts, ["origin", "range"]).withColumn("before", F.col("start") + within)
+def _prefix_sums(rows: DataFrame, ranges: int, *order: str) -> DataFrame:
+    """Add the tokens that come ``before`` each row in its source, by ``range`` and then by ``order``.
+
+    Where a range starts is the same question about the ranges' totals, so no task sums up more than
+    one range of rows or a fixed number of totals.
+    """
+    within = F.sum("tokens").over(Window.partitionBy("origin", "range").orderBy(*order)) - F.col("tokens")
+    if ranges <= 1:
+        return rows.withColumn("before", within)
+    totals = rows.groupBy("origin", F.col("range").alias("part")).agg(F.sum("tokens").alias("tokens"))
+    summed = _prefix_sums(totals.withColumn("range", F.expr(f"part div {FAN_IN}")), ceil(ranges / FAN_IN), "part")
+    starts = summed.selectExpr("origin", "part AS range", "before AS start")
+    return rows.join(starts, ["origin", "range"]).withColumn("before", F.col("start") + within)

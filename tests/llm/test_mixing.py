@@ -4,6 +4,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from inkshelf.llm import mixing
 from inkshelf.llm.mixing import allot, cycled_weights, take_words
 from inkshelf.llm.words import word_count
 from tests.builders import frame, rows_of
@@ -18,7 +19,8 @@ def test_weights_cycle_over_the_sources_by_code_point_with_null_last(spark):
     assert dict(rows_of(cycled_weights(sources, (5, 2, 1)))) == {"": 5, "B": 2, "b": 1, "é": 5, None: 2}
 
 
-def test_each_source_is_cut_at_its_exact_budget(spark, either_plan):
+def test_each_source_is_cut_at_its_exact_budget(spark, either_plan, monkeypatch):
+    monkeypatch.setattr(mixing, "FAN_IN", 9)
     random = Random(1)
     sources = ["hot"] * 600 + ["mid"] * 150 + [None] * 40 + ["small"] * 3
     rows = [(n, source, random.randrange(40)) for n, source in enumerate(sources)]
@@ -65,7 +67,8 @@ def test_the_mix_repeats_epochs_and_ends_a_long_text_at_the_budget(spark):
     text = " é\u00a0a\t\n" + prose(1, 99_999)
     rows = frame(spark, TEXTS, [(1, "a", text), (2, "a", None), (3, "a", " \r")])
     mixed = take_words(allot(rows, frame(spark, WEIGHTS, [("a", 1)]), word_count("text"), total=260_001))
-    assert rows_of(mixed, "doc_id", "epoch", "text") == [(1, 0, text), (1, 1, text), (1, 2, text[:6] + prose(1, 60_000))]
+    cut = text[:6] + prose(1, 60_000)
+    assert rows_of(mixed, "doc_id", "epoch", "text") == [(1, 0, text), (1, 1, text), (1, 2, cut)]
 
 
 def test_no_documents_give_no_rows(spark):
