@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from inkshelf.clock import parse_instant
 from inkshelf.errors import EmptyBackfill
 from inkshelf.jobs import staging
 from inkshelf.jobs.landing import land_pages
+from inkshelf.operators.constraints import enforce
+from inkshelf.operators.joins import join_batch
 from inkshelf.operators.merging import carry_over, keep_last
 from inkshelf.operators.ordering import sort_key
 from inkshelf.operators.paging import Page, one_page
@@ -22,7 +25,7 @@ from inkshelf.plans import follows
 from inkshelf.plans.resources import MANGA, STATISTICS, DatedResource
 from inkshelf.sources import schemas
 from inkshelf.sources.scratch import materialize, materialize_apart
-from inkshelf.sources.table import Written, replaces_table
+from inkshelf.sources.table import StoredTable, Written, replaces_table
 from inkshelf.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -90,11 +93,14 @@ def load_windows(
         log.info("%s: replaced the table with %d records", resource.load_job, exported)
         return Written(due, exported)
 
-    exported, by_window = 0, materialize_apart(due, "window_number")
+    by_window, versions = materialize_apart(due, "window_number"), count(raw.version().number)
+    exported = enforce(due, raw.spec.key, raw.spec.required, raw.spec.name).rows if by_window else 0
+    replacing = _windows_with_stored_keys(due, raw) if exported else set()
     touched, complete = (broken_window, broken_window - 1) if broken_window else (grid.count, grid.count)
     for window in range(1, touched + 1):
         if window in by_window:
-            exported += raw.upsert(by_window[window], to_stage).count
+            version = next(versions)
+            raw.upsert(by_window[window], to_stage, new_to=None if window in replacing else version)
         after_window(window)
         reached = grid.boundary(min(window, complete))
         if window == touched:
@@ -107,6 +113,13 @@ def load_windows(
     return Written(due, exported)
 
 
+def _windows_with_stored_keys(due: DataFrame, raw: StoredTable) -> set[int]:
+    """One pass over the table's keys, which spares the windows that bring only new records their own."""
+    key = raw.spec.key
+    stored = join_batch(due.select(*key, "window_number"), raw.read().select(*key), key, "left_semi")
+    return {number for (number,) in stored.select("window_number").distinct().collect()}
+
+
 def _pages_after(pages: DataFrame, seen: int | None) -> tuple[DataFrame, int | None]:
     """The pages after number ``seen``, by a filter that reaches the scan, and the last page there is."""
     new = pages if seen is None else pages.where(F.col("page_id") > seen)

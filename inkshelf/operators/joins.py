@@ -58,7 +58,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def join_batch(batch: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Left or anti join a batch to a table that may dwarf it.
+    """Left, semi or anti join a batch to a table that may dwarf it.
 
     Spark cannot broadcast the side that such a join preserves, and would shuffle the whole table.
     A batch of checked, small size therefore first picks its keys' rows out of the table's scan.

@@ -141,11 +141,15 @@ class StoredTable:
     def replace(self, rows: DataFrame, allow_empty: bool = True, notes: Notes | None = None) -> Written:
         return self._publish(self._store(rows, whole=True), notes, whole=True, allow_empty=allow_empty)
 
-    def upsert(self, rows: DataFrame, notes: Notes | None = None) -> Written:
-        """Insert new keys and replace every column of known ones."""
+    def upsert(self, rows: DataFrame, notes: Notes | None = None, new_to: int | None = None) -> Written:
+        """Insert new keys and replace every column of known ones.
+
+        A caller that has checked the rows and knows their keys to be ``new_to`` a version, by its
+        number, saves both steps, unless another writer has committed since.
+        """
         if self.spec.append_only:
             raise ValueError(f"{self.spec.name} is append-only")
-        return self._publish(self._store(rows), notes)
+        return self._publish(self._store(rows), notes, new_to=new_to)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> Written:
         if not self.spec.append_only:
@@ -238,19 +242,25 @@ class StoredTable:
         return folder
 
     def _publish(
-        self, folder: str, notes: Notes | None = None, whole: bool = False, allow_empty: bool = True
+        self,
+        folder: str,
+        notes: Notes | None = None,
+        whole: bool = False,
+        allow_empty: bool = True,
+        new_to: int | None = None,
     ) -> Written:
         added, spec = self._buckets_in(folder), self.spec
         if not added and not allow_empty:
             raise EmptyBackfill(f"refusing to replace {spec.name} with no rows")
         rows, tally = self._scan(added), Tally(None if added else 0, dict.fromkeys(spec.tracked))
-        if added and spec.checked:
+        if added and spec.checked and (new_to is None or spec.tracked):
             tally = enforce(rows, spec.key, spec.required, spec.name, spec.tracked)
 
         def extended(version: Version) -> Version:
             if whole or not version.folders:
                 return replace(version, folders=added, greatest=tally.greatest)
-            kept = self._make_room(version.folders, rows) if added else version.folders
+            may_replace = not spec.append_only and version.number != new_to
+            kept = self._make_room(version.folders, rows if may_replace else None) if added else version.folders
             times = {name: {time, tally.greatest[name]} - {None} for name, time in version.greatest.items()}
             greatest = {name: max(known, default=None) for name, known in times.items()}
             return replace(version, folders=kept + added, greatest=greatest)
@@ -258,13 +268,13 @@ class StoredTable:
         self._commit(extended, notes, checked=not whole)
         return Written(rows.drop(*self._lineage), tally.rows)
 
-    def _make_room(self, folders: list[str], incoming: DataFrame) -> list[str]:
-        """Folders with the same rows but for the ``incoming`` keys. Only keys are read to find those."""
+    def _make_room(self, folders: list[str], incoming: DataFrame | None) -> list[str]:
+        """Folders with the same rows but for any ``incoming`` keys. Only keys are read to find those."""
         key, path = self.spec.key, F.col("_metadata.file_path")
         buckets = {folder: re.search(_BUCKET_FOLDER, folder) for folder in folders}
         small = {folder for folder, at in buckets.items() if at and at[1] == _ONLY_BUCKET}
         touched = small if len(small) >= MAX_SMALL_WRITES else set()
-        if not self.spec.append_only:
+        if incoming is not None:
             stored = self._scan(folders).select(*key, F.regexp_extract(path, _BUCKET_FOLDER, 0).alias("folder"))
             holding = {row.folder for row in with_keys(stored, incoming, key).select("folder").distinct().collect()}
             touched = touched | {folder for folder, at in buckets.items() if (at[0] if at else "") in holding}
@@ -276,7 +286,7 @@ class StoredTable:
         own = F.regexp_extract(path, _BUCKET_FOLDER, 1)
         bucket = F.when(own.isin("", _ONLY_BUCKET), self._bucket_for(unsplit)).otherwise(own)
         rows = self._scan(sorted(touched)).withColumn("bucket", bucket)
-        folder = self._write_buckets(rows if self.spec.append_only else without_keys(rows, incoming, key))
+        folder = self._write_buckets(rows if incoming is None else without_keys(rows, incoming, key))
         return [kept for kept in folders if kept not in touched] + self._buckets_in(folder)
 
     def _commit(self, change: Callable[[Version], Version], notes: Notes | None = None, checked: bool = True) -> None:

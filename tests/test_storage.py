@@ -47,6 +47,13 @@ def test_an_upsert_replaces_whole_rows_and_earlier_reads_stay_as_they_were(spark
     assert rows_of(before) == [(1, "one"), (2, "two")]
 
 
+def test_keys_that_were_new_are_looked_for_after_another_writers_commit(spark, notes):
+    seen = notes.version().number
+    notes.upsert(frame(spark, NOTES, [(3, "rival")]), new_to=seen)
+    notes.upsert(frame(spark, NOTES, [(3, "late")]), new_to=seen)
+    assert rows_of(notes.read()) == [(1, "one"), (2, "two"), (3, "late")]
+
+
 def test_a_filter_never_brings_a_replaced_row_back(spark, notes):
     for text in ("middle", "last"):
         notes.upsert(frame(spark, NOTES, [(2, text)]))
