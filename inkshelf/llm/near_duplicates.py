@@ -153,7 +153,8 @@ class _Comparer:
     def _leaves_enough_overlap(self, shingle: Column, remaining: Column) -> Column:
         """Whether a link could have this as its rarest shared shingle, even with its smallest holder."""
         above, below, size = self.threshold.numerator, self.threshold.denominator, F.col("n_shingles")
-        return (remaining * below >= size * above) & (remaining * (above + below) >= (size + shingle["smallest"]) * above)
+        with_any = remaining * below >= size * above
+        return with_any & (remaining * (above + below) >= (size + shingle["smallest"]) * above)
 
     def _extended(self, components: DataFrame, blocks: DataFrame) -> DataFrame:
         if blocks.isEmpty() or (links := materialize(self._links(blocks))).isEmpty():

@@ -26,7 +26,8 @@ def brute_force(texts: list[str | None], width: int) -> list[tuple]:
 
 def hard_corpus() -> list[str | None]:
     original, passage = prose("original", 100), prose("passage", 60)
-    chain = [" ".join(prose("chain", 200).split()[start : start + 100]) for start in (30, 90, 0, 60, 10, 80, 20, 70, 40, 50)]
+    sliding = prose("chain", 200).split()
+    chain = [" ".join(sliding[start : start + 100]) for start in (30, 90, 0, 60, 10, 80, 20, 70, 40, 50)]
     just_linked = [prose("tie", 41), prose("tie", 51), prose("miss", 40), prose("miss", 51)]
     family = [edited(original, seed, seed % 7) for seed in range(1, 70)] + [original] * 30
     boilerplate = [f"{passage} {edited(prose(n // 2, 12 + n // 2), n, 1)}" for n in range(40)]
@@ -52,9 +53,12 @@ def test_pages_that_share_a_template_are_not_all_compared_with_each_other(spark,
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 8)
     monkeypatch.setattr(near_duplicates, "MAX_OUTER_BLOCKS", 1)
     compared, links = [], near_duplicates._Comparer._links
-    monkeypatch.setattr(
-        near_duplicates._Comparer, "_links", lambda comparer, blocks: compared.append(blocks.count()) or links(comparer, blocks)
-    )
+
+    def counting_links(comparer, blocks):
+        compared.append(blocks.count())
+        return links(comparer, blocks)
+
+    monkeypatch.setattr(near_duplicates._Comparer, "_links", counting_links)
     texts = [f"{prose('template', 100)} {prose(number, 16)}" for number in range(1_500)]
     labelled = label_near_duplicates(documents(spark, list(enumerate([*texts, f"{texts[700]} more"]))))
     assert rows_of(labelled.where("doc_id != component_id"), "doc_id", "component_id") == [(1_500, 700)]
@@ -78,7 +82,8 @@ def test_min_max_signatures_are_unbiased_and_vary_less_than_twice_as_many_minima
     hasher = MinMaxHasher(shingle_words=1, bands=20, band_rows=5)
     assert len(hasher.permutations) == 50
     pairs = [(f"a{n} b{n}", f"b{n} c{n}") for n in range(2_000)]
-    estimates = [np.equal(*[hasher.signature(hasher.shingles(text.encode())) for text in pair]).mean() for pair in pairs]
+    signatures = ([hasher.signature(hasher.shingles(text.encode())) for text in pair] for pair in pairs)
+    estimates = [(one == other).mean() for one, other in signatures]
     assert np.mean(estimates) == pytest.approx(1 / 3, abs=0.005)
     assert np.var(estimates) < 0.7 * (1 / 3) * (2 / 3) / 100
 

@@ -24,7 +24,8 @@ def test_equals_its_sql_on_sample_data(spark, data_root, query):
 
 
 def test_components_are_floored_and_vectors_that_are_not_finite_left_out(spark, tmp_path):
-    vectors = [(0, [1, 1]), (1, [-0.001, 0.003]), (2, [float("nan"), 1]), (3, [None, 1]), (50, [float("inf"), 1]), (4, None)]
+    vectors = [(0, [1, 1]), (1, [-0.001, 0.003]), (3, [None, 1]), (4, None)]
+    vectors += [(2, [float("nan"), 1]), (50, [float("inf"), 1])]
     frame(spark, "vec_id bigint, embedding array<float>", vectors).write.parquet(str(tmp_path / "embeddings.parquet"))
     assert rows_of(queries.nearest_embeddings(spark, str(tmp_path))) == [(0, 1, 1, -256)]
 
