@@ -33,6 +33,7 @@ from inkshelf.sources.scratch import materialize, materialize_alone
 INPUT_BYTES_PER_WORD = 64
 _MAX_SEGMENT_WORDS = 1 << 21
 _REPEATS_PER_WORD = 2
+_SLICE_BYTES = 4 << 20
 
 
 def drop_repeated_lines(
@@ -136,8 +137,15 @@ class _LongLines:
         return cls(rows, chosen - lines.offsets.to_numpy()[rows], keys, (hashes >> 24) % word_count, bits)
 
 
-def _partial_filters(min_length: int, word_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches down, since splitting texts into lines and keys copies them several times."""
     for batch in batches:
+        rows = max(1, len(batch) * _SLICE_BYTES // max(1, batch.nbytes))
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
+def _partial_filters(min_length: int, word_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _slices(batches):
         lines = _LongLines.of(batch["text"], min_length, word_count)
         merged = _merged(lines.words, lines.bits, np.zeros_like(lines.bits))
         yield pa.record_batch(list(merged), names=["word", "once", "twice"])
@@ -159,7 +167,7 @@ def _merged(words: np.ndarray, once: np.ndarray, twice: np.ndarray) -> tuple[np.
 
 def _suspects(min_length: int, seen_twice: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     word_count, folded = seen_twice.value
-    for batch in batches:
+    for batch in _slices(batches):
         lines = _LongLines.of(batch["text"], min_length, word_count)
         is_suspect = (folded[lines.words % len(folded)] & lines.bits) == lines.bits
         owners = batch.select(["row_id", "doc_id"]).take(lines.rows[is_suspect])
