@@ -85,6 +85,7 @@ class StoredTable:
         self._spark = spark
         self._location = location
         self._origin = origin
+        self._known_number = 0
         self._files = Files(spark, location)
         self._columns = {f.name: f.dataType.simpleString() for f in spec.stored_schema}
         self._lineage = [name for name in self._columns if name not in spec.columns]
@@ -199,10 +200,11 @@ class StoredTable:
         def is_free(number: int) -> bool:
             return not self._files.exists(self._version_file(number))
 
-        beyond = 1
-        while not is_free(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+        known, step = self._known_number, 1
+        while not is_free(known + step):
+            known, step = known + step, 2 * step
+        self._known_number = bisect_left(range(known + step), True, lo=known + 1, key=is_free) - 1
+        return self._known_number
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:

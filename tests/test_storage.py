@@ -151,14 +151,14 @@ def test_small_changes_are_merged_without_rewriting_a_large_base(spark, large, m
     assert len({Path(file).parent for file in large.lookup(-1).inputFiles()}) == 1
 
 
-def test_the_newest_version_is_found_in_a_few_probes(notes, monkeypatch):
+def test_the_newest_version_is_found_in_a_few_probes(warehouse, notes, monkeypatch):
     for number in range(2, 70):
         notes.note({"number": number})
-        assert notes.version().number == number
-    probes, exists = [], Files.exists
+        assert notes.version().number == warehouse.table(NOTES).version().number == number
+    probes, exists, reopened = [], Files.exists, warehouse.table(NOTES)
     monkeypatch.delattr(Files, "children")
     monkeypatch.setattr(Files, "exists", lambda files, path: probes.append(path) or exists(files, path))
-    assert notes.version().notes == {"number": 69} and len(probes) <= 14
+    assert reopened.version().notes == {"number": 69} and len(probes) <= 14
 
 
 def test_the_latest_tracked_time_is_known_without_a_scan(spark, warehouse, monkeypatch):
