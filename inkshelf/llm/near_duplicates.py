@@ -36,10 +36,12 @@ from inkshelf.sources.scratch import materialize, materialize_alone
 # A block holds about this many documents, or fewer if they have more shingles than this together.
 BLOCK_DOCUMENTS = 128
 BLOCK_SHINGLES = 1 << 19
+# Blocks that are paired hold this many times as many documents, since each is sent once per partner.
+_PAIRED_BLOCK_FACTOR = 4
 # A node stays out of its most crowded buckets, which shared boilerplate makes. Extra bands pay for it.
 _SPARE_BANDS = 2
 # Up to this many blocks outside a group's main component, comparing is cheaper than grouping anew.
-MAX_OUTER_BLOCKS = 8
+MAX_OUTER_BLOCKS = 4
 _LINKS_PER_BATCH = 10_000
 
 _NODE = ("node", "component", "row_id", "n_shingles")
@@ -195,7 +197,7 @@ def _group_members(nodes: DataFrame, enters: Callable[[Column, Column], Column])
     members = materialize(choices.select(*_NODE, "centrality", leaders))
 
     groups = members.groupBy("leader").agg(
-        F.ceil(F.sum(_weight())).alias("blocks"),
+        F.ceil(F.sum(_weight(BLOCK_DOCUMENTS))).alias("blocks"),
         F.max_by(F.struct("row_id", "component"), "centrality").alias("hub"),
         _spans_components().alias("is_open"),
     )
@@ -206,9 +208,9 @@ def _spans_components() -> Column:
     return F.min("component") != F.max("component")
 
 
-def _weight() -> Column:
-    """The share of a block that a node takes. Even the longest texts meet a few others."""
-    return F.least(F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS)), F.lit(0.25))
+def _weight(documents: int) -> Column:
+    """The share that a node takes of a block of ``documents``. Even the longest texts meet a few others."""
+    return F.least(F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / documents)), F.lit(0.25))
 
 
 def _one_of(blocks: Column | str) -> Column:
@@ -230,7 +232,8 @@ def _divided(members: DataFrame, components: DataFrame) -> DataFrame:
     large = members.where("blocks > 1").select("node", "row_id", "n_shingles", "leader")
     labelled = join_lookup(large, components, ["node"], "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
-    parts = labelled.groupBy("leader", "component").agg(F.sum(_weight()).alias("weight"))
+    weight = _weight(_PAIRED_BLOCK_FACTOR * BLOCK_DOCUMENTS)
+    parts = labelled.groupBy("leader", "component").agg(F.sum(weight).alias("weight"))
     groups = parts.groupBy("leader").agg(
         F.max_by("component", "weight").alias("main"),
         F.ceil(F.max("weight")).alias("main_blocks"),
