@@ -6,14 +6,16 @@ fitted on texts that the dictionaries have not seen, turns that difference into
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from inkshelf.llm.words import or_empty
 from inkshelf.sources.scratch import materialize
@@ -23,6 +25,8 @@ _LEVEL = 1
 _PIECE_BYTES = 512
 # A line in this many examples is boilerplate, which would favour whichever dictionary happened to get it.
 _BOILERPLATE_EXAMPLES = 3
+# A dictionary gains nothing from more examples than about a hundred times its size.
+_TRAINING_BYTES_PER_BYTE = 100
 _FOLDS = 4
 # Keeps the curve finite where the classes do not overlap.
 _RIDGE = 0.002
@@ -51,20 +55,21 @@ def fit(
 
     The model is fitted on a hash-random sample of at most ``max_rows`` whole texts and ``max_bytes``
     in all; no text in it exceeds a sixteenth of that. Null ids and labels are ignored, as are ids
-    with contradicting labels. A repeated id is learned once. Without examples every score is 0.5,
-    and with those of one class it is that class's smoothed share.
+    with contradicting labels. A repeated id or text is learned once. Without examples every score is
+    0.5, and with those of one class it is that class's smoothed share.
     """
     texts, is_good = _sample(documents, labels, max_rows, max_bytes)
     if is_good.all() or not is_good.any():
         odds = (is_good.sum() + 1) / ((~is_good).sum() + 1)
         return QualityModel((b"", b""), (float(np.log(odds)), 0.0, 0.0))
 
-    own_lines = _without_boilerplate(texts)
+    boilerplate = _boilerplate(texts)
 
     def dictionaries(chosen: np.ndarray) -> tuple[bytes, bytes]:
-        bad, good = own_lines[chosen & ~is_good], own_lines[chosen & is_good]
+        enough = _TRAINING_BYTES_PER_BYTE * dictionary_bytes
+        bad, good = (_training_pieces(texts[chosen & kind], boilerplate, enough) for kind in (~is_good, is_good))
         # Equal sizes, or the larger would win on any text.
-        size = min(dictionary_bytes, *(sum(map(len, examples)) // 2 for examples in (bad, good)))
+        size = min(dictionary_bytes, *(sum(map(len, pieces)) // 2 for pieces in (bad, good)))
         return _dictionary(bad, size), _dictionary(good, size)
 
     folds = np.where(is_good, is_good.cumsum(), (~is_good).cumsum()) % _FOLDS
@@ -104,16 +109,21 @@ def _sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: i
     found = texts.join(F.broadcast(chosen), "doc_id").where(F.length("text") <= max_bytes // 16)
     examples = found.groupBy("doc_id", "quality").agg(F.max("text").alias("text"))
     taken = examples.withColumn("bytes", F.sum(F.length("text")).over(Window.orderBy(*order)))
-    sample = taken.where(F.col("bytes") <= max_bytes).toArrow()
-    sample = sample.sort_by([("bytes", "ascending"), ("doc_id", "ascending")])
-    return sample["text"].to_numpy(), sample["quality"].to_numpy() == 1
+    sample = sorted(taken.where(F.col("bytes") <= max_bytes).collect(), key=lambda row: (row.bytes, row.doc_id))
+    is_good = {bytes(row.text): row.quality == 1 for row in sample}
+    return np.array(list(is_good), object), np.array(list(is_good.values()), bool)
 
 
-def _without_boilerplate(texts: np.ndarray) -> np.ndarray:
-    split = [text.split(b"\n") for text in texts]
-    holders = Counter(line for lines in split for line in set(lines))
-    own = ([line for line in lines if holders[line] < _BOILERPLATE_EXAMPLES] for lines in split)
-    return np.array([b"\n".join(lines) for lines in own], object)
+def _boilerplate(texts: np.ndarray) -> set[int]:
+    """The hashes of the lines that several examples share."""
+    holders = Counter(line for text in texts for line in set(map(xxh3_64_intdigest, text.split(b"\n"))))
+    return {line for line, examples in holders.items() if examples >= _BOILERPLATE_EXAMPLES}
+
+
+def _training_pieces(examples: np.ndarray, boilerplate: set[int], enough_bytes: int) -> list[bytes]:
+    own = ([line for line in text.split(b"\n") if xxh3_64_intdigest(line) not in boilerplate] for text in examples)
+    pieces = (piece for lines in own for piece in _pieces(b"\n".join(lines)) if piece)
+    return list(islice(pieces, enough_bytes // _PIECE_BYTES))
 
 
 def _pieces(text: bytes) -> Iterator[bytes]:
@@ -122,8 +132,7 @@ def _pieces(text: bytes) -> Iterator[bytes]:
     return (text[len(text) * number // count : len(text) * (number + 1) // count] for number in range(count))
 
 
-def _dictionary(examples: Iterable[bytes], size: int) -> bytes:
-    pieces = [piece for text in examples for piece in _pieces(text) if piece]
+def _dictionary(pieces: list[bytes], size: int) -> bytes:
     try:
         return zstandard.train_dictionary(size, pieces, k=256, d=6, split_point=1.0, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
