@@ -13,12 +13,12 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inkshelf.llm.rows import packed, unpacked
+from inkshelf.llm.rows import identified, unpacked
 from inkshelf.llm.words import first_words
 from inkshelf.operators.joins import join_lookup
 from inkshelf.operators.ordering import nulls_last, number_rows
 from inkshelf.session import parallelism
-from inkshelf.sources.scratch import materialize, rescannable
+from inkshelf.sources.scratch import materialize
 
 MAX_RANGE_ROWS = 1_000_000
 FAN_IN = 128
@@ -47,25 +47,28 @@ def allot(
     ``weights`` give each ``source``. A target stops at ``max_epochs`` times the source's size, and
     the excess is shared again. A source's ``taken`` add up to its target, rounded.
 
-    The order depends only on ``doc_id``, size and ``seed``. Null is a source like any other, one
-    without a weight gets nothing, and a null size counts as 0. Rows alike in source, id and size
-    are treated alike; if the cut falls among them, each loses the fraction of a token in its share.
+    The order depends on ``doc_id``, size and ``seed``. Rows alike in source, id and size follow one
+    another in a hash order of their place in the input, so that at most one row of a source is cut.
+    Null is a source like any other, one without a weight gets nothing, and a null size counts as 0.
     """
     size = F.coalesce(size, F.lit(0)).cast("bigint")
-    key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", "size"), 64 - _KEY_BITS)
-    rows = packed(rescannable(documents), origin=F.struct("source"), size=size).withColumn("key", key)
-    keys = materialize(rows.groupBy("origin", "key", "size").agg(F.count("*").alias("copies")))
-    keys = keys.withColumn("tokens", F.col("size") * F.col("copies"))
+    rows = identified(documents, origin=F.struct("source"), size=size).withColumns(
+        {
+            "place": F.struct(_key(seed, "row.doc_id", "size"), "size"),
+            "turn": F.struct(_key(seed, "row_id.number"), "row_id"),
+        }
+    )
+    alike = rows.groupBy("origin", "place")
+    keys = materialize(alike.agg(F.sum("size").alias("tokens"), F.count("*").alias("copies")))
 
     budgets = _budgets(keys, weights, total, max_epochs)
-    ranged, ranges = _in_ranges(keys, budgets)
-    cuts = _prefix_sums(ranged, ranges, "key", "size").where("before <= rest AND rest < before + tokens")
-    cuts = cuts.selectExpr("origin", "struct(key, size) AS cut", "(rest - before) div copies AS taken_at_cut")
+    cuts = _with_last_turn(materialize(_cuts(keys, budgets)), rows.drop("row"))
     placed = join_lookup(rows, budgets.join(cuts, "origin", "left"), ["origin"], "inner")
 
-    place = F.struct("key", "size")
-    of_rest = F.when(place < F.col("cut"), F.col("size")).when(place == F.col("cut"), F.col("taken_at_cut"))
-    taken = F.col("epochs") * F.col("size") + of_rest.otherwise(0)
+    is_before = F.expr("place < cut OR place = cut AND turn < last_turn")
+    is_cut = F.expr("place = cut AND (last_turn IS NULL OR turn = last_turn)")
+    of_rest = F.when(is_before, F.col("size")).when(is_cut, F.col("taken_at_cut")).otherwise(0)
+    taken = F.col("epochs") * F.col("size") + of_rest
     return unpacked(placed.withColumn("taken", taken), "size", "source_size", "target", "taken")
 
 
@@ -81,6 +84,10 @@ def take_words(allotted: DataFrame) -> DataFrame:
     return repeated.withColumn("text", cut.otherwise(F.col("text")))
 
 
+def _key(seed: int, *by: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *by), 64 - _KEY_BITS).alias("key")
+
+
 def _budgets(keys: DataFrame, weights: DataFrame, total: float | None, max_epochs: int) -> DataFrame:
     """Per source its ``target``, as whole ``epochs`` and the ``rest``."""
     weighted = weights.where("weight > 0").groupBy(F.struct("source").alias("origin"))
@@ -116,22 +123,41 @@ def _tokens_per_weight(sources: DataFrame, total: float) -> float:
         level = raised
 
 
+def _cuts(keys: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Per source, the place where it is ``cut``, the ``copies`` there, and the ``rest`` left for them."""
+    summed = _prefix_sums(*_in_ranges(keys, budgets), "place")
+    reached = summed.where("before <= rest AND rest < before + tokens")
+    return reached.selectExpr("origin", "place AS cut", "copies", "rest - before AS rest")
+
+
+def _with_last_turn(cuts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Where several rows share a cut, find the ``last_turn`` among them. They may be most of a source."""
+    shared = cuts.where("copies > 1").withColumnRenamed("copies", "keys")
+    tied = join_lookup(rows, shared, ["origin"], "inner").where("place = cut")
+    turns = tied.selectExpr("origin", "turn AS place", "size AS tokens", "1 AS copies")
+    # Mostly no cut is shared, which saves this pass over the documents.
+    turns = turns.limit(0) if shared.isEmpty() else materialize(turns)
+    last = _cuts(turns, shared).selectExpr("origin", "cut AS last_turn", "rest AS last_rest")
+    both = cuts.join(last, "origin", "left")
+    return both.selectExpr("origin", "cut", "last_turn", "coalesce(last_rest, rest) AS taken_at_cut")
+
+
 def _in_ranges(keys: DataFrame, budgets: DataFrame) -> tuple[DataFrame, int]:
     """Add each key's ``range`` in its source and the source's ``rest``. Returns a bound on the ranges too."""
     key_count = keys.count()
     range_rows = max(1, min(key_count // (_RANGES_PER_TASK * parallelism(keys.sparkSession)), MAX_RANGE_ROWS))
     spans = budgets.selectExpr("origin", "rest", f"{1 << _KEY_BITS} div ceil(keys / {range_rows}) + 1 AS span")
-    ranged = join_lookup(keys, spans, ["origin"], "inner").withColumn("range", F.expr("key div span"))
+    ranged = join_lookup(keys, spans, ["origin"], "inner").withColumn("range", F.expr("place.key div span"))
     return ranged, ceil(key_count / range_rows)
 
 
-def _prefix_sums(rows: DataFrame, ranges: int, *order: str) -> DataFrame:
+def _prefix_sums(rows: DataFrame, ranges: int, order: str) -> DataFrame:
     """Add the tokens that come ``before`` each row in its source, by ``range`` and then by ``order``.
 
     Where a range starts is the same question about the ranges' totals, so no task sums up more than
     one range of rows or a fixed number of totals.
     """
-    within = F.sum("tokens").over(Window.partitionBy("origin", "range").orderBy(*order)) - F.col("tokens")
+    within = F.sum("tokens").over(Window.partitionBy("origin", "range").orderBy(order)) - F.col("tokens")
     if ranges <= 1:
         return rows.withColumn("before", within)
     totals = rows.groupBy("origin", F.col("range").alias("part")).agg(F.sum("tokens").alias("tokens"))

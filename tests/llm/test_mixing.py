@@ -57,10 +57,17 @@ def test_the_choice_follows_the_seed_and_not_the_layout(spark):
     assert taken(rows.repartition(7), seed=0) == taken(rows, seed=0) != taken(rows, seed=1)
 
 
-def test_repeated_rows_share_the_cut(spark):
+def test_only_one_of_repeated_rows_is_cut(spark):
     rows = frame(spark, SIZED, [(1, "a", 10)] * 4)
     allotted = allot(rows, frame(spark, WEIGHTS, [("a", 1)]), F.col("tokens"), total=53)
-    assert rows_of(allotted, "taken") == [(13,)] * 4
+    assert rows_of(allotted, "taken") == [(10,), (10,), (13,), (20,)]
+
+
+def test_a_source_of_nothing_but_copies_meets_its_exact_budget(spark, either_plan):
+    rows = frame(spark, SIZED, [(None, "a", 1)] * 900 + [(7, None, 4)] * 300 + [(8, "b", 1_000)])
+    weights = frame(spark, WEIGHTS, [("a", 1), (None, 1), ("b", 1)])
+    taken = Counter(rows_of(allot(rows, weights, F.col("tokens"), total=3 * 601), "source", "taken"))
+    assert taken == {("a", 1): 601, ("a", 0): 299, (None, 4): 150, (None, 1): 1, (None, 0): 149, ("b", 601): 1}
 
 
 def test_the_mix_repeats_epochs_and_ends_a_long_text_at_the_budget(spark):
