@@ -4,14 +4,19 @@ Every stage takes the session, the documents that the stage before it kept, and
 tables. All but the last return the columns of ``documents``; the last adds ``shard`` and ``slot``.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkshelf.llm import mixing, quality, queries
 from inkshelf.llm.decontamination import drop_contaminated
 from inkshelf.llm.near_duplicates import Similarity, drop_near_duplicates
-from inkshelf.llm.sharding import assign_shards
+from inkshelf.llm.sharding import assign_shards, write_shards
 from inkshelf.llm.words import word_count
+from inkshelf.session import build_session
+from inkshelf.sources.files import Files
 from inkshelf.sources.scratch import materialize_alone
 
 
@@ -70,3 +75,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize_alone(spark, lambda: last(spark, after(stages - 1), sf_dir))
 
     return after(len(STAGES))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or under ``spark-submit``, and write its shards."""
+    parser = ArgumentParser(description="Filter, deduplicate, decontaminate, mix and shard a corpus.")
+    parser.add_argument("corpus", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("shards", help="a new folder for the result")
+    given = parser.parse_args(arguments)
+    spark = build_session()
+    # The writer would refuse it too, but only after all the work is done.
+    if Files(spark, given.shards).exists(given.shards):
+        parser.error(f"{given.shards} exists already")
+    write_shards(run(spark, given.corpus), given.shards)
+
+
+if __name__ == "__main__":
+    main()
