@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkshelf.operators.joins import join_batch
+from inkshelf.operators.places import bitmaps_of, has_places, with_places, without_places
+from inkshelf.operators.shaping import input_bytes
+from inkshelf.session import broadcast_bytes
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -36,9 +39,26 @@ def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFra
     return _filter_by_keys(rows, others, key, "left_semi")
 
 
-def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``. Null equals null."""
-    return _filter_by_keys(rows, others, key, "left_anti")
+def locate_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """Bitmaps of where the rows lie whose key occurs in ``others``. Only keys are read to find them.
+
+    None if ``others`` are few enough to be broadcast themselves, or ``rows`` are no Parquet scan.
+    """
+    if input_bytes(others) <= broadcast_bytes(rows.sparkSession) or not has_places(rows):
+        return None
+    return bitmaps_of(with_keys(with_places(rows), others, key))
+
+
+def without_keys(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], located: DataFrame | None = None
+) -> DataFrame:
+    """The rows whose key does not occur in ``others``. Null equals null.
+
+    Stored rows are dropped by their place, so that only their keys are shuffled. A caller that has
+    already ``located`` the keys in these files saves that step.
+    """
+    located = locate_keys(rows, others, key) if located is None else located
+    return _filter_by_keys(rows, others, key, "left_anti") if located is None else without_places(rows, located)
 
 
 def upsert(

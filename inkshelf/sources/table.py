@@ -22,7 +22,7 @@ from pyspark.sql.types import BooleanType, StructField
 
 from inkshelf.errors import EmptyBackfill, SchemaMismatch
 from inkshelf.operators.constraints import Tally, conform, enforce
-from inkshelf.operators.merging import with_keys, without_keys
+from inkshelf.operators.merging import locate_keys, with_keys, without_keys
 from inkshelf.operators.shaping import UNKNOWN_BYTES, input_bytes
 from inkshelf.sources.exports import check_export
 from inkshelf.sources.files import Files
@@ -276,9 +276,12 @@ class StoredTable:
         buckets = {folder: re.search(_BUCKET_FOLDER, folder) for folder in folders}
         small = {folder for folder, at in buckets.items() if at and at[1] == _ONLY_BUCKET}
         touched = small if len(small) >= MAX_SMALL_WRITES else set()
+        located = None
         if incoming is not None:
-            stored = self._scan(folders).select(*key, F.regexp_extract(path, _BUCKET_FOLDER, 0).alias("folder"))
-            holding = {row.folder for row in with_keys(stored, incoming, key).select("folder").distinct().collect()}
+            stored = self._scan(folders)
+            located = locate_keys(stored, incoming, key)
+            found = with_keys(stored.withColumn("_file", path), incoming, key) if located is None else located
+            holding = {at for (at,) in found.select(F.regexp_extract("_file", _BUCKET_FOLDER, 0)).distinct().collect()}
             touched = touched | {folder for folder, at in buckets.items() if (at[0] if at else "") in holding}
         if not touched:
             return folders
@@ -288,7 +291,7 @@ class StoredTable:
         own = F.regexp_extract(path, _BUCKET_FOLDER, 1)
         bucket = F.when(own.isin("", _ONLY_BUCKET), self._bucket_for(unsplit)).otherwise(own)
         rows = self._scan(sorted(touched)).withColumn("bucket", bucket)
-        folder = self._write_buckets(rows if incoming is None else without_keys(rows, incoming, key))
+        folder = self._write_buckets(rows if incoming is None else without_keys(rows, incoming, key, located))
         return [kept for kept in folders if kept not in touched] + self._buckets_in(folder)
 
     def _commit(self, change: Callable[[Version], Version], notes: Notes | None = None, checked: bool = True) -> None:

@@ -2,7 +2,10 @@
 
 import json
 import math
+import re
+from contextlib import redirect_stdout
 from fractions import Fraction
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -79,3 +82,12 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> Non
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_columns(*results: DataFrame) -> set[str]:
+    """The names of the columns that pass through a shuffle on the way to any of the ``results``."""
+    with redirect_stdout(StringIO()) as plans:
+        for rows in results:
+            rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\s+Input.*", plans.getvalue())
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))

@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from inkshelf.session import build_session
 from inkshelf.sources.warehouse import Warehouse
@@ -67,3 +68,16 @@ def warehouse_with(spark, tmp_path):
 def as_if_large(spark):
     with large_data_paths():
         yield
+
+
+@pytest.fixture
+def writes(monkeypatch) -> list[DataFrame]:
+    """Every result that is written as Parquet during the test."""
+    written, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        written.append(writer._df)
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return written
