@@ -213,9 +213,10 @@ def chapter_gaps(chapters: DataFrame) -> DataFrame:
 
 def movers(old: DataFrame, new: DataFrame, manga: DataFrame, limit: int) -> DataFrame:
     """The manga that gained most followers between two sets of staged statistics."""
+    # Spark sizes parsed rows by their compressed files, and would broadcast far too many.
     gains = (
         old.alias("old")
-        .join(new.alias("new"), "manga_id")
+        .join(new.alias("new").hint("merge"), "manga_id")
         .where("new.pulled_at > old.pulled_at")
         .selectExpr(
             "manga_id",

@@ -244,11 +244,14 @@ def _differs(name: str) -> Column:
 
 
 def manga_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The manga whose content differs between two staged forms, with the differing columns."""
+    """The manga whose content differs between two staged forms, with the differing columns.
+
+    Neither side is broadcast: Spark sizes parsed rows by their compressed files, and so far too low.
+    """
     differing = F.array(*[F.when(_differs(name), name) for name in sorted(_MANGA_CONTENT)])
     return (
         old.alias("old")
-        .join(new.alias("new"), "manga_id")
+        .join(new.alias("new").hint("merge"), "manga_id")
         .where(reduce(or_, map(_differs, _MANGA_CONTENT)))
         .select(
             "manga_id",
