@@ -32,6 +32,8 @@ from inkshelf.sources.scratch import materialize
 BUCKET_BYTES = 512 << 20
 # Writes of a single bucket are merged into one when there are this many.
 MAX_SMALL_WRITES = 12
+# Each task writes a file to each bucket. With more buckets than this, rows are first shuffled to theirs.
+MAX_BUCKETS_PER_TASK = 16
 
 # The write modes of the jobs: the first two upsert, the last one replaces.
 WRITE_MODES = ("incremental", "manual_run", "backfill")
@@ -49,6 +51,10 @@ def replaces_table(mode: str) -> bool:
     return mode == "backfill"
 
 
+def _bucket_count(rows: DataFrame) -> int:
+    return ceil(input_bytes(rows) / BUCKET_BYTES)
+
+
 @dataclass(frozen=True)
 class Version:
     """The content of a version file. Number 0 stands for rows inherited from elsewhere.
@@ -223,22 +229,25 @@ class StoredTable:
         # A whole table is about as large as its input. A part may be any share of it, and is measured.
         if input_bytes(rows) >= (UNKNOWN_BYTES if whole else BUCKET_BYTES):
             rows = materialize(rows)
-        bucket = self._bucket_for(rows)
+        count = _bucket_count(rows)
+        bucket = self._bucket_among(count)
         if not diverted:
-            return self._write_buckets(rows.withColumn("bucket", bucket))
+            return self._write_buckets(rows.withColumn("bucket", bucket), count)
         # The quarantine has a key of its own.
         bucket = F.when(F.col(_REJECTED.name), _ONLY_BUCKET).otherwise(bucket)
-        return self._write_buckets(rows.withColumn("bucket", bucket), _REJECTED.name)
+        return self._write_buckets(rows.withColumn("bucket", bucket), count, _REJECTED.name)
 
-    def _bucket_for(self, rows: DataFrame) -> Column:
-        count = ceil(input_bytes(rows) / BUCKET_BYTES)
+    def _bucket_among(self, count: int) -> Column:
         number = F.pmod(F.xxhash64(*self.spec.key or self.spec.columns), F.lit(count))
         return F.format_string(f"%dof{count}", number) if count > 1 else F.lit(_ONLY_BUCKET)
 
-    def _write_buckets(self, rows: DataFrame, *apart: str) -> str:
+    def _write_buckets(self, rows: DataFrame, dealt_over: int, *apart: str) -> str:
+        """Write ``rows`` that were read from their bucket, or are newly ``dealt_over`` so many buckets."""
+        if dealt_over > MAX_BUCKETS_PER_TASK:
+            rows = rows.hint("rebalance", "bucket")
         if input_bytes(rows) > BUCKET_BYTES:
             order = self.spec.sorted_by or self.spec.key
-            rows = rows.hint("rebalance", "bucket").sortWithinPartitions(*apart, "bucket", *order)
+            rows = rows.sortWithinPartitions(*apart, "bucket", *order)
         folder = f"{self._location}/data/{uuid4().hex}"
         rows.write.partitionBy(*apart, "bucket").parquet(folder)
         return folder
@@ -288,10 +297,10 @@ class StoredTable:
 
         # Rows stay in their bucket. Those of exports and of small writes are dealt out by their joint size.
         unsplit = self._scan([folder for folder in touched if folder in small or not buckets[folder]])
-        own = F.regexp_extract(path, _BUCKET_FOLDER, 1)
-        bucket = F.when(own.isin("", _ONLY_BUCKET), self._bucket_for(unsplit)).otherwise(own)
+        own, count = F.regexp_extract(path, _BUCKET_FOLDER, 1), _bucket_count(unsplit)
+        bucket = F.when(own.isin("", _ONLY_BUCKET), self._bucket_among(count)).otherwise(own)
         rows = self._scan(sorted(touched)).withColumn("bucket", bucket)
-        folder = self._write_buckets(rows if incoming is None else without_keys(rows, incoming, key, located))
+        folder = self._write_buckets(rows if incoming is None else without_keys(rows, incoming, key, located), count)
         return [kept for kept in folders if kept not in touched] + self._buckets_in(folder)
 
     def _commit(self, change: Callable[[Version], Version], notes: Notes | None = None, checked: bool = True) -> None:

@@ -26,7 +26,7 @@ from inkshelf.sources.files import Files
 from inkshelf.sources.schemas import TableSpec
 from inkshelf.sources.warehouse import Warehouse
 from tests.builders import chapter, column_of, day, follow, frame, page, rows_of, write_tables
-from tests.comparison import plan_of
+from tests.comparison import plan_of, shuffled_columns
 
 NOTES = TableSpec("raw", "notes", "Some notes.", "id int NOT NULL, text string", key=("id",))
 
@@ -123,6 +123,19 @@ def test_an_upsert_rewrites_only_the_buckets_that_it_replaces_rows_in(spark, lar
     assert large.read().count() == 5001 and column_of(large.read().where("text = 'edited'"), "id") == [-1, 7]
 
 
+@pytest.mark.parametrize("most, shuffled", [(100, False), (2, True)])
+def test_rows_are_shuffled_only_to_deal_them_over_many_buckets(spark, large, writes, monkeypatch, most, shuffled):
+    monkeypatch.setattr(table, "MAX_BUCKETS_PER_TASK", most, raising=False)
+    large.upsert(frame(spark, NOTES, [(number, "edited") for number in range(100)]))
+    assert "text" not in shuffled_columns(*writes)
+
+    expected = rows_of(large.read())
+    large.rewrite()
+    assert ("text" in shuffled_columns(*writes)) == shuffled
+    assert len(large.folders()) > 4 and len(expected) == 5000 and rows_of(large.read()) == expected
+    assert rows_of(large.lookup(7)) == [(7, "edited")]
+
+
 def test_a_lookup_opens_one_bucket_of_each_write(spark, large):
     large.upsert(frame(spark, NOTES, [(number, "edited") for number in range(0, 60, 2)]))
     for key, length in [(7, [32]), (8, [6]), (9, [32]), (-1, [])]:
