@@ -21,6 +21,7 @@ from inkshelf.operators.joins import join_batch
 from inkshelf.operators.merging import carry_over, keep_last
 from inkshelf.operators.ordering import sort_key
 from inkshelf.operators.paging import Page, one_page
+from inkshelf.operators.shaping import spread_selection
 from inkshelf.plans import follows
 from inkshelf.plans.resources import MANGA, STATISTICS, DatedResource
 from inkshelf.sources import schemas
@@ -178,7 +179,7 @@ def load_documents(
     raw = warehouse.table(resource.raw)
     if runs := raw.version().notes.get(_UNSTAGED):
         pulled = raw.read(lineage=True).where(F.col("pulled_at").isin([parse_instant(run) for run in runs]))
-        staging.merge_documents(warehouse, resource, pulled, run_time)
+        staging.merge_documents(warehouse, resource, spread_selection(pulled, resource.key), run_time)
         raw.note({_UNSTAGED: []})
     return written
 

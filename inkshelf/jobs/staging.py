@@ -9,6 +9,7 @@ from inkshelf.clock import from_micros
 from inkshelf.jobs.landing import land_pages
 from inkshelf.operators.constraints import enforce
 from inkshelf.operators.merging import with_keys
+from inkshelf.operators.shaping import spread_selection
 from inkshelf.plans import staging
 from inkshelf.plans.resources import CHAPTERS, Resource
 from inkshelf.sources.schemas import REJECTED_DOCUMENTS
@@ -63,7 +64,7 @@ def stage_incrementally(
     """
     raw, staged = warehouse.read(resource.raw), warehouse.table(resource.staged)
     if (newest := staged.greatest(bound)) is not None:
-        raw = raw.where(F.col("pulled_at") > from_micros(newest))
+        raw = spread_selection(raw.where(F.col("pulled_at") > from_micros(newest)), resource.key)
     written = merge_documents(warehouse, resource, raw, run_time)
     key = resource.staged.key
     enforce(with_keys(staged.read(), written.rows, key), key, required=(), subject=resource.staged.name)

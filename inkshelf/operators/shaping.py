@@ -40,3 +40,13 @@ def spread(rows: DataFrame) -> DataFrame:
     size = estimated_bytes(rows)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SPLIT_BYTES // 2 else rows
+
+
+def spread_selection(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out, by their unique ``key``, the rows that a filter picked from a large table.
+
+    Spark cuts splits by the size of the whole table, so rows that were written together fall to a
+    few tasks while all other cores idle. Tables that are small enough for ``spread`` are left to it.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if estimated_bytes(rows) < cores * _SPLIT_BYTES // 2 else rows.hint("rebalance", key)

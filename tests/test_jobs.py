@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from inkshelf.catalogue import Catalogue
 from inkshelf.clock import parse_start
 from inkshelf.errors import ConstraintViolation, EmptyBackfill
-from inkshelf.jobs import audit, feeds, loading, reporting
+from inkshelf.jobs import audit, feeds, loading, reporting, staging
 from inkshelf.jobs.loading import LoadOptions
 from inkshelf.jobs.refresh import Refresh
+from inkshelf.operators import shaping
 from inkshelf.plans import landing
 from inkshelf.plans.feeds import whole_messages
 from inkshelf.plans.resources import CHAPTERS, MANGA, STATISTICS
@@ -33,6 +34,7 @@ from tests.builders import (
     stored_chapter,
     stored_manga,
 )
+from tests.comparison import plan_of
 from tests.conditions import Killed, killed_at, run_killed_at_every_commit, setting
 
 NOW = day(7, 1)
@@ -80,6 +82,18 @@ def test_a_chapter_load_killed_before_every_commit_ends_as_an_unbroken_one(june)
     assert column_of(june.read(schemas.CHECKPOINTS), "last_pulled_at") == [NOW, NOW]
 
 
+@pytest.mark.parametrize("by_windows, merged", [(False, 5), (True, 3)])
+def test_new_documents_of_a_large_table_are_dealt_out_before_parsing(june, writes, monkeypatch, by_windows, merged):
+    monkeypatch.setattr(shaping, "_SPLIT_BYTES", 0)
+    if by_windows:
+        loading.load_documents(june, CHAPTERS, NOW)
+    else:
+        staging.merge_captures(june, CHAPTERS, day(6, 1), NOW)
+    *_, merge = [plan_of(rows) for rows in writes if "rejected" in rows.columns]
+    assert "Exchange hashpartitioning(chapter_id" in merge.partition("from_json")[2]
+    assert june.read(CHAPTERS.staged).where(F.col("ingested_at") == NOW).count() == merged
+
+
 def test_the_checkpoint_trails_the_writes_and_passes_empty_windows(june):
     seen = []
 
