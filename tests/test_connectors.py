@@ -79,6 +79,24 @@ def test_tasks_that_run_twice_double_no_row(spark, database, monkeypatch):
     assert rows_of(database.read(BOOKS)) == SHELF
 
 
+def test_tasks_send_their_rows_while_the_counters_of_the_database_are_locked(spark, database, monkeypatch):
+    send = DataFrameWriter.jdbc
+
+    def send_beside_a_reader(*args, **options):
+        reader = spark._jvm.java.sql.DriverManager.getConnection(database._profile.url)
+        try:
+            reader.setAutoCommit(False)
+            reader.createStatement().executeQuery("SELECT MAX(currentvalue) FROM sys.syssequences WITH RR").next()
+            send(*args, **options)
+        finally:
+            reader.rollback()
+            reader.close()
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", send_beside_a_reader)
+    database.write(frame(spark, BOOKS, SHELF), BOOKS)
+    assert rows_of(database.read(BOOKS)) == SHELF
+
+
 def test_profiles_take_secrets_from_the_environment(tmp_path, monkeypatch):
     # The address and the password are made up for the test.
     path = tmp_path / "profiles.toml"
